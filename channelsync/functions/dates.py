@@ -53,3 +53,14 @@ def whole_hours_between(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end``, rounded down."""
     micros = F.timestamp_diff("MICROSECOND", start, end)
     return F.floor(micros / F.lit(3_600_000_000)).cast("bigint")
+
+
+# Plain ``yyyy-MM-dd HH:mm:ss`` as written in feed files.
+PLAIN_TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
+def parse_plain_timestamp(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` as a zone-free timestamp, else null; independent of the session zone."""
+    parts = [F.regexp_extract(text, PLAIN_TIMESTAMP_PATTERN, i) for i in range(1, 7)]
+    ok = F.coalesce(text.rlike(PLAIN_TIMESTAMP_PATTERN), F.lit(False))
+    return F.when(ok, F.try_make_timestamp_ntz(*[p.cast("int") for p in parts]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from channelsync.plans import stock
+from channelsync.plans import queue, stock
 
 QUERIES = {
     "pending_region_changes": stock.pending_region_changes,
@@ -12,4 +12,10 @@ QUERIES = {
     "stock_queue_remaining": stock.stock_queue_remaining,
     "stock_feed_bodies": stock.stock_feed_bodies,
     "queue_drain_schedule": stock.queue_drain_schedule,
+    "queue_backlog": queue.queue_backlog,
+    "stuck_queue_markers": queue.stuck_queue_markers,
+    "hot_products_by_changes": queue.hot_products_by_changes,
+    "approx_daily_changed_products": queue.approx_daily_changed_products,
+    "queue_wait_quantiles": queue.queue_wait_quantiles,
+    "edi_message_inventory": queue.edi_message_inventory,
 }
