@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from channelsync.plans import queue, stock
+from channelsync.plans import catalogue, orders, payments, pricing, queue, reconcile, stock
 
 QUERIES = {
+    # stock feed and change queue
     "pending_region_changes": stock.pending_region_changes,
     "channel_sku_map": stock.channel_sku_map,
     "regional_stock": stock.regional_stock,
@@ -18,4 +19,53 @@ QUERIES = {
     "approx_daily_changed_products": queue.approx_daily_changed_products,
     "queue_wait_quantiles": queue.queue_wait_quantiles,
     "edi_message_inventory": queue.edi_message_inventory,
+    # orders
+    "parse_order_lines": orders.parse_order_lines,
+    "csv_quarantine": orders.csv_quarantine,
+    "order_headers": orders.order_headers,
+    "order_line_products": orders.order_line_products,
+    "available_to_promise": orders.available_to_promise,
+    "order_line_shortages": orders.order_line_shortages,
+    "backorder_notes": orders.backorder_notes,
+    "order_delivery_class": orders.order_delivery_class,
+    "order_verdicts": orders.order_verdicts,
+    "promised_dates": orders.promised_dates,
+    "delivery_address_links": orders.delivery_address_links,
+    "import_orders": orders.import_orders,
+    "delivery_charges": orders.delivery_charges,
+    "order_reject_summary": orders.order_reject_summary,
+    "order_demand_vs_stock": orders.order_demand_vs_stock,
+    # payments
+    "parse_payment_lines": payments.parse_payment_lines,
+    "import_payments": payments.import_payments,
+    "skipped_payments": payments.skipped_payments,
+    "order_payment_match": payments.order_payment_match,
+    # prices
+    "pricelist_sku_set": pricing.pricelist_sku_set,
+    "price_targets": pricing.price_targets,
+    "price_list_verdicts": pricing.price_list_verdicts,
+    "price_matrix": pricing.price_matrix,
+    "price_chunks": pricing.price_chunks,
+    "price_manifest": pricing.price_manifest,
+    "publish_prices": pricing.publish_prices,
+    "price_rejects": pricing.price_rejects,
+    "price_gaps": pricing.price_gaps,
+    "approx_distinct_skus_per_list": pricing.approx_distinct_skus_per_list,
+    # catalogue and channel lookups
+    "sku_quality_report": catalogue.sku_quality_report,
+    "alias_conflicts": catalogue.alias_conflicts,
+    "catalogue_orphans": catalogue.catalogue_orphans,
+    "duplicate_channel_skus": catalogue.duplicate_channel_skus,
+    "full_catalogue_drift": catalogue.full_catalogue_drift,
+    "flatten_variant_responses": catalogue.flatten_variant_responses,
+    "sku_variant_match": catalogue.sku_variant_match,
+    # reconcile
+    "parse_stock_feed": reconcile.parse_stock_feed,
+    "reconcile_changed": reconcile.reconcile_changed,
+    "reconcile_full": reconcile.reconcile_full,
+    "adjustment_batches": reconcile.adjustment_batches,
+    "audit_log_detailed": reconcile.audit_log_detailed,
+    "audit_log_compact": reconcile.audit_log_compact,
+    "stock_drift_summary": reconcile.stock_drift_summary,
+    "message_outbox": reconcile.message_outbox,
 }
