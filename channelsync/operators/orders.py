@@ -178,14 +178,20 @@ def partners_by_ref(partners: DataFrame) -> DataFrame:
 
 
 def order_verdicts(
-    headers: DataFrame, line_products: DataFrame, delivery: DataFrame, partners: DataFrame
+    headers: DataFrame,
+    line_products: DataFrame,
+    delivery: DataFrame,
+    partners: DataFrame,
+    accepted: DataFrame | None = None,
 ) -> DataFrame:
     """Confirm each order or give its first failing check.
 
     The duplicate rule needs the other checks first: an order is a duplicate when an
     earlier order (by received_at, then message_id) with the same partner and reference
     passes all of them. The earliest passing order per key comes from a grouped minimum
-    joined back, which pre-aggregates even a very hot key.
+    joined back, which pre-aggregates even a very hot key. ``accepted`` holds orders
+    confirmed by earlier runs (partner_id, client_order_ref); any of them makes a new
+    order with the same key a duplicate.
     """
     bad_line = (
         line_products.filter(F.col("line_status") != "ok")
@@ -214,9 +220,14 @@ def order_verdicts(
         .agg(F.min("__rank").alias("__first"))
     )
     judged = checked.join(first_pass, ["partner_id", "client_order_ref"], "left")
+    seen_before = F.coalesce(F.col("__first") < F.col("__rank"), F.lit(False))
+    if accepted is not None:
+        earlier = accepted.select("partner_id", "client_order_ref").distinct().withColumn("__accepted", F.lit(True))
+        judged = judged.join(earlier, ["partner_id", "client_order_ref"], "left")
+        seen_before = seen_before | F.coalesce(F.col("__accepted"), F.lit(False))
     reason = (
         F.when(F.col("partner_id").isNull(), "unknown_partner")
-        .when(F.coalesce(F.col("__first") < F.col("__rank"), F.lit(False)), "duplicate")
+        .when(seen_before, "duplicate")
         .otherwise(F.col("__own"))
     )
     return judged.withColumn("reason", reason).select(

@@ -20,10 +20,17 @@ ORDER_KEY = ops.ORDER_KEY
 class OrderImport:
     """The stages of one order import over a set of messages, built lazily."""
 
-    def __init__(self, t: Tables, cfg: OrderConfig = OrderConfig(), messages: DataFrame | None = None):
+    def __init__(
+        self,
+        t: Tables,
+        cfg: OrderConfig = OrderConfig(),
+        messages: DataFrame | None = None,
+        accepted: DataFrame | None = None,
+    ):
         self.t = t
         self.cfg = cfg
         self.messages = messages if messages is not None else t.edi_messages
+        self.accepted = accepted
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -51,7 +58,7 @@ class OrderImport:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return ops.order_verdicts(self.headers, self.line_products, self.delivery, self.t.partners)
+        return ops.order_verdicts(self.headers, self.line_products, self.delivery, self.t.partners, self.accepted)
 
     @cached_property
     def promised(self) -> DataFrame:
@@ -79,12 +86,31 @@ class OrderImport:
     def charges(self) -> DataFrame:
         return ops.delivery_charges(self.verdicts, self.headers, self.delivery)
 
-
-def assign_address_ids(new_addresses: DataFrame, partners: DataFrame) -> DataFrame:
-    """Ids for new addresses: after the highest partner id, in key order."""
-    top = partners.agg(F.max("partner_id")).first()[0] or 0
-    numbered = positions_within(new_addresses, [], ["new_address_key"], "__pos")
-    return numbered.withColumn("address_id", (F.lit(top) + 1 + F.col("__pos")).cast("bigint")).drop("__pos")
+    def orders_with_new_ids(self, addresses_path: str, prior_addresses: DataFrame | None = None) -> DataFrame:
+        """Write the addresses this import creates and return orders linked to them.
+
+        Keys already created by an earlier run (``prior_addresses``) keep their ids; new
+        keys are numbered after the highest partner or address id.
+        """
+        spark = self.t.spark
+        new = ops.new_delivery_addresses(self.links)
+        floor = self.t.partners.agg(F.max("partner_id")).first()[0] or 0
+        if prior_addresses is not None:
+            new = new.join(prior_addresses.select("new_address_key"), "new_address_key", "left_anti")
+            floor = max(floor, prior_addresses.agg(F.max("address_id")).first()[0] or 0)
+        numbered = positions_within(new, [], ["new_address_key"], "__pos")
+        numbered.withColumn("address_id", (F.lit(floor) + 1 + F.col("__pos")).cast("bigint")).drop("__pos").write.mode(
+            "overwrite"
+        ).parquet(addresses_path)
+        ids = spark.read.parquet(addresses_path).select("new_address_key", "address_id")
+        if prior_addresses is not None:
+            ids = ids.unionByName(prior_addresses.select("new_address_key", "address_id"))
+        ids = ids.withColumnRenamed("address_id", "__new_id")
+        return (
+            self.orders.join(ids, "new_address_key", "left")
+            .withColumn("shipping_address_id", F.coalesce("shipping_address_id", "__new_id"))
+            .drop("__new_id", "new_address_key")
+        )
 
 
 def read_by_message(spark: SparkSession, path: str) -> DataFrame:
@@ -99,14 +125,7 @@ def write_import(imp: OrderImport, out_dir: str) -> dict[str, str]:
     overwrite, so re-running a message replaces its rows instead of doubling them.
     """
     paths = {name: f"{out_dir}/{name}" for name in ("orders", "rejects", "addresses", "notes", "charges", "quarantine")}
-    addresses = assign_address_ids(ops.new_delivery_addresses(imp.links), imp.t.partners)
-    addresses.write.mode("overwrite").parquet(paths["addresses"])
-    ids = imp.t.spark.read.parquet(paths["addresses"]).select("new_address_key", F.col("address_id").alias("__new_id"))
-    orders = (
-        imp.orders.join(ids, "new_address_key", "left")
-        .withColumn("shipping_address_id", F.coalesce("shipping_address_id", "__new_id"))
-        .drop("__new_id", "new_address_key")
-    )
+    orders = imp.orders_with_new_ids(paths["addresses"])
     outputs = {
         "orders": orders,
         "rejects": imp.rejects,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from channelsync.plans import catalogue, orders, payments, pricing, queue, reconcile, stock
+from channelsync.streaming import jobs as streams
 
 QUERIES = {
     # stock feed and change queue
@@ -68,4 +69,10 @@ QUERIES = {
     "audit_log_compact": reconcile.audit_log_compact,
     "stock_drift_summary": reconcile.stock_drift_summary,
     "message_outbox": reconcile.message_outbox,
+    # streams
+    "stream_stock_feed": streams.stream_stock_feed,
+    "stream_reconcile": streams.stream_reconcile,
+    "stream_orders": streams.stream_orders,
+    "stream_payments": streams.stream_payments,
+    "stream_publish_prices": streams.stream_publish_prices,
 }
