@@ -425,3 +425,75 @@ def order_demand_vs_stock(verdicts: DataFrame, line_products: DataFrame, atp: Da
         "product_id", "order_lines", "orders", "ordered_qty", "available",
         F.when(gap > 0, gap).otherwise(F.lit(0).cast("decimal(29,3)")).alias("shortfall"),
     )
+
+
+_RESOLVED_SCHEMA = "__g string, __p string, __creator_p string"
+
+
+def _resolve_postcodes(group):
+    """Within one address group, in order of first use: a postcode links to the earliest
+    created address whose postcode contains it, or creates its own."""
+    import pandas as pd
+
+    rows = group.sort_values(["__at", "__mid", "__line"], kind="mergesort")
+    creators: list[str] = []
+    out = []
+    for g, p in zip(rows["__g"], rows["__p"]):
+        owner = next((c for c in creators if p in c), None)
+        if owner is None:
+            creators.append(p)
+            owner = p
+        out.append((g, p, owner))
+    return pd.DataFrame(out, columns=["__g", "__p", "__creator_p"])
+
+
+def sequential_address_creation(links: DataFrame) -> DataFrame:
+    """Resolve new delivery addresses order by order.
+
+    Orders that match no stored address create one, in arrival order; a later order with
+    the same contact, company, street and phone reuses the earliest created address whose
+    postcode contains its own (case-blind, literal). Only the first order per (address
+    group, postcode) can create, so each group is first reduced to its distinct
+    postcodes with a grouped minimum; the short ordered resolution then runs per group.
+    """
+    new = (
+        links.filter(F.col("is_new"))
+        .withColumn("__g", F.sha2(F.to_json(F.struct(F.lower("contact"), "company", "street", "phone")), 256))
+        .withColumn("__p", F.lower(F.col("postcode")))
+        .withColumn("__t", F.struct("received_at", "message_id", "first_line_no"))
+    )
+    firsts = new.groupBy("__g", "__p").agg(
+        F.min_by(F.struct("message_id", "client_order_ref", "postcode"), "__t").alias("__o"),
+        F.min("__t").alias("__t"),
+    )
+    resolved = firsts.select(
+        "__g", "__p", F.col("__t.received_at").alias("__at"), F.col("__t.message_id").alias("__mid"),
+        F.col("__t.first_line_no").alias("__line"),
+    ).groupBy("__g").applyInPandas(_resolve_postcodes, _RESOLVED_SCHEMA)
+    creators = firsts.select(
+        "__g",
+        F.col("__p").alias("__creator_p"),
+        F.col("__o.message_id").alias("creator_message_id"),
+        F.col("__o.client_order_ref").alias("creator_client_order_ref"),
+        F.col("__o.postcode").alias("created_zip"),
+    )
+    linked = new.join(resolved, ["__g", "__p"]).join(creators, ["__g", "__creator_p"])
+    created_new = linked.select(
+        *ORDER_KEY,
+        F.lit(None).cast("bigint").alias("address_id"),
+        F.sha2(F.concat_ws("|", "__g", "__creator_p"), 256).alias("created_address_key"),
+        ((F.col("message_id") == F.col("creator_message_id")) & (F.col("client_order_ref") == F.col("creator_client_order_ref"))).alias("creates_address"),
+        "creator_message_id",
+        "creator_client_order_ref",
+        "created_zip",
+    )
+    existing = links.filter(~F.col("is_new")).select(
+        *ORDER_KEY,
+        "address_id",
+        F.lit(None).cast("string").alias("created_address_key"),
+        F.lit(False).alias("creates_address"),
+        F.lit(None).cast("bigint").alias("creator_message_id"),
+        F.lit(None).cast("string").alias("creator_client_order_ref"),
+        F.lit(None).cast("string").alias("created_zip"),
+    )
+    return existing.unionByName(created_new)

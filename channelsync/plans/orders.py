@@ -211,3 +211,7 @@ def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         *ORDER_KEY, "partner_id", "shipping_address_id", "promised_at", "origin", "external_id",
         "delivery_instructions", "carrier_ref", "shipping_price", "lines",
     )
+
+
+def sequential_address_creation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.sequential_address_creation(_imp(spark, tables_dir).links)

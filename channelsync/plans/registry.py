@@ -36,6 +36,7 @@ QUERIES = {
     "delivery_charges": orders.delivery_charges,
     "order_reject_summary": orders.order_reject_summary,
     "order_demand_vs_stock": orders.order_demand_vs_stock,
+    "sequential_address_creation": orders.sequential_address_creation,
     # payments
     "parse_payment_lines": payments.parse_payment_lines,
     "import_payments": payments.import_payments,
