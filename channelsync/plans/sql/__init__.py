@@ -12,23 +12,45 @@ from functools import cache
 from importlib import resources
 
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
+# A comma-separated run of placeholders, such as "{verdicts}, {atp}".
+_RUN = re.compile(r"\{[a-z_]+\}(?:\s*,\s*\{[a-z_]+\})*")
 
 
 def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _expand(text: str) -> str:
-    def fragment(match: re.Match) -> str:
-        return _expand(_read("_" + match.group(1)).strip())
+def _fragment(name: str) -> tuple[list[str], str]:
+    """Dependencies (its leading placeholders) and own CTE text of fragment ``_name.sql``."""
+    text = _read("_" + name).strip()
+    deps: list[str] = []
+    run = _RUN.match(text)
+    if run:
+        deps = _PLACEHOLDER.findall(run.group(0))
+        text = re.sub(r"^\s*,\s*", "", text[run.end():])
+    return deps, text.strip()
 
-    return _PLACEHOLDER.sub(fragment, text)
+
+def _collect(names: list[str], seen: set[str], out: list[str]) -> None:
+    for name in names:
+        if name in seen:
+            continue
+        seen.add(name)
+        deps, body = _fragment(name)
+        _collect(deps, seen, out)
+        out.append(body)
 
 
 @cache
 def reference_sql(query: str) -> str:
-    """The expanded reference SQL of one query."""
-    return _expand(_read(query)).strip().rstrip(";")
+    """The reference SQL of one query with its fragments expanded, each once, in order."""
+    text = _read(query)
+    run = _RUN.search(text)
+    if run:
+        parts: list[str] = []
+        _collect(_PLACEHOLDER.findall(run.group(0)), set(), parts)
+        text = text[: run.start()] + ",\n".join(parts) + text[run.end():]
+    return text.strip().rstrip(";")
 
 
 def available() -> list[str]:
