@@ -6,11 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from channelsync.config import OrderConfig
 from channelsync.functions.ordered import positions_within
 from channelsync.operators import orders as ops
-from channelsync.session import new_work_dir
+from channelsync.session import new_work_dir, path_exists
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
 
@@ -113,9 +114,15 @@ class OrderImport:
         )
 
 
-def read_by_message(spark: SparkSession, path: str) -> DataFrame:
-    """Read an output written with ``partitionBy('message_id')``, restoring the id's type."""
-    return spark.read.parquet(path).withColumn("message_id", F.col("message_id").cast("bigint"))
+def read_by_message(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an output written with ``partitionBy('message_id')`` using the writer's schema.
+
+    The declared schema keeps message_id a bigint and makes an output with no rows
+    (only a success marker, or no folder at all) read as an empty table.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_import(imp: OrderImport, out_dir: str) -> dict[str, str]:
@@ -207,7 +214,7 @@ def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the import job and return the orders it wrote."""
     imp = _imp(spark, tables_dir)
     paths = write_import(imp, new_work_dir(spark, "import_orders"))
-    return read_by_message(spark, paths["orders"]).select(
+    return read_by_message(spark, paths["orders"], imp.orders.drop("new_address_key").schema).select(
         *ORDER_KEY, "partner_id", "shipping_address_id", "promised_at", "origin", "external_id",
         "delivery_instructions", "carrier_ref", "shipping_price", "lines",
     )

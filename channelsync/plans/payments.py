@@ -32,8 +32,10 @@ def parse_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the payment job and return the payments it wrote."""
-    paths = write_payments(spark, Tables(spark, tables_dir), new_work_dir(spark, "import_payments"))
-    return read_by_message(spark, paths["payments"]).select(
+    t = Tables(spark, tables_dir)
+    paths = write_payments(spark, t, new_work_dir(spark, "import_payments"))
+    schema = ops.import_payments(msg.parse_payment_lines(t.edi_messages), t.partners, t.currencies).schema
+    return read_by_message(spark, paths["payments"], schema).select(
         "message_id", "payment_reference", "partner_id", "currency_id", "payment_type", "amount",
         "is_internal_transfer", "destination_account_id", "allocation_state", "ref",
     )

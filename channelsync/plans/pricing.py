@@ -96,8 +96,9 @@ def price_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the publication job and return the document outbox it wrote."""
-    paths = write_publication(_pub(spark, tables_dir), new_work_dir(spark, "publish_prices"))
-    return read_by_message(spark, paths["documents"]).select(
+    pub = _pub(spark, tables_dir)
+    paths = write_publication(pub, new_work_dir(spark, "publish_prices"))
+    return read_by_message(spark, paths["documents"], pub.documents.schema).select(
         "message_id", "owner", "namespace", "key", "type", "value", "send_order"
     )
 

@@ -77,7 +77,7 @@ def write_reconciliation(rec: Reconciliation, out_dir: str, last_id: int | None
     spark = rec.t.spark
     if last_id is None:
         last_id = rec.t.edi_messages.agg(F.max("message_id")).first()[0] or 0
-    logs = read_by_message(spark, paths["logs"])
+    logs = read_by_message(spark, paths["logs"], rec.logs().schema)
     log_envelopes(logs, rec.cfg.log_routes, last_id).write.mode("overwrite").parquet(paths["envelopes"])
     return paths
 

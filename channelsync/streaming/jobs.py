@@ -19,7 +19,7 @@ from channelsync.plans.orders import OrderImport, read_by_message
 from channelsync.plans.pricing import PricePublication
 from channelsync.plans.reconcile import Reconciliation
 from channelsync.plans.stock import drain_schedule
-from channelsync.session import new_work_dir
+from channelsync.session import new_work_dir, path_exists
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
 from channelsync.streaming.common import run_available, table_stream
@@ -30,10 +30,8 @@ def _write_by_message(df: DataFrame, path: str) -> None:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    """Whether a complete output (with its success marker) exists at ``path``."""
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 def stream_orders_job(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> str:
@@ -45,13 +43,14 @@ def stream_orders_job(spark: SparkSession, tables_dir: str, out_dir: str, max_fi
     """
     t = Tables(spark, tables_dir)
     orders_path = f"{out_dir}/orders"
+    order_schema = OrderImport(t).orders.drop("new_address_key").schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         messages = batch.filter(F.col("route") == ROUTE_ORDERS).persist()
         accepted = None
         if _exists(spark, orders_path):
             ids = messages.select("message_id")
-            accepted = read_by_message(spark, orders_path).join(ids, "message_id", "left_anti").select(
+            accepted = read_by_message(spark, orders_path, order_schema).join(ids, "message_id", "left_anti").select(
                 "partner_id", "client_order_ref", "received_at", "message_id"
             )
         imp = OrderImport(t, messages=messages, accepted=accepted)
@@ -154,29 +153,38 @@ def stream_stock_feed_job(
 
 def stream_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stream_orders_job(spark, tables_dir, new_work_dir(spark, "stream_orders"))
-    return read_by_message(spark, path).select(
+    schema = OrderImport(Tables(spark, tables_dir)).orders.drop("new_address_key").schema
+    return read_by_message(spark, path, schema).select(
         "message_id", "client_order_ref", "partner_id", "promised_at", "carrier_ref", "shipping_price"
     )
 
 
 def stream_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stream_payments_job(spark, tables_dir, new_work_dir(spark, "stream_payments"))
-    return read_by_message(spark, path).select("message_id", "payment_reference", "partner_id", "currency_id", "amount")
+    t = Tables(spark, tables_dir)
+    schema = pay_ops.import_payments(msg.parse_payment_lines(t.edi_messages), t.partners, t.currencies).schema
+    return read_by_message(spark, path, schema).select("message_id", "payment_reference", "partner_id", "currency_id", "amount")
 
 
 def stream_publish_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stream_prices_job(spark, tables_dir, new_work_dir(spark, "stream_prices"))
-    return read_by_message(spark, path).select("message_id", "owner", "key", "value", "send_order")
+    schema = PricePublication(Tables(spark, tables_dir)).documents.schema
+    return read_by_message(spark, path, schema).select("message_id", "owner", "key", "value", "send_order")
 
 
 def stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stream_reconcile_job(spark, tables_dir, new_work_dir(spark, "stream_reconcile"))
-    return read_by_message(spark, path).select(
+    schema = Reconciliation(Tables(spark, tables_dir)).rows.schema
+    return read_by_message(spark, path, schema).select(
         "message_id", "route", "line_no", "sku", "feed_qty", "target_qty", "current_stock", "delta",
         "status", "error", "batch_no",
     )
 
 
 def stream_stock_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
     path = stream_stock_feed_job(spark, tables_dir, new_work_dir(spark, "stream_stock_feed"))
+    schema = stock_ops.stock_feed(t.stock_changes, t.stock_levels, t.products, t.aliases, t.partners).schema
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select("feed", *stock_ops.FEED_COLUMNS)
