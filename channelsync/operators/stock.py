@@ -39,14 +39,19 @@ def changes_by_region(changes: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def pending_region_changes(changes: DataFrame, regions: DataFrame) -> DataFrame:
-    """Distinct (product_id, region, date_added) with the markers and warehouses behind it."""
-    return (
+    """Distinct (product_id, region, date_added) with the markers and warehouses behind it.
+
+    Two plain aggregations (per warehouse, then per change) replace a distinct count,
+    so both stay partial, map-side aggregations.
+    """
+    per_warehouse = (
         changes_by_region(changes, regions)
-        .groupBy("product_id", "region", "date_added")
-        .agg(
-            F.count(F.lit(1)).alias("markers"),
-            F.count_distinct("warehouse_id").alias("warehouses"),
-        )
+        .groupBy("product_id", "region", "date_added", "warehouse_id")
+        .agg(F.count(F.lit(1)).alias("markers"))
+    )
+    return per_warehouse.groupBy("product_id", "region", "date_added").agg(
+        F.sum("markers").cast("bigint").alias("markers"),
+        F.count(F.lit(1)).alias("warehouses"),
     )
 
 

@@ -6,12 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from channelsync.config import OrderConfig
+from channelsync.config import ROUTE_ORDERS, OrderConfig
 from channelsync.functions.ordered import positions_within
 from channelsync.operators import orders as ops
-from channelsync.session import new_work_dir, path_exists
+from channelsync.plans.outputs import new_run_id, read_latest, write_run
+from channelsync.session import materialize, new_work_dir
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
 
@@ -87,6 +87,14 @@ class OrderImport:
     def charges(self) -> DataFrame:
         return ops.delivery_charges(self.verdicts, self.headers, self.delivery)
 
+    def materialize(self, work_dir: str) -> "OrderImport":
+        """Write the shared stages (lines, headers, line products, verdicts) once."""
+        self.lines = materialize(self.lines, f"{work_dir}/lines")
+        self.headers = materialize(self.headers, f"{work_dir}/headers")
+        self.line_products = materialize(self.line_products, f"{work_dir}/line_products")
+        self.verdicts = materialize(self.verdicts, f"{work_dir}/verdicts")
+        return self
+
     def orders_with_new_ids(self, addresses_path: str, prior_addresses: DataFrame | None = None) -> DataFrame:
         """Write the addresses this import creates and return orders linked to them.
 
@@ -114,25 +122,16 @@ class OrderImport:
         )
 
 
-def read_by_message(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an output written with ``partitionBy('message_id')`` using the writer's schema.
-
-    The declared schema keeps message_id a bigint and makes an output with no rows
-    (only a success marker, or no folder at all) read as an empty table.
-    """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def write_import(imp: OrderImport, out_dir: str) -> dict[str, str]:
+def write_import(imp: OrderImport, out_dir: str, run_id: int | None = None) -> dict[str, str]:
     """Write orders, rejects, new addresses, notes, charges and quarantined records.
 
-    Every output is partitioned by message_id and written with dynamic partition
-    overwrite, so re-running a message replaces its rows instead of doubling them.
+    Outputs are run logs keyed by message (see ``outputs``), so re-running a message
+    replaces its rows instead of doubling them.
     """
+    run_id = new_run_id() if run_id is None else run_id
     paths = {name: f"{out_dir}/{name}" for name in ("orders", "rejects", "addresses", "notes", "charges", "quarantine")}
-    orders = imp.orders_with_new_ids(paths["addresses"])
+    imp.materialize(f"{out_dir}/_stages")
+    orders = imp.orders_with_new_ids(f'{paths["addresses"]}/run_id={run_id}')
     outputs = {
         "orders": orders,
         "rejects": imp.rejects,
@@ -140,8 +139,9 @@ def write_import(imp: OrderImport, out_dir: str) -> dict[str, str]:
         "charges": imp.charges,
         "quarantine": msg.csv_quarantine(imp.messages).filter(F.col("route") == "order_import"),
     }
+    processed = imp.messages.filter(F.col("route") == ROUTE_ORDERS)
     for name, df in outputs.items():
-        df.write.mode("overwrite").partitionBy("message_id").parquet(paths[name])
+        write_run(df, paths[name], run_id, processed)
     return paths
 
 
@@ -214,7 +214,7 @@ def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the import job and return the orders it wrote."""
     imp = _imp(spark, tables_dir)
     paths = write_import(imp, new_work_dir(spark, "import_orders"))
-    return read_by_message(spark, paths["orders"], imp.orders.drop("new_address_key").schema).select(
+    return read_latest(spark, paths["orders"], imp.orders.drop("new_address_key").schema).select(
         *ORDER_KEY, "partner_id", "shipping_address_id", "promised_at", "origin", "external_id",
         "delivery_instructions", "carrier_ref", "shipping_price", "lines",
     )

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelsync.operators import payments as ops
-from channelsync.plans.orders import OrderImport, read_by_message, write_import
+from channelsync.config import ROUTE_PAYMENTS
+from channelsync.plans.orders import OrderImport
+from channelsync.plans.outputs import new_run_id, read_latest, write_run
 from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
 
 
-def write_payments(spark: SparkSession, t: Tables, out_dir: str, messages: DataFrame | None = None) -> dict[str, str]:
-    """Write payments and skipped orders, partitioned by message for idempotent replays."""
-    messages = messages if messages is not None else t.edi_messages
+def write_payments(
+    spark: SparkSession, t: Tables, out_dir: str, messages: DataFrame | None = None, run_id: int | None = None
+) -> dict[str, str]:
+    """Write payments and skipped orders as run logs keyed by message, so replays replace."""
+    run_id = new_run_id() if run_id is None else run_id
+    messages = (messages if messages is not None else t.edi_messages).filter(F.col("route") == ROUTE_PAYMENTS)
     lines = msg.parse_payment_lines(messages)
     paths = {"payments": f"{out_dir}/payments", "skipped": f"{out_dir}/skipped"}
-    ops.import_payments(lines, t.partners, t.currencies).write.mode("overwrite").partitionBy("message_id").parquet(
-        paths["payments"]
-    )
-    ops.skipped_payments(lines, t.partners).write.mode("overwrite").partitionBy("message_id").parquet(
-        paths["skipped"]
-    )
+    write_run(ops.import_payments(lines, t.partners, t.currencies), paths["payments"], run_id, messages)
+    write_run(ops.skipped_payments(lines, t.partners), paths["skipped"], run_id, messages)
     return paths
 
 
@@ -35,7 +36,7 @@ def import_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     paths = write_payments(spark, t, new_work_dir(spark, "import_payments"))
     schema = ops.import_payments(msg.parse_payment_lines(t.edi_messages), t.partners, t.currencies).schema
-    return read_by_message(spark, paths["payments"], schema).select(
+    return read_latest(spark, paths["payments"], schema).select(
         "message_id", "payment_reference", "partner_id", "currency_id", "payment_type", "amount",
         "is_internal_transfer", "destination_account_id", "allocation_state", "ref",
     )

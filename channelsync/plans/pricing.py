@@ -5,10 +5,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from channelsync.config import PriceConfig
+from channelsync.config import ROUTE_PRICE_REQUEST, PriceConfig
 from channelsync.operators import pricing as ops
-from channelsync.plans.orders import read_by_message
+from channelsync.plans.outputs import new_run_id, read_latest, write_run
 from channelsync.session import new_work_dir
 from channelsync.sources.tables import Tables
 
@@ -57,11 +58,13 @@ class PricePublication:
         return ops.price_rejects(self.targets, self.verdicts)
 
 
-def write_publication(pub: PricePublication, out_dir: str) -> dict[str, str]:
-    """Write the document outbox and the rejects, partitioned by request message."""
+def write_publication(pub: PricePublication, out_dir: str, run_id: int | None = None) -> dict[str, str]:
+    """Write the document outbox and the rejects as run logs keyed by request message."""
+    run_id = new_run_id() if run_id is None else run_id
     paths = {"documents": f"{out_dir}/documents", "rejects": f"{out_dir}/rejects"}
-    pub.documents.write.mode("overwrite").partitionBy("message_id").parquet(paths["documents"])
-    pub.rejects.write.mode("overwrite").partitionBy("message_id").parquet(paths["rejects"])
+    requests = pub.messages.filter(F.col("route") == ROUTE_PRICE_REQUEST)
+    write_run(pub.documents, paths["documents"], run_id, requests)
+    write_run(pub.rejects, paths["rejects"], run_id, requests)
     return paths
 
 
@@ -98,7 +101,7 @@ def publish_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the publication job and return the document outbox it wrote."""
     pub = _pub(spark, tables_dir)
     paths = write_publication(pub, new_work_dir(spark, "publish_prices"))
-    return read_by_message(spark, paths["documents"], pub.documents.schema).select(
+    return read_latest(spark, paths["documents"], pub.documents.schema).select(
         "message_id", "owner", "namespace", "key", "type", "value", "send_order"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from channelsync.config import DEFAULT_CLOCK, ROUTE_FEED_CHANGED, ROUTE_FEED_FULL, ReconcileConfig
 from channelsync.operators import reconcile as ops
 from channelsync.operators.outbox import log_envelopes
-from channelsync.plans.orders import read_by_message
+from channelsync.plans.outputs import new_run_id, read_latest, write_run
 from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
 from channelsync.sources import variants
@@ -61,23 +61,27 @@ class Reconciliation:
         )
 
 
-def write_reconciliation(rec: Reconciliation, out_dir: str, last_id: int | None = None) -> dict[str, str]:
+def write_reconciliation(
+    rec: Reconciliation, out_dir: str, last_id: int | None = None, run_id: int | None = None
+) -> dict[str, str]:
     """Write reconciled rows, adjustment batches, audit logs and their envelopes.
 
-    Outputs are partitioned by feed message and overwritten dynamically, so a replayed
-    message replaces its own rows, batches and log.
+    Outputs are run logs keyed by feed message, so a replayed message replaces its own
+    rows, batches and log.
     """
+    run_id = new_run_id() if run_id is None else run_id
     missing = sorted({ROUTE_FEED_CHANGED, ROUTE_FEED_FULL} - set(rec.cfg.log_routes))
     if missing:
         raise ValueError(f"no log route configured for {missing}")
     paths = {n: f"{out_dir}/{n}" for n in ("rows", "batches", "logs", "envelopes")}
-    rec.rows.write.mode("overwrite").partitionBy("message_id").parquet(paths["rows"])
-    rec.batches.write.mode("overwrite").partitionBy("message_id").parquet(paths["batches"])
-    rec.logs().write.mode("overwrite").partitionBy("message_id").parquet(paths["logs"])
+    feeds = rec.messages.filter(F.col("route").isin(ROUTE_FEED_CHANGED, ROUTE_FEED_FULL))
+    write_run(rec.rows, paths["rows"], run_id, feeds)
+    write_run(rec.batches, paths["batches"], run_id, feeds)
+    write_run(rec.logs(), paths["logs"], run_id, feeds)
     spark = rec.t.spark
     if last_id is None:
         last_id = rec.t.edi_messages.agg(F.max("message_id")).first()[0] or 0
-    logs = read_by_message(spark, paths["logs"], rec.logs().schema)
+    logs = read_latest(spark, paths["logs"], rec.logs().schema)
     log_envelopes(logs, rec.cfg.log_routes, last_id).write.mode("overwrite").parquet(paths["envelopes"])
     return paths
 

@@ -60,3 +60,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def materialize(df, path: str):
+    """Write ``df`` as parquet under ``path`` and return it read back.
+
+    Used where several outputs share one expensive stage: the stage runs once, later
+    reads start from the written table, and a lost executor cannot force a recompute of
+    the upstream plan.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,8 @@ from channelsync.config import (
 )
 from channelsync.operators import payments as pay_ops
 from channelsync.operators import stock as stock_ops
-from channelsync.plans.orders import OrderImport, read_by_message
+from channelsync.plans.orders import OrderImport
+from channelsync.plans.outputs import read_latest, write_run
 from channelsync.plans.pricing import PricePublication
 from channelsync.plans.reconcile import Reconciliation
 from channelsync.plans.stock import drain_schedule
@@ -25,10 +26,6 @@ from channelsync.sources.tables import Tables
 from channelsync.streaming.common import run_available, table_stream
 
 
-def _write_by_message(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").partitionBy("message_id").parquet(path)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a complete output (with its success marker) exists at ``path``."""
     return path_exists(spark, path + "/_SUCCESS")
@@ -39,7 +36,8 @@ def stream_orders_job(spark: SparkSession, tables_dir: str, out_dir: str, max_fi
 
     The duplicate rule spans all batches: orders accepted by earlier batches are read
     back from the output, leaving out the current batch's own messages so that a
-    re-run batch judges itself exactly as the first time.
+    re-run batch judges itself exactly as the first time. Outputs are run logs with
+    the batch id as run id, so a re-run batch overwrites what it wrote before.
     """
     t = Tables(spark, tables_dir)
     orders_path = f"{out_dir}/orders"
@@ -47,23 +45,20 @@ def stream_orders_job(spark: SparkSession, tables_dir: str, out_dir: str, max_fi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         messages = batch.filter(F.col("route") == ROUTE_ORDERS).persist()
-        accepted = None
-        if _exists(spark, orders_path):
-            ids = messages.select("message_id")
-            accepted = read_by_message(spark, orders_path, order_schema).join(ids, "message_id", "left_anti").select(
-                "partner_id", "client_order_ref", "received_at", "message_id"
-            )
-        imp = OrderImport(t, messages=messages, accepted=accepted)
-        prior = None
-        if batch_id > 0:
-            earlier = [f"{out_dir}/addresses/batch_id={b}" for b in range(batch_id) if _exists(spark, f"{out_dir}/addresses/batch_id={b}")]
-            if earlier:
-                prior = spark.read.parquet(*earlier)
-        _write_by_message(imp.orders_with_new_ids(f"{out_dir}/addresses/batch_id={batch_id}", prior), orders_path)
-        _write_by_message(imp.rejects, f"{out_dir}/rejects")
-        _write_by_message(imp.notes, f"{out_dir}/notes")
-        _write_by_message(imp.charges, f"{out_dir}/charges")
-        _write_by_message(msg.csv_quarantine(messages), f"{out_dir}/quarantine")
+        ids = messages.select("message_id")
+        accepted = read_latest(spark, orders_path, order_schema).join(ids, "message_id", "left_anti").select(
+            "partner_id", "client_order_ref"
+        )
+        stages = f"{out_dir}/_stages/batch_id={batch_id}"
+        imp = OrderImport(t, messages=messages, accepted=accepted).materialize(stages)
+        earlier = [f"{out_dir}/addresses/run_id={b}" for b in range(batch_id) if _exists(spark, f"{out_dir}/addresses/run_id={b}")]
+        prior = spark.read.parquet(*earlier) if earlier else None
+        orders = imp.orders_with_new_ids(f"{out_dir}/addresses/run_id={batch_id}", prior)
+        write_run(orders, orders_path, batch_id, messages)
+        write_run(imp.rejects, f"{out_dir}/rejects", batch_id, messages)
+        write_run(imp.notes, f"{out_dir}/notes", batch_id, messages)
+        write_run(imp.charges, f"{out_dir}/charges", batch_id, messages)
+        write_run(msg.csv_quarantine(messages), f"{out_dir}/quarantine", batch_id, messages)
         messages.unpersist()
 
     run_available(table_stream(spark, tables_dir, "edi_messages", max_files), handle, f"{out_dir}/_checkpoint", "orders")
@@ -75,9 +70,10 @@ def stream_payments_job(spark: SparkSession, tables_dir: str, out_dir: str, max_
     t = Tables(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = msg.parse_payment_lines(batch.filter(F.col("route") == ROUTE_PAYMENTS))
-        _write_by_message(pay_ops.import_payments(lines, t.partners, t.currencies), f"{out_dir}/payments")
-        _write_by_message(pay_ops.skipped_payments(lines, t.partners), f"{out_dir}/skipped")
+        messages = batch.filter(F.col("route") == ROUTE_PAYMENTS)
+        lines = msg.parse_payment_lines(messages)
+        write_run(pay_ops.import_payments(lines, t.partners, t.currencies), f"{out_dir}/payments", batch_id, messages)
+        write_run(pay_ops.skipped_payments(lines, t.partners), f"{out_dir}/skipped", batch_id, messages)
 
     run_available(table_stream(spark, tables_dir, "edi_messages", max_files), handle, f"{out_dir}/_checkpoint", "payments")
     return f"{out_dir}/payments"
@@ -88,9 +84,10 @@ def stream_prices_job(spark: SparkSession, tables_dir: str, out_dir: str, max_fi
     t = Tables(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pub = PricePublication(t, messages=batch.filter(F.col("route") == ROUTE_PRICE_REQUEST))
-        _write_by_message(pub.documents, f"{out_dir}/documents")
-        _write_by_message(pub.rejects, f"{out_dir}/rejects")
+        requests = batch.filter(F.col("route") == ROUTE_PRICE_REQUEST)
+        pub = PricePublication(t, messages=requests)
+        write_run(pub.documents, f"{out_dir}/documents", batch_id, requests)
+        write_run(pub.rejects, f"{out_dir}/rejects", batch_id, requests)
 
     run_available(table_stream(spark, tables_dir, "edi_messages", max_files), handle, f"{out_dir}/_checkpoint", "prices")
     return f"{out_dir}/documents"
@@ -103,9 +100,9 @@ def stream_reconcile_job(spark: SparkSession, tables_dir: str, out_dir: str, max
     def handle(batch: DataFrame, batch_id: int) -> None:
         feeds = batch.filter(F.col("route").isin(ROUTE_FEED_CHANGED, ROUTE_FEED_FULL))
         rec = Reconciliation(t, messages=feeds)
-        _write_by_message(rec.rows, f"{out_dir}/rows")
-        _write_by_message(rec.batches, f"{out_dir}/batches")
-        _write_by_message(rec.logs(), f"{out_dir}/logs")
+        write_run(rec.rows, f"{out_dir}/rows", batch_id, feeds)
+        write_run(rec.batches, f"{out_dir}/batches", batch_id, feeds)
+        write_run(rec.logs(), f"{out_dir}/logs", batch_id, feeds)
 
     run_available(table_stream(spark, tables_dir, "edi_messages", max_files), handle, f"{out_dir}/_checkpoint", "reconcile")
     return f"{out_dir}/rows"
@@ -154,7 +151,7 @@ def stream_stock_feed_job(
 def stream_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stream_orders_job(spark, tables_dir, new_work_dir(spark, "stream_orders"))
     schema = OrderImport(Tables(spark, tables_dir)).orders.drop("new_address_key").schema
-    return read_by_message(spark, path, schema).select(
+    return read_latest(spark, path, schema).select(
         "message_id", "client_order_ref", "partner_id", "promised_at", "carrier_ref", "shipping_price"
     )
 
@@ -163,19 +160,19 @@ def stream_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stream_payments_job(spark, tables_dir, new_work_dir(spark, "stream_payments"))
     t = Tables(spark, tables_dir)
     schema = pay_ops.import_payments(msg.parse_payment_lines(t.edi_messages), t.partners, t.currencies).schema
-    return read_by_message(spark, path, schema).select("message_id", "payment_reference", "partner_id", "currency_id", "amount")
+    return read_latest(spark, path, schema).select("message_id", "payment_reference", "partner_id", "currency_id", "amount")
 
 
 def stream_publish_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stream_prices_job(spark, tables_dir, new_work_dir(spark, "stream_prices"))
     schema = PricePublication(Tables(spark, tables_dir)).documents.schema
-    return read_by_message(spark, path, schema).select("message_id", "owner", "key", "value", "send_order")
+    return read_latest(spark, path, schema).select("message_id", "owner", "key", "value", "send_order")
 
 
 def stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stream_reconcile_job(spark, tables_dir, new_work_dir(spark, "stream_reconcile"))
     schema = Reconciliation(Tables(spark, tables_dir)).rows.schema
-    return read_by_message(spark, path, schema).select(
+    return read_latest(spark, path, schema).select(
         "message_id", "route", "line_no", "sku", "feed_qty", "target_qty", "current_stock", "delta",
         "status", "error", "batch_no",
     )
