@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelsync.config import StockFeedConfig
@@ -46,14 +46,66 @@ def run_stock_feed(
     return paths
 
 
-def drain_schedule(spark: SparkSession, t: Tables, work_dir: str, cfg: StockFeedConfig = StockFeedConfig()) -> DataFrame:
+def _simulate_runs(k: int):
+    """Exact drain over one feed's oldest live rows, for ``applyInPandas`` per feed.
+
+    Rows arrive with their rank in feed order, the feed's base run number and its live
+    row count. A run takes the next k rows whose (product, region) was not sent by an
+    earlier run, so runs cover consecutive stretches of the order. A run is only
+    emitted when it is fully decided inside the window: it found k rows, or the window
+    holds every live row of the feed.
+    """
+
+    def simulate(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values("__rank", kind="mergesort")
+        keys = list(zip(pdf["product_id"], pdf["region"]))
+        covers_all = int(pdf["__live"].iloc[0]) <= len(pdf)
+        run_no = int(pdf["__base"].iloc[0])
+        dead: set = set()
+        chosen: list[int] = []
+        runs: list[int] = []
+        pos = 0
+        while pos < len(keys):
+            taken: list[int] = []
+            touched: set = set()
+            j = pos
+            while j < len(keys) and len(taken) < k:
+                if keys[j] not in dead:
+                    taken.append(j)
+                    touched.add(keys[j])
+                j += 1
+            if not taken or (len(taken) < k and not covers_all):
+                break
+            chosen.extend(taken)
+            runs.extend([run_no] * len(taken))
+            dead |= touched
+            run_no += 1
+            pos = j
+        out = pdf.iloc[chosen].drop(columns=["__rank", "__base", "__live"])
+        return out.assign(run_no=pd.Series(runs, index=out.index, dtype="int32"))
+
+    return simulate
+
+
+def drain_schedule(
+    spark: SparkSession,
+    t: Tables,
+    work_dir: str,
+    cfg: StockFeedConfig = StockFeedConfig(),
+    window_runs: int = 50,
+) -> DataFrame:
     """Which repeated feed run sends each row when the queue is drained to a standstill.
 
     A run removes every marker of each (product, region) it sends, and stock does not
     change between runs, so the rows a later run can send are exactly the first run's
     candidates minus the (product, region) groups already sent. The candidates are
-    computed once and written; each run then takes the oldest k live rows per feed and
-    rewrites the live set without the sent groups, cutting lineage every run.
+    computed once and written. Each round then takes every feed's oldest
+    ``window_runs * k`` live rows (a WindowGroupLimit keeps this bounded per task),
+    simulates as many runs as that window decides, and rewrites the live set without
+    the sent groups, cutting lineage every round. Feeds sharing a region interact, so
+    such configurations fall back to one Spark round per run.
     """
     changes, stock, products, aliases, partners = _feed_inputs(t)
     regions = ops.warehouse_regions(spark, cfg)
@@ -63,22 +115,60 @@ def drain_schedule(spark: SparkSession, t: Tables, work_dir: str, cfg: StockFeed
     )
     live_path = f"{work_dir}/live-0"
     candidates.write.mode("overwrite").parquet(live_path)
+    covered = [r for rs in cfg.feeds.values() for r in rs]
+    if len(covered) != len(set(covered)):
+        return _drain_run_by_run(spark, live_path, work_dir, feeds, cfg)
+    schema = spark.read.parquet(live_path).schema
+    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ", run_no int"
+    base = {feed: 1 for feed in cfg.feeds}
+    round_no = 0
+    while True:
+        live = spark.read.parquet(live_path)
+        counts = live.groupBy("feed").agg(F.count(F.lit(1)).alias("__live"))
+        if counts.isEmpty():
+            break
+        round_no += 1
+        bases = spark.createDataFrame(list(base.items()), "feed string, __base int")
+        order = Window.partitionBy("feed").orderBy(*ops.feed_order())
+        window = (
+            live.withColumn("__rank", F.row_number().over(order))
+            .filter(F.col("__rank") <= window_runs * cfg.k)
+            .join(F.broadcast(counts), "feed")
+            .join(F.broadcast(bases), "feed")
+        )
+        decided = window.groupBy("feed").applyInPandas(_simulate_runs(cfg.k), out_schema)
+        round_path = f"{work_dir}/rounds/round={round_no}"
+        decided.write.mode("overwrite").parquet(round_path)
+        sent = spark.read.parquet(round_path)
+        for row in sent.groupBy("feed").agg(F.max("run_no").alias("last")).collect():
+            base[row["feed"]] = row["last"] + 1
+        gone = sent.select("product_id", "region").distinct()
+        live_path = f"{work_dir}/live-{round_no}"
+        live.join(gone, ["product_id", "region"], "left_anti").write.mode("overwrite").parquet(live_path)
+    rounds = f"{work_dir}/rounds"
+    if round_no == 0:
+        return spark.createDataFrame([], out_schema).select(F.col("run_no").cast("int"), "feed", *ops.FEED_COLUMNS)
+    return spark.read.parquet(rounds).select(F.col("run_no").cast("int"), "feed", *ops.FEED_COLUMNS)
+
+
+def _drain_run_by_run(
+    spark: SparkSession, live_path: str, work_dir: str, feeds: DataFrame, cfg: StockFeedConfig
+) -> DataFrame:
+    """One Spark round per feed run; exact for any feed configuration."""
     run_no = 0
     while True:
         run_no += 1
         live = spark.read.parquet(live_path)
-        sent = ops.oldest_per_feed(live.drop("feed"), feeds, cfg.k).withColumn("run_no", F.lit(run_no))
+        sent = ops.oldest_per_feed(live.drop("feed"), feeds, cfg.k)
         sent_path = f"{work_dir}/runs/run_no={run_no}"
-        sent.drop("run_no").write.mode("overwrite").parquet(sent_path)
+        sent.write.mode("overwrite").parquet(sent_path)
         sent_now = spark.read.parquet(sent_path)
         if sent_now.isEmpty():
             break
         gone = F.broadcast(sent_now.select("product_id", "region").distinct())
         live_path = f"{work_dir}/live-{run_no}"
         live.join(gone, ["product_id", "region"], "left_anti").write.mode("overwrite").parquet(live_path)
-    return spark.read.parquet(f"{work_dir}/runs").select(
-        F.col("run_no").cast("int"), "feed", *ops.FEED_COLUMNS
-    )
+    return spark.read.parquet(f"{work_dir}/runs").select(F.col("run_no").cast("int"), "feed", *ops.FEED_COLUMNS)
 
 
 # Named queries -------------------------------------------------------------------------
