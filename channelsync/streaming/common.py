@@ -9,17 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from channelsync.sources.tables import table_path
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over the parquet files of one table in ``tables_dir``.
-
-    A table is either a folder of parquet files or a single ``<name>.parquet`` file next
-    to other tables; the glob filter picks the table's own files in both layouts.
+def table_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    max_files: int | None = None,
+    arrivals_dir: str | None = None,
+) -> DataFrame:
+    """A file stream of one table's rows, with the table's schema.
+
+    By default the stream reads the table's own ``<name>*.parquet`` files in
+    ``tables_dir``; with ``arrivals_dir`` it reads every parquet file landing there.
     """
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
+    if arrivals_dir is None:
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir.rstrip("/"))
+    return reader.parquet((arrivals_dir or tables_dir).rstrip("/"))
 
 
 def run_available(

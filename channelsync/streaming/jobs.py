@@ -31,7 +31,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path + "/_SUCCESS")
 
 
-def stream_orders_job(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> str:
+def stream_orders_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    max_files: int | None = None,
+    arrivals_dir: str | None = None,
+) -> str:
     """Import orders as order messages arrive.
 
     The duplicate rule spans all batches: orders accepted by earlier batches are read
@@ -61,11 +67,18 @@ def stream_orders_job(spark: SparkSession, tables_dir: str, out_dir: str, max_fi
         write_run(msg.csv_quarantine(messages), f"{out_dir}/quarantine", batch_id, messages)
         messages.unpersist()
 
-    run_available(table_stream(spark, tables_dir, "edi_messages", max_files), handle, f"{out_dir}/_checkpoint", "orders")
+    stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
+    run_available(stream, handle, f"{out_dir}/_checkpoint", "orders")
     return orders_path
 
 
-def stream_payments_job(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> str:
+def stream_payments_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    max_files: int | None = None,
+    arrivals_dir: str | None = None,
+) -> str:
     """Record payments as payment messages arrive; each message's rows are replaced on replay."""
     t = Tables(spark, tables_dir)
 
@@ -75,11 +88,18 @@ def stream_payments_job(spark: SparkSession, tables_dir: str, out_dir: str, max_
         write_run(pay_ops.import_payments(lines, t.partners, t.currencies), f"{out_dir}/payments", batch_id, messages)
         write_run(pay_ops.skipped_payments(lines, t.partners), f"{out_dir}/skipped", batch_id, messages)
 
-    run_available(table_stream(spark, tables_dir, "edi_messages", max_files), handle, f"{out_dir}/_checkpoint", "payments")
+    stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
+    run_available(stream, handle, f"{out_dir}/_checkpoint", "payments")
     return f"{out_dir}/payments"
 
 
-def stream_prices_job(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> str:
+def stream_prices_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    max_files: int | None = None,
+    arrivals_dir: str | None = None,
+) -> str:
     """Publish price documents per arriving price request; replays replace their rows."""
     t = Tables(spark, tables_dir)
 
@@ -89,11 +109,18 @@ def stream_prices_job(spark: SparkSession, tables_dir: str, out_dir: str, max_fi
         write_run(pub.documents, f"{out_dir}/documents", batch_id, requests)
         write_run(pub.rejects, f"{out_dir}/rejects", batch_id, requests)
 
-    run_available(table_stream(spark, tables_dir, "edi_messages", max_files), handle, f"{out_dir}/_checkpoint", "prices")
+    stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
+    run_available(stream, handle, f"{out_dir}/_checkpoint", "prices")
     return f"{out_dir}/documents"
 
 
-def stream_reconcile_job(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> str:
+def stream_reconcile_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    max_files: int | None = None,
+    arrivals_dir: str | None = None,
+) -> str:
     """Reconcile each arriving feed message by its route's policy."""
     t = Tables(spark, tables_dir)
 
@@ -104,12 +131,14 @@ def stream_reconcile_job(spark: SparkSession, tables_dir: str, out_dir: str, max
         write_run(rec.batches, f"{out_dir}/batches", batch_id, feeds)
         write_run(rec.logs(), f"{out_dir}/logs", batch_id, feeds)
 
-    run_available(table_stream(spark, tables_dir, "edi_messages", max_files), handle, f"{out_dir}/_checkpoint", "reconcile")
+    stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
+    run_available(stream, handle, f"{out_dir}/_checkpoint", "reconcile")
     return f"{out_dir}/rows"
 
 
 def stream_stock_feed_job(
-    spark: SparkSession, tables_dir: str, out_dir: str, cfg: StockFeedConfig = StockFeedConfig(), max_files: int | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str, cfg: StockFeedConfig = StockFeedConfig(), max_files: int | None = None,
+    arrivals_dir: str | None = None,
 ) -> str:
     """Drain the change queue as markers arrive.
 
@@ -141,7 +170,8 @@ def stream_stock_feed_job(
             f"{out_dir}/state/remaining/batch_id={batch_id}"
         )
 
-    run_available(table_stream(spark, tables_dir, "stock_changes", max_files), handle, f"{out_dir}/_checkpoint", "stock_feed")
+    stream = table_stream(spark, tables_dir, "stock_changes", max_files, arrivals_dir)
+    run_available(stream, handle, f"{out_dir}/_checkpoint", "stock_feed")
     return f"{out_dir}/feed"
 
 
