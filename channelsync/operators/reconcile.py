@@ -223,12 +223,14 @@ def classify_write_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+# Header of the 15-column audit log of the changed-only policy, as its readers expect it.
 DETAILED_COLUMNS = [
     "Time", "Title", "Shopify Template ID", "Shopify Variant ID", "Shopify Inventory Item ID",
     "Shopify Current Stock", "Shopify Sku", "Odoo Sku", "Odoo Stock", "Success?", "Error Message",
     "GraphQL Query", "GraphQL Response", "Inventory Request URL", "Inventory Response",
 ]
 
+# Header of the 9-column audit log of the full policy, as its readers expect it.
 COMPACT_COLUMNS = [
     "Time", "Shopify Variant ID", "Shopify Inventory Item ID", "Current Shopify Stock", "Odoo Stock",
     "Delta", "SKU", "Status", "Response",

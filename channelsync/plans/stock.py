@@ -101,11 +101,11 @@ def drain_schedule(
     A run removes every marker of each (product, region) it sends, and stock does not
     change between runs, so the rows a later run can send are exactly the first run's
     candidates minus the (product, region) groups already sent. The candidates are
-    computed once and written. Each round then takes every feed's oldest
+    computed once and written. Each pass then takes every feed's oldest
     ``window_runs * k`` live rows (a WindowGroupLimit keeps this bounded per task),
     simulates as many runs as that window decides, and rewrites the live set without
-    the sent groups, cutting lineage every round. Feeds sharing a region interact, so
-    such configurations fall back to one Spark round per run.
+    the sent groups, cutting lineage every pass. Feeds sharing a region interact, so
+    such configurations fall back to one Spark pass per run.
     """
     changes, stock, products, aliases, partners = _feed_inputs(t)
     regions = ops.warehouse_regions(spark, cfg)
@@ -121,13 +121,13 @@ def drain_schedule(
     schema = spark.read.parquet(live_path).schema
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ", run_no int"
     base = {feed: 1 for feed in cfg.feeds}
-    round_no = 0
+    pass_no = 0
     while True:
         live = spark.read.parquet(live_path)
         counts = live.groupBy("feed").agg(F.count(F.lit(1)).alias("__live"))
         if counts.isEmpty():
             break
-        round_no += 1
+        pass_no += 1
         bases = spark.createDataFrame(list(base.items()), "feed string, __base int")
         order = Window.partitionBy("feed").orderBy(*ops.feed_order())
         window = (
@@ -137,24 +137,24 @@ def drain_schedule(
             .join(F.broadcast(bases), "feed")
         )
         decided = window.groupBy("feed").applyInPandas(_simulate_runs(cfg.k), out_schema)
-        round_path = f"{work_dir}/rounds/round={round_no}"
-        decided.write.mode("overwrite").parquet(round_path)
-        sent = spark.read.parquet(round_path)
+        pass_path = f"{work_dir}/passes/pass={pass_no}"
+        decided.write.mode("overwrite").parquet(pass_path)
+        sent = spark.read.parquet(pass_path)
         for row in sent.groupBy("feed").agg(F.max("run_no").alias("last")).collect():
             base[row["feed"]] = row["last"] + 1
         gone = sent.select("product_id", "region").distinct()
-        live_path = f"{work_dir}/live-{round_no}"
+        live_path = f"{work_dir}/live-{pass_no}"
         live.join(gone, ["product_id", "region"], "left_anti").write.mode("overwrite").parquet(live_path)
-    rounds = f"{work_dir}/rounds"
-    if round_no == 0:
+    passes = f"{work_dir}/passes"
+    if pass_no == 0:
         return spark.createDataFrame([], out_schema).select(F.col("run_no").cast("int"), "feed", *ops.FEED_COLUMNS)
-    return spark.read.parquet(rounds).select(F.col("run_no").cast("int"), "feed", *ops.FEED_COLUMNS)
+    return spark.read.parquet(passes).select(F.col("run_no").cast("int"), "feed", *ops.FEED_COLUMNS)
 
 
 def _drain_run_by_run(
     spark: SparkSession, live_path: str, work_dir: str, feeds: DataFrame, cfg: StockFeedConfig
 ) -> DataFrame:
-    """One Spark round per feed run; exact for any feed configuration."""
+    """One Spark pass per feed run; exact for any feed configuration."""
     run_no = 0
     while True:
         run_no += 1
