@@ -69,3 +69,43 @@ def max_before(
         .withColumn(out_col, F.greatest("__carry", "__local"))
         .drop(_PID, "__local", "__carry")
     )
+
+
+def next_at_or_after(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    probe_time: str,
+    event_time: str,
+    out_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Forward as-of join: for each distinct (key, probe_time) the least ``event_time`` of
+    the same key at or after it (null when none).
+
+    Both sides are unioned and range-partitioned on (key, time), so a key with many
+    probes and events is split over several tasks. Each partition takes a suffix minimum
+    of its own rows; a small per-(partition, key) table carries the minimum of later
+    partitions of the same key.
+    """
+    probe_rows = probes.select(
+        F.col(key).alias("__k"), F.col(probe_time).alias("__t"), F.lit(0).alias("__side"),
+        F.lit(None).cast("timestamp_ntz").alias("__e"),
+    ).distinct()
+    event_rows = events.filter(F.col(event_time).isNotNull()).select(
+        F.col(key).alias("__k"), F.col(event_time).alias("__t"), F.lit(1).alias("__side"),
+        F.col(event_time).cast("timestamp_ntz").alias("__e"),
+    )
+    ranged = _range_partitioned(
+        probe_rows.unionByName(event_rows), [F.col("__k"), F.col("__t"), F.col("__side")], partitions
+    )
+    later_rows = (
+        Window.partitionBy(_PID, "__k").orderBy("__t", "__side").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    local = ranged.withColumn("__local", F.min("__e").over(later_rows)).filter(F.col("__side") == 0)
+    part_min = ranged.groupBy(_PID, "__k").agg(F.min("__e").alias("__pmin"))
+    later_parts = Window.partitionBy("__k").orderBy(_PID).rowsBetween(1, Window.unboundedFollowing)
+    carry = part_min.select(_PID, "__k", F.min("__pmin").over(later_parts).alias("__carry"))
+    return local.join(carry, [_PID, "__k"], "left").select(
+        F.col("__k").alias(key), F.col("__t").alias(probe_time), F.least("__local", "__carry").alias(out_col)
+    )

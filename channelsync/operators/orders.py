@@ -17,6 +17,7 @@ from channelsync.functions.dates import (
     apply_cutoff,
     parse_requested_date,
 )
+from channelsync.functions.ordered import next_at_or_after
 
 ORDER_KEY = ["message_id", "client_order_ref"]
 
@@ -112,14 +113,12 @@ def available_to_promise(stock: DataFrame, warehouses: tuple[int, ...]) -> DataF
 
 
 def next_purchase_dates(keys: DataFrame, purchase_orders: DataFrame) -> DataFrame:
-    """Earliest purchase-order due date at or after each (product_id, received_at)."""
-    pairs = keys.select("product_id", "received_at").distinct()
-    due = purchase_orders.filter(F.col("due_at").isNotNull()).select("product_id", "due_at")
-    return (
-        pairs.join(due, (pairs.product_id == due.product_id) & (due.due_at >= pairs.received_at))
-        .groupBy(pairs.product_id, pairs.received_at)
-        .agg(F.min("due_at").alias("next_po_at"))
-    )
+    """Earliest purchase-order due date at or after each (product_id, received_at).
+
+    A forward as-of join over range partitions, so a product with many orders and many
+    purchase orders never meets them pairwise.
+    """
+    return next_at_or_after(keys, purchase_orders, "product_id", "received_at", "due_at", "next_po_at")
 
 
 def order_line_shortages(line_products: DataFrame, atp: DataFrame, purchase_orders: DataFrame) -> DataFrame:

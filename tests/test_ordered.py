@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from channelsync.functions.ordered import max_before, positions_within
+from channelsync.functions.ordered import max_before, next_at_or_after, positions_within
 
 
 def test_positions_within_skewed_groups(spark):
@@ -29,3 +29,21 @@ def test_max_before(spark):
     for i, v in rows:
         assert got[i] == best
         best = v if best is None else max(best, v)
+
+
+def test_next_at_or_after_matches_scan(spark):
+    import datetime as dt
+
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    keys = [1] * 30 + [2, 3, 4]
+    probes = [(rng.choice(keys), base + dt.timedelta(hours=rng.randint(0, 500))) for _ in range(400)]
+    events = [(rng.choice(keys), base + dt.timedelta(hours=rng.randint(0, 500))) for _ in range(300)]
+    events += [(k, t) for k, t in probes[:20]] + [(1, None)]
+    pdf = spark.createDataFrame(probes, "k bigint, t timestamp_ntz")
+    edf = spark.createDataFrame(events, "k bigint, due timestamp_ntz")
+    got = {(r.k, r.t): r.nxt for r in next_at_or_after(pdf, edf, "k", "t", "due", "nxt", partitions=6).collect()}
+    for k, t in set(probes):
+        later = [e for kk, e in events if kk == k and e is not None and e >= t]
+        assert got[(k, t)] == (min(later) if later else None)
+    assert len(got) == len(set(probes))
