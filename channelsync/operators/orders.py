@@ -496,3 +496,26 @@ def sequential_address_creation(links: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("created_zip"),
     )
     return existing.unionByName(created_new)
+
+
+def promise_lead_summary(promised: DataFrame, delivery: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per delivery method, for confirmed orders: how promise dates were formed.
+
+    orders counts them; backordered counts promises pushed past the start by a purchase
+    date; requested counts promises set by the customer's later requested date; the
+    day figures are whole calendar days from arrival to the promise.
+    """
+    confirmed = verdicts.filter(F.col("status") == "confirmed").select(*ORDER_KEY)
+    rows = (
+        promised.join(confirmed, ORDER_KEY, "left_semi")
+        .join(delivery.select(*ORDER_KEY, "carrier_ref"), ORDER_KEY)
+        .withColumn("__days", F.datediff(F.to_date("promised_at"), F.to_date("start_at")))
+    )
+    return rows.groupBy("carrier_ref").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("backorder_at") > F.col("start_at")).alias("backordered"),
+        F.count_if(F.col("requested_at") > F.col("computed_at")).alias("requested"),
+        F.min("__days").cast("int").alias("min_days"),
+        F.max("__days").cast("int").alias("max_days"),
+        F.avg("__days").alias("avg_days"),
+    )

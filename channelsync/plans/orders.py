@@ -222,3 +222,8 @@ def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequential_address_creation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.sequential_address_creation(_imp(spark, tables_dir).links)
+
+
+def promise_lead_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    imp = _imp(spark, tables_dir)
+    return ops.promise_lead_summary(imp.promised, imp.delivery, imp.verdicts)

@@ -37,6 +37,7 @@ QUERIES = {
     "order_reject_summary": orders.order_reject_summary,
     "order_demand_vs_stock": orders.order_demand_vs_stock,
     "sequential_address_creation": orders.sequential_address_creation,
+    "promise_lead_summary": orders.promise_lead_summary,
     # payments
     "parse_payment_lines": payments.parse_payment_lines,
     "import_payments": payments.import_payments,
