@@ -194,3 +194,24 @@ def stock_feed_bodies(feed_rows: DataFrame) -> DataFrame:
             F.lit("\r\n"),
         ).alias("body"),
     )
+
+
+# CSV writer settings matching the feed message format: header, minimal quoting with
+# doubled quotes, empty fields for nulls, CRLF line ends and plain timestamps.
+FEED_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": "",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\r\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
+
+
+def write_feed_files(feed_rows: DataFrame, path: str) -> None:
+    """Write the feed rows as CSV files, one folder per feed, rows in feed order."""
+    ordered = feed_rows.select("feed", *FEED_COLUMNS).repartition("feed").sortWithinPartitions("feed", *feed_order())
+    ordered.write.mode("overwrite").options(**FEED_CSV_OPTIONS).partitionBy("feed").csv(path)

@@ -30,10 +30,12 @@ def run_stock_feed(
         "bodies": f"{out_dir}/feed_bodies",
         "envelopes": f"{out_dir}/feed_envelopes",
         "remaining": f"{out_dir}/remaining_queue",
+        "files": f"{out_dir}/feed_files",
     }
     sent = ops.stock_feed(changes, stock, products, aliases, partners, cfg)
     sent.write.mode("overwrite").parquet(paths["feed"])
     written = spark.read.parquet(paths["feed"])
+    ops.write_feed_files(written, paths["files"])
     bodies = ops.stock_feed_bodies(written)
     bodies.write.mode("overwrite").parquet(paths["bodies"])
     if last_id is None:
