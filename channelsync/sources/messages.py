@@ -84,9 +84,9 @@ def parse_order_lines(messages: DataFrame) -> DataFrame:
         decimal_or_null(F.col("product_uom_qty"), 18, 3).alias("qty"),
         decimal_or_null(F.col("price"), 18, 2).alias("price"),
         "contact", "company", "street", "street2", "city", "state", "postcode", "country",
-        "phone", "mobile", "email", "commitment_date", "shipping_title",
+        "phone", "mobile", "commitment_date", "shipping_title",
         decimal_or_null(F.col("shipping_price"), 18, 2).alias("shipping_price"),
-        "delivery_instructions",
+        "email", "delivery_instructions",
     )
 
 
