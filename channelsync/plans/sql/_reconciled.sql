@@ -17,7 +17,7 @@ sellable AS (
 judged AS (
   SELECT l.message_id, l.route, l.line_no, l.default_code AS sku, l.qty AS feed_qty, l.colour,
          CASE WHEN l.qty IS NULL THEN 'bad_quantity' WHEN COALESCE(m.status, 'not_asked') <> 'matched' THEN COALESCE(m.status, 'not_asked') END AS error,
-         m.available, m.variant_id, m.inventory_item_id
+         m.available, m.variant_id, m.inventory_item_id, m.inventory_item_gid, m.item_gid_b64
   FROM last_lines l LEFT JOIN variant_match m ON m.sku = l.default_code
   WHERE l.route = 'stock_feed_full' OR l.default_code IN (SELECT default_code FROM sellable)
 ),
@@ -40,6 +40,8 @@ reconciled AS (
          CASE WHEN status = 'Pending Update' THEN COALESCE(target_qty, feed_qty) - available END AS delta,
          CASE WHEN status <> 'FAILED' THEN variant_id END AS variant_id,
          CASE WHEN status <> 'FAILED' THEN inventory_item_id END AS inventory_item_id,
+         CASE WHEN status <> 'FAILED' THEN inventory_item_gid END AS inventory_item_gid,
+         CASE WHEN status <> 'FAILED' THEN item_gid_b64 END AS item_gid_b64,
          status, error,
          CASE WHEN status = 'Pending Update'
               THEN CAST(FLOOR((ROW_NUMBER() OVER (PARTITION BY message_id, status = 'Pending Update' ORDER BY line_no) - 1) / 100) AS INTEGER) END AS batch_no

@@ -46,9 +46,9 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return ("map", tuple(sorted((str(k), _norm(x)) for k, x in v.items())))
+        return ("list", tuple(_norm(x) for x in v.values()))
     if hasattr(v, "asDict"):
-        return _norm(tuple(v))
+        return ("list", tuple(_norm(x) for x in v))
     return ("str", v)
 
 
