@@ -29,7 +29,7 @@ def import_payments(
 ) -> DataFrame:
     """A payment per order whose account is known; the amount is the header's total_price."""
     orders = payment_orders(lines).join(partners_by_ref(partners), "account", "inner")
-    return orders.join(F.broadcast(currencies_by_code(currencies)), "currency", "left").select(
+    return orders.join(currencies_by_code(currencies), "currency", "left").select(
         "message_id",
         F.col("order_number").alias("payment_reference"),
         "partner_id",
