@@ -73,7 +73,8 @@ def _with_batches(rows: DataFrame, batch_size: int) -> DataFrame:
     return rows.join(batches, ["message_id", "line_no"], "left")
 
 
-def _failed(col_name: str):
+def _unless_failed(col_name: str):
+    """The column on rows that did not fail; failed rows leave channel fields empty."""
     return F.when(F.col("status") != FAILED, F.col(col_name))
 
 
@@ -109,18 +110,18 @@ def reconcile_changed(
         F.col("default_code").alias("sku"),
         F.col("qty").alias("feed_qty"),
         "target_qty",
-        _failed("available").alias("current_stock"),
+        _unless_failed("available").alias("current_stock"),
         "delta",
-        _failed("variant_id").alias("variant_id"),
-        _failed("inventory_item_id").alias("inventory_item_id"),
+        _unless_failed("variant_id").alias("variant_id"),
+        _unless_failed("inventory_item_id").alias("inventory_item_id"),
         "status",
         "error",
         "batch_no",
-        _failed("inventory_item_gid").alias("inventory_item_gid"),
-        _failed("item_gid_b64").alias("item_gid_b64"),
-        _failed("channel_product_id").alias("channel_product_id"),
-        _failed("product_title").alias("product_title"),
-        _failed("channel_sku").alias("channel_sku"),
+        _unless_failed("inventory_item_gid").alias("inventory_item_gid"),
+        _unless_failed("item_gid_b64").alias("item_gid_b64"),
+        _unless_failed("channel_product_id").alias("channel_product_id"),
+        _unless_failed("product_title").alias("product_title"),
+        _unless_failed("channel_sku").alias("channel_sku"),
         "received_at",
     )
 
@@ -143,18 +144,18 @@ def reconcile_full(feed: DataFrame, matches: DataFrame, cfg: ReconcileConfig = R
         F.col("default_code").alias("sku"),
         F.col("qty").alias("feed_qty"),
         F.lit(None).cast("bigint").alias("target_qty"),
-        _failed("available").alias("current_stock"),
+        _unless_failed("available").alias("current_stock"),
         "delta",
-        _failed("variant_id").alias("variant_id"),
-        _failed("inventory_item_id").alias("inventory_item_id"),
+        _unless_failed("variant_id").alias("variant_id"),
+        _unless_failed("inventory_item_id").alias("inventory_item_id"),
         "status",
         "error",
         "batch_no",
-        _failed("inventory_item_gid").alias("inventory_item_gid"),
-        _failed("item_gid_b64").alias("item_gid_b64"),
-        _failed("channel_product_id").alias("channel_product_id"),
-        _failed("product_title").alias("product_title"),
-        _failed("channel_sku").alias("channel_sku"),
+        _unless_failed("inventory_item_gid").alias("inventory_item_gid"),
+        _unless_failed("item_gid_b64").alias("item_gid_b64"),
+        _unless_failed("channel_product_id").alias("channel_product_id"),
+        _unless_failed("product_title").alias("product_title"),
+        _unless_failed("channel_sku").alias("channel_sku"),
         "received_at",
     )
 

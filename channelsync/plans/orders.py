@@ -221,7 +221,9 @@ def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sequential_address_creation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.sequential_address_creation(_imp(spark, tables_dir).links)
+    """Order-by-order address resolution over links written once, since two branches read them."""
+    links = materialize(_imp(spark, tables_dir).links, f'{new_work_dir(spark, "address_links")}/links')
+    return ops.sequential_address_creation(links)
 
 
 def promise_lead_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
