@@ -31,16 +31,24 @@ def table_stream(
 
 
 def run_available(
-    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str
+    stream: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    name: str,
+    processing_time: str | None = None,
 ) -> None:
-    """Process everything available now, one ``foreachBatch`` call per micro-batch, then stop."""
-    query = (
-        stream.writeStream.queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Run ``handler`` once per micro-batch.
+
+    By default everything available now is processed and the query stops, which suits
+    scheduled incremental runs. With ``processing_time`` (such as "1 minute") the query
+    keeps running as a service until it is stopped.
+    """
+    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handler)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

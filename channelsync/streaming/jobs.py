@@ -37,6 +37,7 @@ def stream_orders_job(
     out_dir: str,
     max_files: int | None = None,
     arrivals_dir: str | None = None,
+    processing_time: str | None = None,
 ) -> str:
     """Import orders as order messages arrive.
 
@@ -68,7 +69,7 @@ def stream_orders_job(
         messages.unpersist()
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
-    run_available(stream, handle, f"{out_dir}/_checkpoint", "orders")
+    run_available(stream, handle, f"{out_dir}/_checkpoint", "orders", processing_time)
     return orders_path
 
 
@@ -78,6 +79,7 @@ def stream_payments_job(
     out_dir: str,
     max_files: int | None = None,
     arrivals_dir: str | None = None,
+    processing_time: str | None = None,
 ) -> str:
     """Record payments as payment messages arrive; each message's rows are replaced on replay."""
     t = Tables(spark, tables_dir)
@@ -89,7 +91,7 @@ def stream_payments_job(
         write_run(pay_ops.skipped_payments(lines, t.partners), f"{out_dir}/skipped", batch_id, messages)
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
-    run_available(stream, handle, f"{out_dir}/_checkpoint", "payments")
+    run_available(stream, handle, f"{out_dir}/_checkpoint", "payments", processing_time)
     return f"{out_dir}/payments"
 
 
@@ -99,6 +101,7 @@ def stream_prices_job(
     out_dir: str,
     max_files: int | None = None,
     arrivals_dir: str | None = None,
+    processing_time: str | None = None,
 ) -> str:
     """Publish price documents per arriving price request; replays replace their rows."""
     t = Tables(spark, tables_dir)
@@ -110,7 +113,7 @@ def stream_prices_job(
         write_run(pub.rejects, f"{out_dir}/rejects", batch_id, requests)
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
-    run_available(stream, handle, f"{out_dir}/_checkpoint", "prices")
+    run_available(stream, handle, f"{out_dir}/_checkpoint", "prices", processing_time)
     return f"{out_dir}/documents"
 
 
@@ -120,6 +123,7 @@ def stream_reconcile_job(
     out_dir: str,
     max_files: int | None = None,
     arrivals_dir: str | None = None,
+    processing_time: str | None = None,
 ) -> str:
     """Reconcile each arriving feed message by its route's policy."""
     t = Tables(spark, tables_dir)
@@ -132,13 +136,14 @@ def stream_reconcile_job(
         write_run(rec.logs(), f"{out_dir}/logs", batch_id, feeds)
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
-    run_available(stream, handle, f"{out_dir}/_checkpoint", "reconcile")
+    run_available(stream, handle, f"{out_dir}/_checkpoint", "reconcile", processing_time)
     return f"{out_dir}/rows"
 
 
 def stream_stock_feed_job(
     spark: SparkSession, tables_dir: str, out_dir: str, cfg: StockFeedConfig = StockFeedConfig(), max_files: int | None = None,
     arrivals_dir: str | None = None,
+    processing_time: str | None = None,
 ) -> str:
     """Drain the change queue as markers arrive.
 
@@ -171,7 +176,7 @@ def stream_stock_feed_job(
         )
 
     stream = table_stream(spark, tables_dir, "stock_changes", max_files, arrivals_dir)
-    run_available(stream, handle, f"{out_dir}/_checkpoint", "stock_feed")
+    run_available(stream, handle, f"{out_dir}/_checkpoint", "stock_feed", processing_time)
     return f"{out_dir}/feed"
 
 
