@@ -12,13 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelsync.session import ensure_checkpoint_dir
+
 _PID = "__range_part"
 
 
 def _range_partitioned(df: DataFrame, cols: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition ``df`` and record each row's partition, checkpointed once.
+
+    Range boundaries come from a sample whose seed depends on the plan, so two branches
+    that read an un-materialised range exchange can disagree on which partition a row
+    is in. Checkpointing fixes one assignment for every later read and cuts lineage.
+    """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *cols).withColumn(_PID, F.spark_partition_id())
+    return df.repartitionByRange(n, *cols).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def positions_within(

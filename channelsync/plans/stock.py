@@ -97,14 +97,16 @@ def drain_schedule(
     work_dir: str,
     cfg: StockFeedConfig = StockFeedConfig(),
     window_runs: int = 50,
+    max_window_rows: int = 2_000_000,
 ) -> DataFrame:
     """Which repeated feed run sends each row when the queue is drained to a standstill.
 
     A run removes every marker of each (product, region) it sends, and stock does not
     change between runs, so the rows a later run can send are exactly the first run's
     candidates minus the (product, region) groups already sent. The candidates are
-    computed once and written. Each pass then takes every feed's oldest
-    ``window_runs * k`` live rows (a WindowGroupLimit keeps this bounded per task),
+    computed once and written. Each pass then takes every feed's oldest W live rows, W
+    being at least ``window_runs * k`` and growing with the live count up to
+    ``max_window_rows`` (a WindowGroupLimit keeps this bounded per task),
     simulates as many runs as that window decides, and rewrites the live set without
     the sent groups, cutting lineage every pass. Feeds sharing a region interact, so
     such configurations fall back to one Spark pass per run.
@@ -126,15 +128,17 @@ def drain_schedule(
     pass_no = 0
     while True:
         live = spark.read.parquet(live_path)
-        counts = live.groupBy("feed").agg(F.count(F.lit(1)).alias("__live"))
-        if counts.isEmpty():
+        sizes = {r["feed"]: r["__live"] for r in live.groupBy("feed").agg(F.count(F.lit(1)).alias("__live")).collect()}
+        if not sizes:
             break
         pass_no += 1
+        width = min(max_window_rows, max(window_runs * cfg.k, max(sizes.values()) // 16))
+        counts = spark.createDataFrame(list(sizes.items()), "feed string, __live bigint")
         bases = spark.createDataFrame(list(base.items()), "feed string, __base int")
         order = Window.partitionBy("feed").orderBy(*ops.feed_order())
         window = (
             live.withColumn("__rank", F.row_number().over(order))
-            .filter(F.col("__rank") <= window_runs * cfg.k)
+            .filter(F.col("__rank") <= width)
             .join(F.broadcast(counts), "feed")
             .join(F.broadcast(bases), "feed")
         )

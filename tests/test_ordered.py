@@ -47,3 +47,22 @@ def test_next_at_or_after_matches_scan(spark):
         later = [e for kk, e in events if kk == k and e is not None and e >= t]
         assert got[(k, t)] == (min(later) if later else None)
     assert len(got) == len(set(probes))
+
+
+def test_positions_consistent_when_branches_read_different_columns(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(5)
+    rows = [(i % 3, rng.randint(0, 10**9), i, f"payload-{i}") for i in range(200_000)]
+    df = spark.createDataFrame(rows, "grp int, key bigint, uid bigint, payload string")
+    numbered = positions_within(df, ["grp"], ["key", "uid"], "pos", partitions=16)
+    first = numbered.filter(F.col("pos") < 5000).groupBy("grp").agg(
+        F.count(F.lit(1)).alias("n"), F.max("pos").alias("top"), F.count_distinct("payload").alias("payloads")
+    )
+    assert sorted((r.grp, r.n, r.top, r.payloads) for r in first.collect()) == [(g, 5000, 4999, 5000) for g in range(3)]
+    want = {}
+    for g in range(3):
+        for i, (_, _, uid, _) in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))):
+            want[uid] = i
+    got = {r.uid: r.pos for r in numbered.select("uid", "pos").collect()}
+    assert got == want
