@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelsync.config import StockFeedConfig
 from channelsync.operators import stock as ops
+from channelsync.functions.ordered import positions_within
 from channelsync.operators.outbox import feed_envelopes
 from channelsync.session import new_work_dir
 from channelsync.sources.tables import Tables
@@ -104,9 +105,9 @@ def drain_schedule(
     A run removes every marker of each (product, region) it sends, and stock does not
     change between runs, so the rows a later run can send are exactly the first run's
     candidates minus the (product, region) groups already sent. The candidates are
-    computed once and written. Each pass then takes every feed's oldest W live rows, W
-    being at least ``window_runs * k`` and growing with the live count up to
-    ``max_window_rows`` (a WindowGroupLimit keeps this bounded per task),
+    computed once and written. Each pass then numbers every feed's live rows in feed
+    order over range partitions and keeps the first W, W being at least
+    ``window_runs * k`` and growing with the live count up to ``max_window_rows``,
     simulates as many runs as that window decides, and rewrites the live set without
     the sent groups, cutting lineage every pass. Feeds sharing a region interact, so
     such configurations fall back to one Spark pass per run.
@@ -135,10 +136,15 @@ def drain_schedule(
         width = min(max_window_rows, max(window_runs * cfg.k, max(sizes.values()) // 16))
         counts = spark.createDataFrame(list(sizes.items()), "feed string, __live bigint")
         bases = spark.createDataFrame(list(base.items()), "feed string, __base int")
-        order = Window.partitionBy("feed").orderBy(*ops.feed_order())
+        keyed = live.withColumn("__undated", F.col("date_added").isNull()).withColumn(
+            "__no_sku", F.col("default_code").isNull()
+        )
+        order = ["__undated", "date_added", "product_id", "region", "__no_sku", "default_code"]
         window = (
-            live.withColumn("__rank", F.row_number().over(order))
-            .filter(F.col("__rank") <= width)
+            positions_within(keyed, ["feed"], order, "__pos")
+            .filter(F.col("__pos") < width)
+            .withColumn("__rank", F.col("__pos") + 1)
+            .drop("__pos", "__undated", "__no_sku")
             .join(F.broadcast(counts), "feed")
             .join(F.broadcast(bases), "feed")
         )
