@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelsync.config import StockFeedConfig
@@ -99,17 +99,19 @@ def drain_schedule(
     cfg: StockFeedConfig = StockFeedConfig(),
     window_runs: int = 50,
     max_window_rows: int = 2_000_000,
+    funnel_limit: int = 5_000_000,
 ) -> DataFrame:
     """Which repeated feed run sends each row when the queue is drained to a standstill.
 
     A run removes every marker of each (product, region) it sends, and stock does not
     change between runs, so the rows a later run can send are exactly the first run's
     candidates minus the (product, region) groups already sent. The candidates are
-    computed once and written. Each pass then numbers every feed's live rows in feed
-    order over range partitions and keeps the first W, W being at least
-    ``window_runs * k`` and growing with the live count up to ``max_window_rows``,
-    simulates as many runs as that window decides, and rewrites the live set without
-    the sent groups, cutting lineage every pass. Feeds sharing a region interact, so
+    computed once and written. Each pass then keeps every feed's first W live rows in
+    feed order, W being at least ``window_runs * k`` and growing with the live count up
+    to ``max_window_rows``: by a per-task top-W while W times the input partitions stays
+    within ``funnel_limit``, else by numbering the rows over range partitions, so no
+    task sorts more than that. It then simulates as many runs as that window decides,
+    and rewrites the live set without the sent groups, cutting lineage every pass. Feeds sharing a region interact, so
     such configurations fall back to one Spark pass per run.
     """
     changes, stock, products, aliases, partners = _feed_inputs(t)
@@ -136,18 +138,23 @@ def drain_schedule(
         width = min(max_window_rows, max(window_runs * cfg.k, max(sizes.values()) // 16))
         counts = spark.createDataFrame(list(sizes.items()), "feed string, __live bigint")
         bases = spark.createDataFrame(list(base.items()), "feed string, __base int")
-        keyed = live.withColumn("__undated", F.col("date_added").isNull()).withColumn(
-            "__no_sku", F.col("default_code").isNull()
-        )
-        order = ["__undated", "date_added", "product_id", "region", "__no_sku", "default_code"]
-        window = (
-            positions_within(keyed, ["feed"], order, "__pos")
-            .filter(F.col("__pos") < width)
-            .withColumn("__rank", F.col("__pos") + 1)
-            .drop("__pos", "__undated", "__no_sku")
-            .join(F.broadcast(counts), "feed")
-            .join(F.broadcast(bases), "feed")
-        )
+        if width * live.rdd.getNumPartitions() <= funnel_limit:
+            # Few input partitions: a per-task top-W (WindowGroupLimit) sends at most
+            # ``funnel_limit`` rows to the one task that sorts each feed's window.
+            rank = F.row_number().over(Window.partitionBy("feed").orderBy(*ops.feed_order()))
+            picked = live.withColumn("__rank", rank).filter(F.col("__rank") <= width)
+        else:
+            keyed = live.withColumn("__undated", F.col("date_added").isNull()).withColumn(
+                "__no_sku", F.col("default_code").isNull()
+            )
+            order = ["__undated", "date_added", "product_id", "region", "__no_sku", "default_code"]
+            picked = (
+                positions_within(keyed, ["feed"], order, "__pos")
+                .filter(F.col("__pos") < width)
+                .withColumn("__rank", F.col("__pos") + 1)
+                .drop("__pos", "__undated", "__no_sku")
+            )
+        window = picked.join(F.broadcast(counts), "feed").join(F.broadcast(bases), "feed")
         decided = window.groupBy("feed").applyInPandas(_simulate_runs(cfg.k), out_schema)
         pass_path = f"{work_dir}/passes/pass={pass_no}"
         decided.write.mode("overwrite").parquet(pass_path)

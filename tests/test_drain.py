@@ -42,9 +42,11 @@ def test_windowed_drain_matches_repeated_runs(spark):
         .collect()
     )
     want = simulate(rows, cfg.k)
-    got = drain_schedule(spark, t, new_work_dir(spark, "drain_test"), cfg, window_runs=2).collect()
-    assert {(r.product_id, r.default_code, r.region, r.date_added): r.run_no for r in got} == want
     assert max(want.values()) > 4
+    for funnel_limit in (5_000_000, 0):  # per-task top-W, then range-partitioned numbering
+        work = new_work_dir(spark, "drain_test")
+        got = drain_schedule(spark, t, work, cfg, window_runs=2, funnel_limit=funnel_limit).collect()
+        assert {(r.product_id, r.default_code, r.region, r.date_added): r.run_no for r in got} == want
 
 
 def test_first_run_is_the_feed(spark):
