@@ -1,8 +1,8 @@
 """Session settings and the shared work folder.
 
 Jobs that cut lineage or keep state (queue snapshots, stream checkpoints) write under the
-folder the cluster names in ``spark.checkpoint.dir``. Nothing here invents a folder: a
-session without that setting is an error, and callers such as tests set it first.
+folder the cluster names in ``spark.checkpoint.dir``, or else under a new one on the
+session's default Hadoop file system.
 """
 
 from __future__ import annotations
@@ -30,16 +30,21 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+
+    A session without that setting gets a fresh folder on its default Hadoop file system,
+    which all executors of a cluster share, and keeps it for later calls.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+    if not current:
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.FileSystem.get(conf).getUri().toString()
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/tmp/run-{uuid.uuid4().hex}")
+        current = spark.sparkContext.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

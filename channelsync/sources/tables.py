@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelsync.session import apply_recommended_conf
+
 TABLE_NAMES = (
     "products",
     "stock_levels",
@@ -35,9 +37,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazily opened tables under one folder; ``override`` swaps in another DataFrame."""
+    """Lazily opened tables under one folder; ``override`` swaps in another DataFrame.
+
+    Opening a folder gives the session the settings that the jobs rely on.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str, **overrides: DataFrame):
+        apply_recommended_conf(spark)
         self.spark = spark
         self.base_dir = base_dir
         self._frames: dict[str, DataFrame] = dict(overrides)
