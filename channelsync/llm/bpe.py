@@ -206,19 +206,21 @@ def token_ids(text: Column, tokenizer: str) -> Column:
     return encode(text)
 
 
-def token_digests(text: Column, tokenizer: str) -> Column:
+def token_digests(text: Column, tokenizer: str, keep_ids: bool = False) -> Column:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of each text, and ``readable_sha256`` of
-    the text that its tokens spell, without keeping the ids."""
+    the text that its tokens spell; with ``keep_ids`` also the ``ids``."""
+    digests = ["ids_sha256", "decoded_sha256", "readable_sha256"]
+    kinds = ", ".join(["n_tokens long", *(f"{d} string" for d in digests), *["ids array<int>"] * keep_ids])
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, readable_sha256 string")
+    @F.pandas_udf(kinds)
     def digest(texts: pd.Series) -> pd.DataFrame:
         model = word_bpe(tokenizer)
         rows = []
         for t in texts:
             ids = model.encode(t or "")
-            made = " ".join(map(str, ids)), model.decode(ids), b"".join(map(model.bytes.get, ids)).decode(errors="replace")
-            rows.append((len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in made)))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "readable_sha256"])
+            made = " ".join(map(str, ids)), model.decode(ids), "".join(model.text(ids))
+            rows.append((len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in made), *[ids] * keep_ids))
+        return pd.DataFrame(rows, columns=["n_tokens", *digests, *["ids"] * keep_ids])
 
     return digest(text)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from channelsync.sources.tables import read_table
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, STOP = range(7)
+INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
 # Function words of the grammar in English, German, French and Spanish.
 WORDS = {
     THREAT: "kill hurt destroy punch strangle töten umbringen verprügeln vernichten tuer frapper détruire matar golpear destruir",
@@ -42,63 +42,60 @@ PATTERNS = list(product((INSULT, THREAT), (False, True), (False, True), (False,
 
 @dataclass(frozen=True)
 class Grammar:
-    """Learned insults with their log-odds, and the weight of each clause pattern."""
+    """Learned insults with their strengths, and the weight of each clause pattern."""
 
     insults: dict[str, float]
     weights: tuple[float, ...] = ()
     bias: float = 0.0
 
-    def word_class(self, word: str) -> int:
-        """The class of a lower-case word without the signs around it."""
-        if word in self.insults or any(word[:n] in self.insults for n in STEMS if n <= len(word)):
-            return INSULT
-        return CLASSES.get(word, OTHER)
+    def word_class(self, word: str) -> tuple[int, float]:
+        """The class of a lower-case word without the signs around it, and how strongly it counts."""
+        told = max(self.insults.get(w, 0.0) for w in (word, *(word[:n] for n in STEMS if n < len(word))))
+        return (INSULT, told) if told else (CLASSES.get(word, OTHER), 1.0)
 
 
-def clause_patterns(classes: list[int], counts: list[int]) -> None:
-    """Run the transducers over one clause's word classes and count the patterns it matches.
+def clause_patterns(words: list[tuple[int, float]], sums: list[float]) -> None:
+    """Run the transducers over one clause's words and add up the patterns that it matches.
 
     Negation and reported speech hold from their word to the clause's end. A target counts
     wherever it stands in the clause.
     """
-    aimed = TARGET in classes
+    aimed = any(kind == TARGET for kind, _ in words)
     negated = reported = False
-    for kind in classes:
+    for kind, strength in words:
         if kind == NEGATION:
             negated = True
         elif kind == REPORT:
             reported = True
         elif kind in (INSULT, THREAT):
-            counts[8 * (kind == THREAT) + 4 * aimed + 2 * negated + reported] += 1
+            sums[8 * (kind == THREAT) + 4 * aimed + 2 * negated + reported] += strength
 
 
-def text_patterns(text: str, grammar: Grammar, known: dict[str, tuple[int, bool]]) -> list[int]:
-    """How often each pattern occurs in a text. ``known`` remembers the strings seen before."""
-    counts = [0] * len(PATTERNS)
-    read, begin, marked = [], 0, []
+def text_patterns(text: str, grammar: Grammar, known: dict[str, tuple[tuple[int, float], bool]]) -> list[float]:
+    """The strength of each pattern in a text. ``known`` remembers the strings seen before."""
+    sums = [0.0] * len(PATTERNS)
+    read: list[tuple[int, float]] = []
     for chunk in text.replace("\n", " \n ").split(" "):
         if not chunk:
             continue
         found = known.get(chunk)
         if found is None:
-            word = EDGE.sub("", chunk).lower()
             if len(known) > 1 << 18:
                 known.clear()
-            found = known[chunk] = grammar.word_class(word), bool(CLAUSE_END.search(chunk))
-        kind, ends = found
-        if kind != OTHER:
-            read.append(kind)
-        if ends:
-            if read:
-                clause_patterns(read, counts)
-                read = []
+            found = known[chunk] = grammar.word_class(EDGE.sub("", chunk).lower()), bool(CLAUSE_END.search(chunk))
+        word, ends = found
+        if word[0] != OTHER:
+            read.append(word)
+        if ends and read:
+            clause_patterns(read, sums)
+            read = []
     if read:
-        clause_patterns(read, counts)
-    return counts
+        clause_patterns(read, sums)
+    return sums
 
 
-def features(counts: list[int]) -> list[float]:
-    return [math.log1p(n) for n in counts]
+def features(sums: list[float]) -> list[float]:
+    return [math.log1p(n) for n in sums]
 
 
 # Log-odds that one match adds before any label is seen.
@@ -124,8 +121,9 @@ def learn_insults(labelled: DataFrame, least: int, odds: float, limit: int) -> d
     """Words, and beginnings of words, that toxic texts have and others lack.
 
     ``labelled`` has ``text`` and ``toxic``. A string counts once a text. It is kept if
-    ``least`` toxic texts have it and its smoothed log-odds beat those of all texts by
-    ``odds``; at most ``limit`` strings are, the most telling ones first.
+    ``least`` toxic texts have it and its smoothed log-odds beat those of all texts by more
+    than ``odds``; what is beyond that is its strength. At most ``limit`` strings are kept,
+    the strongest first.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}']+"))
     of = F.array_distinct(F.flatten(F.array(words, *(
@@ -138,7 +136,7 @@ def learn_insults(labelled: DataFrame, least: int, odds: float, limit: int) -> d
     counted = labelled.select(F.explode(of).alias("word"), "toxic").where("word <> ''").groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")
     )
-    best = counted.where(F.col("bad") >= least).withColumn("told", told).where(F.col("told") >= odds)
+    best = counted.where(F.col("bad") >= least).withColumn("told", told - odds).where("told > 0")
     return {r.word: r.told for r in best.orderBy(F.desc("told"), "word").limit(limit).collect()}
 
 
@@ -162,16 +160,15 @@ def train(
     insults = learn_insults(labelled, least, odds, limit)
     grammar = Grammar(insults)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<double>")
     def patterns(texts: pd.Series) -> pd.Series:
         known: dict = {}
         return pd.Series([text_patterns(t, grammar, known) for t in texts], dtype=object)
 
-    rows = labelled.select(patterns("text").alias("n"), "toxic").groupBy("n", "toxic").count().collect()
+    rows = labelled.select(patterns("text").alias("sums"), "toxic").collect()
     if not rows:
         return Grammar(insults, tuple(PRIOR), -2.0)
-    x = np.repeat([features(r.n) for r in rows], [r["count"] for r in rows], axis=0)
-    y = np.repeat([float(r.toxic) for r in rows], [r["count"] for r in rows])
+    x, y = np.array([features(r.sums) for r in rows]), np.array([float(r.toxic) for r in rows])
     return Grammar(insults, *fit_weights(x, y))
 
 
