@@ -94,12 +94,16 @@ def _joined(parts: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray
 
 
 def units(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per piece: row, start, number of windows, sample's hash and own hash of each unit, and
-    the windows' hashes in the units' order."""
-    gram = max(1, 2 * length // 5)
+    """Per piece: row, start, number of windows, sample's hash and own hash of each unit, and in
+    the units' order the windows' hashes and keys.
+
+    A window's key is the hash of what it shares with its neighbours in the unit, up to ``step``
+    of them. Equal windows have equal keys, and a unit has few different ones.
+    """
+    gram, step = max(1, 2 * length // 5), max(1, length // 6)
     low = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     for data, row, place in pieces(texts, length):
-        grams, windows = substring_hashes(data, [gram, length])
+        grams, windows, cores = substring_hashes(data, [gram, length, length - step + 1])
         keyed = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
         sample = (window_minima(keyed, length - gram + 1) & low).astype(np.int64)
         last = length - 1  # a window is whole if its last byte lies in the same part
@@ -110,12 +114,13 @@ def units(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
         n = np.diff(np.r_[first, len(at)])
         head, tail = at[first], at[first + n - 1]
         own = mix(mix(windows[head]) + windows[tail]) + n.astype(np.uint64)
-        yield row[head], place[head], n, grams[sample[head]], own, windows[at]
+        core = sample[at] - (sample[at] - at) // step * step
+        yield row[head], place[head], n, grams[sample[head]], own, windows[at], cores[core]
 
 
-def _blobs(columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """Columns packed by bucket of the first one, sorted so that they compress well."""
-    bucket = (columns[0] >> np.uint64(32)) % np.uint64(buckets)
+def _blobs(key: np.ndarray, *columns: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Columns packed by bucket of the key, in their order."""
+    bucket = (key >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     names, starts = np.unique(bucket[order], return_index=True)
     cut = [np.split(c[order], starts[1:]) for c in columns]
@@ -135,10 +140,10 @@ def _deal(rows: Callable, buckets: int) -> Callable:
                 held.append(columns)
                 size += len(columns[0])
                 if size >= HELD:
-                    yield _blobs([np.concatenate(c) for c in zip(*held)], buckets)
+                    yield _blobs(*map(np.concatenate, zip(*held)), buckets=buckets)
                     held, size = [], 0
         if size:
-            yield _blobs([np.concatenate(c) for c in zip(*held)], buckets)
+            yield _blobs(*map(np.concatenate, zip(*held)), buckets=buckets)
 
     return run
 
@@ -157,8 +162,8 @@ def _all_units(length: int) -> Callable:
     def rows(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
         for ids, texts in _slices(batch):
             keys = np.array([zlib.crc32(t) << 32 for t in texts], dtype=np.uint64)
-            for row, start, n, gram, own, _ in units(texts, length):
-                yield [gram, own, np.array(ids, dtype=np.int64)[row], keys[row] | start.astype(np.uint64), n.astype(np.uint8)]
+            for row, start, n, gram, own, _, _ in units(texts, length):
+                yield [gram, gram, own, np.array(ids, dtype=np.int64)[row], keys[row] | start.astype(np.uint64), n.astype(np.uint8)]
 
     return rows
 
@@ -169,7 +174,7 @@ def _open_windows(length: int) -> Callable:
     def rows(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
         for ids, texts, places, counts in _slices(batch):
             wanted = [np.frombuffer(b"".join(p), np.uint64)[np.frombuffer(b"".join(c), np.uint8) == 0] for p, c in zip(places, counts)]
-            for row, start, n, _, _, windows in units(texts, length):
+            for row, start, n, _, _, windows, keys in units(texts, length):
                 keep = np.zeros(len(row), dtype=bool)
                 place = np.empty(len(row), dtype=np.uint64)
                 for r in np.unique(row):
@@ -180,7 +185,7 @@ def _open_windows(length: int) -> Callable:
                     step = np.arange(len(windows)) - np.repeat(np.cumsum(n) - n, n)
                     all_places = np.repeat(place, n) + step.astype(np.uint64)
                     of = np.repeat(keep, n)
-                    yield [windows[of], np.repeat(np.array(ids, dtype=np.int64)[row], n)[of], all_places[of]]
+                    yield [keys[of], windows[of], np.repeat(np.array(ids, dtype=np.int64)[row], n)[of], all_places[of]]
 
     return rows
 

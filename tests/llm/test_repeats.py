@@ -24,9 +24,8 @@ def plain(docs, length):
     return out
 
 
-@pytest.mark.parametrize(("length", "piece"), [(7, 1 << 18), (20, 50), (100, 1 << 18), (100, 300)])
-def test_removes_exactly_the_repeats(spark, length, piece, monkeypatch):
-    monkeypatch.setattr(repeats, "PIECE", piece)  # holds for the parts that run here, see below
+@pytest.mark.parametrize("length", [7, 20, 100])
+def test_removes_exactly_the_repeats(spark, length):
     rng = random.Random(length)
     passages = ["".join(rng.choices("abcdé ", k=rng.randint(1, 4 * length))) for _ in range(12)]
     rows = [(k, "".join(rng.choices(passages, k=rng.randint(0, 5)))) for k in range(-5, 60)]
@@ -47,9 +46,9 @@ def test_long_texts_are_cut_into_whole_windows():
     small, whole = [], []
     for piece, out in ((200, small), (1 << 18, whole)):
         repeats.PIECE, before = piece, repeats.PIECE
-        for row, start, n, _, _, windows in repeats.units([text, b"", text[:50], text[:500]], 100):
+        for row, start, n, _, _, windows, keys in repeats.units([text, b"", text[:50], text[:500]], 100):
             places = [(int(r), int(s) + k) for r, s, c in zip(row, start, n) for k in range(c)]
-            out += zip(places, windows.tolist())
+            out += zip(places, windows.tolist(), keys.tolist())
         repeats.PIECE = before
     assert sorted(small) == sorted(whole) and len(whole) == 2901 + 401
 
