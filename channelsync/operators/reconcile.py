@@ -193,8 +193,8 @@ def adjustment_batches(rows: DataFrame, location: str) -> DataFrame:
 def classify_write_responses(responses: DataFrame) -> DataFrame:
     """Label stored write answers as success or with the channel's error text.
 
-    ``responses`` has (kind, key, status_code, body) where kind is 'stock' for
-    adjustment answers and 'prices' for document answers.
+    ``responses`` has (response_id, kind, message_id, key, status_code, body); ``kind`` is
+    'stock_adjustment' or 'price_document'. Every stored answer gets a row.
     """
     schema = (
         "errors array<struct<message: string>>, data map<string, struct<"
@@ -218,9 +218,9 @@ def classify_write_responses(responses: DataFrame) -> DataFrame:
         .when(has_errors, F.coalesce(first_error, F.lit("error")))
         .when(has_user_errors, F.coalesce(user_error, F.lit("user error")))
     )
-    message = F.when(F.col("kind") == "stock", stock_message).otherwise(price_message)
+    message = F.when(F.col("kind") == "stock_adjustment", stock_message).otherwise(price_message)
     return responses.select(
-        "kind", "key", "status_code", message.isNull().alias("ok"), F.coalesce(message, F.lit("Success")).alias("message")
+        "response_id", "kind", "message_id", "key", "status_code", message.isNull().alias("ok"), F.coalesce(message, F.lit("Success")).alias("message")
     )
 
 

@@ -120,6 +120,11 @@ def stock_drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.stock_drift_summary(_rec(spark, tables_dir).rows)
 
 
+def classify_write_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored answer to a write, labelled as success or with the error's text."""
+    return ops.classify_write_responses(Tables(spark, tables_dir).write_responses)
+
+
 def message_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes of one stock feed run's messages followed by the reconcile audit logs."""
     from channelsync.plans.stock import run_stock_feed

@@ -67,6 +67,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, on whatever file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
 def materialize(df, path: str):
     """Write ``df`` as parquet under ``path`` and return it read back.
 

@@ -24,6 +24,7 @@ TABLE_NAMES = (
     "variant_responses",
     "edi_messages",
     "purchase_orders",
+    "write_responses",
 )
 
 

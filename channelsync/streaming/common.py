@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelsync.session import is_folder
 from channelsync.sources.tables import table_path
 
 
@@ -18,11 +19,14 @@ def table_stream(
 ) -> DataFrame:
     """A file stream of one table's rows, with the table's schema.
 
-    By default the stream reads the table's own ``<name>*.parquet`` files in
-    ``tables_dir``; with ``arrivals_dir`` it reads every parquet file landing there.
+    By default the stream reads the table itself: the files in the folder ``<name>.parquet``,
+    or the files ``<name>*.parquet`` where there is no such folder. With ``arrivals_dir`` it
+    reads every parquet file landing there.
     """
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema)
+    table = table_path(tables_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
+    if arrivals_dir is None and is_folder(spark, table):
+        arrivals_dir = table
     if arrivals_dir is None:
         reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files:

@@ -17,6 +17,7 @@ from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
 from channelsync.streaming import jobs
+from channelsync.streaming.common import run_available, table_stream
 from tests.conftest import data_root
 
 
@@ -95,3 +96,16 @@ def test_stock_feed_stream_matches_drain(spark):
     assert remaining.join(got.select("product_id").distinct(), "product_id", "left_semi").filter(
         F.col("warehouse_id").isin(1, 8, 10, 20)
     ).count() == 0
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, sf_small, tmp_path):
+    """A table of several part files gives the rows that the single file gives."""
+    for name in ("edi_messages", "partners", "currencies"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    want = table_stream(spark, sf_small, "edi_messages")
+    got = table_stream(spark, str(tmp_path), "edi_messages")
+    rows = {}
+    for key, stream in (("file", want), ("folder", got)):
+        seen = rows[key] = []
+        run_available(stream, lambda df, _, seen=seen: seen.extend(r[0] for r in df.select("message_id").collect()), f"{tmp_path}/{key}", key)
+    assert sorted(rows["folder"]) == sorted(rows["file"]) != []
