@@ -196,9 +196,11 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     Payloads of revisits are null; their size and digest are those that their headers state.
     Digests of other records are worked out from what was read.
     """
+    # A fixed number of tasks: the ranges are tiny rows, which Spark would join into one task.
+    tasks = files.agg(F.sum(F.ceil(F.col("size") / range_bytes))).first()[0] or 1
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long")))
     ranges = files.where("size > 0").select("uri", starts.alias("start"))
-    ranges = ranges.withColumn("end", F.col("start") + range_bytes).repartition("uri", "start")
+    ranges = ranges.withColumn("end", F.col("start") + range_bytes).repartition(int(tasks), "uri", "start")
     return ranges.mapInArrow(_reader, RECORD)
 
 
