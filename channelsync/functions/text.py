@@ -82,5 +82,6 @@ def decimal_or_null(text: Column, precision: int, scale: int) -> Column:
 
 def truncated_quantity(text: Column) -> Column:
     """A quantity text as a whole number truncated toward zero; blank is 0, junk is null."""
-    number = F.trim(text).try_cast("decimal(38,9)").try_cast("bigint")
+    exact = F.regexp_replace(F.trim(text), r"^([+-]?\d*\.\d{9})\d+$", "$1")  # a cast would round these digits
+    number = exact.try_cast("decimal(38,9)").try_cast("bigint")
     return F.when(F.coalesce(F.trim(text), F.lit("")) == "", F.lit(0).cast("bigint")).otherwise(number)

@@ -21,6 +21,9 @@ from channelsync.functions.ordered import next_at_or_after
 
 ORDER_KEY = ["message_id", "client_order_ref"]
 
+# Orders in the sequence in which they arrived.
+ARRIVAL = ("received_at", "message_id", "first_line_no")
+
 # Header fields an order takes from its first line.
 HEADER_FIELDS = [
     "account", "contact", "company", "street", "street2", "city", "state", "postcode",
@@ -426,57 +429,49 @@ def order_demand_vs_stock(verdicts: DataFrame, line_products: DataFrame, atp: Da
     )
 
 
-_RESOLVED_SCHEMA = "__g string, __p string, __creator_p string"
-
-
-def _resolve_postcodes(group):
-    """Within one address group, in order of first use: a postcode links to the earliest
-    created address whose postcode contains it, or creates its own."""
-    import pandas as pd
-
-    rows = group.sort_values(["__at", "__mid", "__line"], kind="mergesort")
-    creators: list[str] = []
-    out = []
-    for g, p in zip(rows["__g"], rows["__p"]):
-        owner = next((c for c in creators if p in c), None)
-        if owner is None:
-            creators.append(p)
-            owner = p
-        out.append((g, p, owner))
-    return pd.DataFrame(out, columns=["__g", "__p", "__creator_p"])
+def _parts(text):
+    """All substrings of a short text, the empty one included."""
+    n = F.length(text)
+    return F.array_distinct(
+        F.flatten(
+            F.transform(
+                F.sequence(F.lit(1), n + 1),
+                lambda start: F.transform(F.sequence(F.lit(0), n + 1 - start), lambda size: F.substring(text, start, size)),
+            )
+        )
+    )
 
 
-def sequential_address_creation(links: DataFrame) -> DataFrame:
+def sequential_address_creation(links: DataFrame, order: tuple[str, ...] = ARRIVAL) -> DataFrame:
     """Resolve new delivery addresses order by order.
 
-    Orders that match no stored address create one, in arrival order; a later order with
-    the same contact, company, street and phone reuses the earliest created address whose
-    postcode contains its own (case-blind, literal). Only the first order per (address
-    group, postcode) can create, so each group is first reduced to its distinct
-    postcodes with a grouped minimum; the short ordered resolution then runs per group.
+    Orders that match no stored address create one, in ``order``; a later order with the
+    same contact, company, street and phone reuses the earliest created address whose
+    postcode contains its own (case-blind, literal). That address is the one of the
+    group's earliest postcode that contains it: had that postcode found an earlier address
+    for itself, the address would contain this one too. So each distinct postcode is listed
+    under all its parts, and the earliest per part is kept.
     """
     new = (
         links.filter(F.col("is_new"))
         .withColumn("__g", F.sha2(F.to_json(F.struct(F.lower("contact"), "company", "street", "phone")), 256))
         .withColumn("__p", F.lower(F.col("postcode")))
-        .withColumn("__t", F.struct("received_at", "message_id", "first_line_no"))
     )
     firsts = new.groupBy("__g", "__p").agg(
-        F.min_by(F.struct("message_id", "client_order_ref", "postcode"), "__t").alias("__o"),
-        F.min("__t").alias("__t"),
-    )
-    resolved = firsts.select(
-        "__g", "__p", F.col("__t.received_at").alias("__at"), F.col("__t.message_id").alias("__mid"),
-        F.col("__t.first_line_no").alias("__line"),
-    ).groupBy("__g").applyInPandas(_resolve_postcodes, _RESOLVED_SCHEMA)
-    creators = firsts.select(
-        "__g",
-        F.col("__p").alias("__creator_p"),
-        F.col("__o.message_id").alias("creator_message_id"),
-        F.col("__o.client_order_ref").alias("creator_client_order_ref"),
-        F.col("__o.postcode").alias("created_zip"),
-    )
-    linked = new.join(resolved, ["__g", "__p"]).join(creators, ["__g", "__creator_p"])
+        F.min(F.struct(F.struct(*order).alias("at"), "message_id", "client_order_ref", "postcode")).alias("__first")
+    )
+    owners = (
+        firsts.select("__g", F.col("__p").alias("__creator_p"), "__first", F.explode(_parts(F.col("__p"))).alias("__p"))
+        .groupBy("__g", "__p")
+        .agg(F.min(F.struct("__first", "__creator_p")).alias("__owner"))
+    )
+    linked = new.join(owners, ["__g", "__p"]).select(
+        "*",
+        F.col("__owner.__creator_p").alias("__creator_p"),
+        F.col("__owner.__first.message_id").alias("creator_message_id"),
+        F.col("__owner.__first.client_order_ref").alias("creator_client_order_ref"),
+        F.col("__owner.__first.postcode").alias("created_zip"),
+    )
     created_new = linked.select(
         *ORDER_KEY,
         F.lit(None).cast("bigint").alias("address_id"),

@@ -25,8 +25,8 @@ FAILED = "FAILED"
 
 def last_rows(feed: DataFrame) -> DataFrame:
     """Only the last row per (message, region, SKU) counts; earlier ones are dropped."""
-    last = feed.groupBy("message_id", "region", "default_code").agg(F.max("line_no").alias("line_no"))
-    return feed.join(last, ["message_id", "region", "default_code", "line_no"], "left_semi")
+    latest = Window.partitionBy("message_id", "region", "default_code").orderBy(F.desc("line_no"))
+    return feed.withColumn("__n", F.row_number().over(latest)).filter("__n = 1").drop("__n")
 
 
 def account_skus(price_lines: DataFrame, products: DataFrame, partners: DataFrame, account_ref: str) -> DataFrame:
@@ -63,45 +63,42 @@ def _with_batches(rows: DataFrame, batch_size: int) -> DataFrame:
     A message's rows come from one body, so each window partition is bounded by the
     size of a single message.
     """
-    pending = rows.filter(F.col("status") == PENDING)
-    order = Window.partitionBy("message_id").orderBy("line_no")
-    batches = pending.select(
-        "message_id",
-        "line_no",
-        F.floor((F.row_number().over(order) - 1) / batch_size).cast("int").alias("batch_no"),
-    )
-    return rows.join(batches, ["message_id", "line_no"], "left")
+    pending = F.col("status") == PENDING
+    rank = F.row_number().over(Window.partitionBy("message_id", pending).orderBy("line_no"))
+    return rows.withColumn("batch_no", F.when(pending, F.floor((rank - 1) / batch_size).cast("int")))
 
 
 def _unless_failed(col_name: str):
     """The column on rows that did not fail; failed rows leave channel fields empty."""
-    return F.when(F.col("status") != FAILED, F.col(col_name))
+    return F.when(F.col("status") != FAILED, F.col(col_name)).alias(col_name)
 
 
-def reconcile_changed(
-    feed: DataFrame,
-    matches: DataFrame,
-    sellable: DataFrame,
-    cfg: ReconcileConfig = ReconcileConfig(),
+def reconcile(
+    feed: DataFrame, matches: DataFrame, sellable: DataFrame, cfg: ReconcileConfig = ReconcileConfig()
 ) -> DataFrame:
-    """Changed-only policy: adjustments for one price list's SKUs whose stock differs."""
-    rows = last_rows(feed.filter(F.col("route") == ROUTE_FEED_CHANGED).join(sellable, "default_code", "left_semi"))
-    matched = _match(rows, matches)
+    """The rows of all feed messages, each under its route's policy.
+
+    Changed-only: adjustments for the SKUs in ``sellable`` whose stock differs. Full: the
+    delta of every SKU in the feed, zero deltas included.
+    """
+    changed = F.col("route") == ROUTE_FEED_CHANGED
+    listed = sellable.select("default_code", F.lit(True).alias("__listed"))
+    rows = last_rows(feed.join(listed, "default_code", "left").filter(~changed | F.col("__listed")))
     match_status = F.coalesce(F.col("__match"), F.lit("not_asked"))
     error = F.when(~F.col("valid"), "bad_quantity").when(match_status != "matched", match_status)
     status = (
-        F.when(error.isNotNull(), FAILED)
-        .when(F.col("qty") == F.col("available"), NO_CHANGE)
+        F.when(F.col("error").isNotNull(), FAILED)
+        .when(changed & (F.col("qty") == F.col("available")), NO_CHANGE)
         .otherwise(PENDING)
     )
-    target = F.when(
-        (F.col("status") == PENDING) & (F.coalesce(F.col("colour"), F.lit("")) == cfg.unlimited_colour), F.lit(0).cast("bigint")
-    ).otherwise(F.col("qty"))
+    pending = F.col("status") == PENDING
+    endless = changed & pending & (F.coalesce("colour", F.lit("")) == cfg.unlimited_colour)
     staged = (
-        matched.withColumn("error", error)
+        _match(rows, matches)
+        .withColumn("error", error)
         .withColumn("status", status)
-        .withColumn("target_qty", target)
-        .withColumn("delta", F.when(F.col("status") == PENDING, F.col("target_qty") - F.col("available")))
+        .withColumn("__target", F.when(endless, F.lit(0).cast("bigint")).otherwise(F.col("qty")))
+        .withColumn("delta", F.when(pending, F.col("__target") - F.col("available")))
     )
     return _with_batches(staged, cfg.batch_size).select(
         "message_id",
@@ -109,85 +106,45 @@ def reconcile_changed(
         "line_no",
         F.col("default_code").alias("sku"),
         F.col("qty").alias("feed_qty"),
-        "target_qty",
+        F.when(changed, F.col("__target")).alias("target_qty"),
         _unless_failed("available").alias("current_stock"),
         "delta",
-        _unless_failed("variant_id").alias("variant_id"),
-        _unless_failed("inventory_item_id").alias("inventory_item_id"),
+        _unless_failed("variant_id"),
+        _unless_failed("inventory_item_id"),
         "status",
         "error",
         "batch_no",
-        _unless_failed("inventory_item_gid").alias("inventory_item_gid"),
-        _unless_failed("item_gid_b64").alias("item_gid_b64"),
-        _unless_failed("channel_product_id").alias("channel_product_id"),
-        _unless_failed("product_title").alias("product_title"),
-        _unless_failed("channel_sku").alias("channel_sku"),
-        "received_at",
-    )
-
-
-def reconcile_full(feed: DataFrame, matches: DataFrame, cfg: ReconcileConfig = ReconcileConfig()) -> DataFrame:
-    """Full policy: the delta of every SKU in the feed, zero deltas included."""
-    rows = last_rows(feed.filter(F.col("route") == ROUTE_FEED_FULL))
-    matched = _match(rows, matches)
-    match_status = F.coalesce(F.col("__match"), F.lit("not_asked"))
-    error = F.when(~F.col("valid"), "bad_quantity").when(match_status != "matched", match_status)
-    staged = (
-        matched.withColumn("error", error)
-        .withColumn("status", F.when(error.isNotNull(), FAILED).otherwise(PENDING))
-        .withColumn("delta", F.when(F.col("status") == PENDING, F.col("qty") - F.col("available")))
-    )
-    return _with_batches(staged, cfg.batch_size).select(
-        "message_id",
-        "route",
-        "line_no",
-        F.col("default_code").alias("sku"),
-        F.col("qty").alias("feed_qty"),
-        F.lit(None).cast("bigint").alias("target_qty"),
-        _unless_failed("available").alias("current_stock"),
-        "delta",
-        _unless_failed("variant_id").alias("variant_id"),
-        _unless_failed("inventory_item_id").alias("inventory_item_id"),
-        "status",
-        "error",
-        "batch_no",
-        _unless_failed("inventory_item_gid").alias("inventory_item_gid"),
-        _unless_failed("item_gid_b64").alias("item_gid_b64"),
-        _unless_failed("channel_product_id").alias("channel_product_id"),
-        _unless_failed("product_title").alias("product_title"),
-        _unless_failed("channel_sku").alias("channel_sku"),
+        _unless_failed("inventory_item_gid"),
+        _unless_failed("item_gid_b64"),
+        _unless_failed("channel_product_id"),
+        _unless_failed("product_title"),
+        _unless_failed("channel_sku"),
         "received_at",
     )
 
 
 def adjustment_batches(rows: DataFrame, location: str) -> DataFrame:
     """One adjustment request per (message, batch): the channel's payload in line order."""
-    pending = rows.filter(F.col("status") == PENDING)
-    changed = F.struct(
-        F.col("item_gid_b64").alias("inventoryItemId"), F.col("delta").alias("availableDelta")
-    )
-    full = F.struct(
-        F.col("inventory_item_gid").alias("inventoryItemId"),
-        F.col("delta").alias("delta"),
-        F.lit(location).alias("locationId"),
+    entry = F.struct("line_no", "item_gid_b64", "inventory_item_gid", "delta")
+    grouped = (
+        rows.filter(F.col("status") == PENDING)
+        .groupBy("message_id", "route", "batch_no")
+        .agg(F.count(F.lit(1)).cast("int").alias("entries"), F.sort_array(F.collect_list(entry)).alias("__entries"))
     )
 
-    def batches(route: str, entry) -> DataFrame:
-        return (
-            pending.filter(F.col("route") == route)
-            .groupBy("message_id", "route", "batch_no")
-            .agg(
-                F.count(F.lit(1)).cast("int").alias("entries"),
-                F.to_json(
-                    F.transform(
-                        F.sort_array(F.collect_list(F.struct("line_no", entry.alias("e")))), lambda x: x["e"]
-                    ),
-                    {"ignoreNullFields": "false"},
-                ).alias("payload"),
-            )
-        )
+    def payload(item):
+        return F.to_json(F.transform("__entries", item), {"ignoreNullFields": "false"})
 
-    return batches(ROUTE_FEED_CHANGED, changed).unionByName(batches(ROUTE_FEED_FULL, full))
+    changed = payload(lambda e: F.struct(e["item_gid_b64"].alias("inventoryItemId"), e["delta"].alias("availableDelta")))
+    full = payload(
+        lambda e: F.struct(
+            e["inventory_item_gid"].alias("inventoryItemId"), e["delta"].alias("delta"), F.lit(location).alias("locationId")
+        )
+    )
+    return grouped.select(
+        "message_id", "route", "batch_no", "entries",
+        F.when(F.col("route") == ROUTE_FEED_CHANGED, changed).otherwise(full).alias("payload"),
+    )
 
 
 def classify_write_responses(responses: DataFrame) -> DataFrame:
@@ -250,17 +207,19 @@ def _batch_outcomes(rows: DataFrame, outcomes: DataFrame | None) -> DataFrame:
     )
 
 
-def _log_document(items: DataFrame, batch_rows: DataFrame, columns: list[str]) -> DataFrame:
+def _log_document(messages: DataFrame, items: DataFrame, batch_rows: DataFrame, columns: list[str]) -> DataFrame:
     """Gather item lines (by line_no) then batch lines (by batch_no) into one CSV per message.
 
-    One message's log is bounded by the message's own rows.
+    One message's log is bounded by the message's own rows. A message without any has the
+    header alone.
     """
+    header = F.lit(csv_header(columns) + "\r\n")
     lines = items.select("message_id", F.lit(0).alias("__part"), F.col("line_no").alias("__seq"), "__line").unionByName(
         batch_rows.select("message_id", F.lit(1).alias("__part"), F.col("batch_no").alias("__seq"), "__line")
     )
-    return lines.groupBy("message_id").agg(
+    logs = lines.groupBy("message_id").agg(
         F.concat(
-            F.lit(csv_header(columns) + "\r\n"),
+            header,
             F.array_join(
                 F.transform(F.sort_array(F.collect_list(F.struct("__part", "__seq", "__line"))), lambda e: e["__line"]),
                 "\r\n",
@@ -268,10 +227,18 @@ def _log_document(items: DataFrame, batch_rows: DataFrame, columns: list[str]) -
             F.lit("\r\n"),
         ).alias("body")
     )
+    return messages.join(logs, "message_id", "left").select("message_id", F.coalesce("body", header).alias("body"), "route")
 
 
-def audit_log_detailed(rows: DataFrame, clock: dt.datetime, outcomes: DataFrame | None = None) -> DataFrame:
-    """The 15-column log per changed-only message: item rows, then one row per batch."""
+def _on_route(messages: DataFrame, route: str) -> DataFrame:
+    return messages.filter(F.col("route") == route).select("message_id", "route").distinct()
+
+
+def audit_log_detailed(
+    messages: DataFrame, rows: DataFrame, clock: dt.datetime, outcomes: DataFrame | None = None
+) -> DataFrame:
+    """The 15-column log of each changed-only message: item rows, then one row per batch."""
+    messages, rows = _on_route(messages, ROUTE_FEED_CHANGED), rows.filter(F.col("route") == ROUTE_FEED_CHANGED)
     time = F.lit(clock.strftime("%Y-%m-%d %H:%M:%S"))
     items = rows.select(
         "message_id",
@@ -292,11 +259,14 @@ def audit_log_detailed(rows: DataFrame, clock: dt.datetime, outcomes: DataFrame
             F.col("outcome"), F.col("detail"), filler, filler, filler, filler,
         ).alias("__line"),
     )
-    return _log_document(items, batch_rows, DETAILED_COLUMNS).withColumn("route", F.lit(ROUTE_FEED_CHANGED))
+    return _log_document(messages, items, batch_rows, DETAILED_COLUMNS)
 
 
-def audit_log_compact(rows: DataFrame, clock: dt.datetime, outcomes: DataFrame | None = None) -> DataFrame:
-    """The 9-column log per full message: item rows, then one row per batch."""
+def audit_log_compact(
+    messages: DataFrame, rows: DataFrame, clock: dt.datetime, outcomes: DataFrame | None = None
+) -> DataFrame:
+    """The 9-column log of each full message: item rows, then one row per batch."""
+    messages, rows = _on_route(messages, ROUTE_FEED_FULL), rows.filter(F.col("route") == ROUTE_FEED_FULL)
     time = F.lit(clock.strftime("%Y-%m-%d %H:%M:%S"))
 
     def na(c: str):
@@ -317,7 +287,7 @@ def audit_log_compact(rows: DataFrame, clock: dt.datetime, outcomes: DataFrame |
         "batch_no",
         csv_line(time, filler, filler, filler, filler, filler, filler, F.col("outcome"), F.col("detail")).alias("__line"),
     )
-    return _log_document(items, batch_rows, COMPACT_COLUMNS).withColumn("route", F.lit(ROUTE_FEED_FULL))
+    return _log_document(messages, items, batch_rows, COMPACT_COLUMNS)
 
 
 def stock_drift_summary(rows: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from channelsync.config import ROUTE_ORDERS, OrderConfig
 from channelsync.functions.ordered import positions_within
 from channelsync.operators import orders as ops
 from channelsync.plans.outputs import new_run_id, read_latest, write_run
-from channelsync.session import materialize, new_work_dir
+from channelsync.session import materialize, new_work_dir, path_exists
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
 
@@ -95,8 +96,8 @@ class OrderImport:
         self.verdicts = materialize(self.verdicts, f"{work_dir}/verdicts")
         return self
 
-    def orders_with_new_ids(self, addresses_path: str, prior_addresses: DataFrame | None = None) -> DataFrame:
-        """Write the addresses this import creates and return orders linked to them.
+    def write_new_addresses(self, addresses_path: str, prior_addresses: DataFrame | None = None) -> DataFrame:
+        """Write the addresses this import creates and return the ids of all created keys.
 
         Keys already created by an earlier run (``prior_addresses``) keep their ids; new
         keys are numbered after the highest partner or address id.
@@ -114,7 +115,11 @@ class OrderImport:
         ids = spark.read.parquet(addresses_path).select("new_address_key", "address_id")
         if prior_addresses is not None:
             ids = ids.unionByName(prior_addresses.select("new_address_key", "address_id"))
-        ids = ids.withColumnRenamed("address_id", "__new_id")
+        return ids
+
+    def orders_with_new_ids(self, addresses_path: str, prior_addresses: DataFrame | None = None) -> DataFrame:
+        """Write the addresses this import creates and return orders linked to them."""
+        ids = self.write_new_addresses(addresses_path, prior_addresses).withColumnRenamed("address_id", "__new_id")
         return (
             self.orders.join(ids, "new_address_key", "left")
             .withColumn("shipping_address_id", F.coalesce("shipping_address_id", "__new_id"))
@@ -122,29 +127,42 @@ class OrderImport:
         )
 
 
-def write_import(imp: OrderImport, out_dir: str, run_id: int | None = None) -> dict[str, str]:
-    """Write orders, rejects, new addresses, notes, charges and quarantined records.
+def write_import(
+    t: Tables, out_dir: str, messages: DataFrame | None = None, run_id: int | None = None, cfg: OrderConfig = OrderConfig()
+) -> dict[str, str]:
+    """Import order messages beside what earlier runs stored in the same folder.
 
-    Outputs are run logs keyed by message (see ``outputs``), so re-running a message
-    replaces its rows instead of doubling them.
+    An order that another message's stored order has the key of is a duplicate, and
+    addresses that earlier runs created are used again. Writes orders, rejects, new
+    addresses, notes, charges and quarantined records as run logs keyed by message (see
+    ``outputs``), so importing a message again replaces its rows instead of doubling them.
     """
+    spark = t.spark
     run_id = new_run_id() if run_id is None else run_id
     paths = {name: f"{out_dir}/{name}" for name in ("orders", "rejects", "addresses", "notes", "charges", "quarantine")}
-    imp.materialize(f"{out_dir}/_stages")
-    orders = imp.orders_with_new_ids(f'{paths["addresses"]}/run_id={run_id}')
+    messages = (t.edi_messages if messages is None else messages).filter(F.col("route") == ROUTE_ORDERS)
+    stored = read_latest(spark, paths["orders"], stored_order_schema(t))
+    accepted = stored.join(messages.select("message_id"), "message_id", "left_anti").select("partner_id", "client_order_ref")
+    imp = OrderImport(t, cfg, messages, accepted).materialize(f"{out_dir}/_stages/run_id={run_id}")
+    prior = None
+    if path_exists(spark, paths["addresses"]):
+        prior = spark.read.parquet(paths["addresses"]).filter(F.col("run_id") != run_id).drop("run_id")
     outputs = {
-        "orders": orders,
+        "orders": imp.orders_with_new_ids(f'{paths["addresses"]}/run_id={run_id}', prior),
         "rejects": imp.rejects,
         "notes": imp.notes,
         "charges": imp.charges,
-        "quarantine": msg.csv_quarantine(imp.messages).filter(F.col("route") == "order_import"),
+        "quarantine": msg.csv_quarantine(messages),
     }
-    processed = imp.messages.filter(F.col("route") == ROUTE_ORDERS)
     for name, df in outputs.items():
-        write_run(df, paths[name], run_id, processed)
+        write_run(df, paths[name], run_id, messages)
     return paths
 
 
+def stored_order_schema(t: Tables) -> StructType:
+    return OrderImport(t).orders.drop("new_address_key").schema
+
+
 # Named queries -------------------------------------------------------------------------
 
 
@@ -193,7 +211,11 @@ def promised_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_address_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _imp(spark, tables_dir).links.select(*ORDER_KEY, "address_id", "is_new")
+    """Write the delivery addresses that orders need and return the orders' links."""
+    work, imp = new_work_dir(spark, "address_links"), _imp(spark, tables_dir)
+    imp.links = materialize(imp.links, f"{work}/links")
+    imp.write_new_addresses(f"{work}/addresses")
+    return imp.links.select(*ORDER_KEY, "address_id", "is_new")
 
 
 def delivery_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,16 +234,16 @@ def order_demand_vs_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the import job and return the orders it wrote."""
-    imp = _imp(spark, tables_dir)
-    paths = write_import(imp, new_work_dir(spark, "import_orders"))
-    return read_latest(spark, paths["orders"], imp.orders.drop("new_address_key").schema).select(
+    t = Tables(spark, tables_dir)
+    paths = write_import(t, new_work_dir(spark, "import_orders"))
+    return read_latest(spark, paths["orders"], stored_order_schema(t)).select(
         *ORDER_KEY, "partner_id", "shipping_address_id", "promised_at", "origin", "external_id",
         "delivery_instructions", "carrier_ref", "shipping_price", "lines",
     )
 
 
 def sequential_address_creation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order-by-order address resolution over links written once, since two branches read them."""
+    """The address that each confirmed order uses or creates, order by order."""
     links = materialize(_imp(spark, tables_dir).links, f'{new_work_dir(spark, "address_links")}/links')
     return ops.sequential_address_creation(links)
 

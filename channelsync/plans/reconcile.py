@@ -11,7 +11,7 @@ from channelsync.config import DEFAULT_CLOCK, ROUTE_FEED_CHANGED, ROUTE_FEED_FUL
 from channelsync.operators import reconcile as ops
 from channelsync.operators.outbox import log_envelopes
 from channelsync.plans.outputs import new_run_id, read_latest, write_run
-from channelsync.session import new_work_dir
+from channelsync.session import new_work_dir, path_exists
 from channelsync.sources import messages as msg
 from channelsync.sources import variants
 from channelsync.sources.tables import Tables
@@ -38,37 +38,31 @@ class Reconciliation:
     def matches(self) -> DataFrame:
         return variants.sku_variant_match(self.t.variant_responses, self.cfg.location)
 
-    @cached_property
-    def changed(self) -> DataFrame:
-        sellable = ops.account_skus(self.t.price_lines, self.t.products, self.t.partners, self.cfg.account_ref)
-        return ops.reconcile_changed(self.feed, self.matches, sellable, self.cfg)
-
-    @cached_property
-    def full(self) -> DataFrame:
-        return ops.reconcile_full(self.feed, self.matches, self.cfg)
-
     @cached_property
     def rows(self) -> DataFrame:
-        return self.changed.unionByName(self.full)
+        sellable = ops.account_skus(self.t.price_lines, self.t.products, self.t.partners, self.cfg.account_ref)
+        return ops.reconcile(self.feed, self.matches, sellable, self.cfg)
 
     @cached_property
     def batches(self) -> DataFrame:
         return ops.adjustment_batches(self.rows, self.cfg.location)
 
     def logs(self, outcomes: DataFrame | None = None) -> DataFrame:
-        return ops.audit_log_detailed(self.changed, DEFAULT_CLOCK, outcomes).unionByName(
-            ops.audit_log_compact(self.full, DEFAULT_CLOCK, outcomes)
+        return ops.audit_log_detailed(self.messages, self.rows, DEFAULT_CLOCK, outcomes).unionByName(
+            ops.audit_log_compact(self.messages, self.rows, DEFAULT_CLOCK, outcomes)
         )
 
 
 def write_reconciliation(
     rec: Reconciliation, out_dir: str, last_id: int | None = None, run_id: int | None = None
 ) -> dict[str, str]:
-    """Write reconciled rows, adjustment batches, audit logs and their envelopes.
+    """Write reconciled rows, adjustment batches, audit logs and the logs' envelopes.
 
-    Outputs are run logs keyed by feed message, so a replayed message replaces its own
-    rows, batches and log.
+    Rows, batches and logs are run logs keyed by feed message, so a replayed message
+    replaces its own. Envelopes are numbered after ``last_id`` (by default the last
+    message) and after those of other runs.
     """
+    spark = rec.t.spark
     run_id = new_run_id() if run_id is None else run_id
     missing = sorted({ROUTE_FEED_CHANGED, ROUTE_FEED_FULL} - set(rec.cfg.log_routes))
     if missing:
@@ -76,13 +70,19 @@ def write_reconciliation(
     paths = {n: f"{out_dir}/{n}" for n in ("rows", "batches", "logs", "envelopes")}
     feeds = rec.messages.filter(F.col("route").isin(ROUTE_FEED_CHANGED, ROUTE_FEED_FULL))
     write_run(rec.rows, paths["rows"], run_id, feeds)
-    write_run(rec.batches, paths["batches"], run_id, feeds)
-    write_run(rec.logs(), paths["logs"], run_id, feeds)
-    spark = rec.t.spark
+    stored = Reconciliation(rec.t, rec.cfg, rec.messages)
+    stored.rows = spark.read.schema(rec.rows.schema).parquet(f'{paths["rows"]}/run_id={run_id}')
+    write_run(stored.batches, paths["batches"], run_id, feeds)
+    logs = stored.logs()
+    write_run(logs, paths["logs"], run_id, feeds)
     if last_id is None:
         last_id = rec.t.edi_messages.agg(F.max("message_id")).first()[0] or 0
-    logs = read_latest(spark, paths["logs"], rec.logs().schema)
-    log_envelopes(logs, rec.cfg.log_routes, last_id).write.mode("overwrite").parquet(paths["envelopes"])
+    if path_exists(spark, paths["envelopes"]):
+        others = spark.read.parquet(paths["envelopes"]).filter(F.col("run_id") != run_id)
+        last_id = max(last_id, others.agg(F.max("message_id")).first()[0] or 0)
+    written = spark.read.schema(logs.schema).parquet(f'{paths["logs"]}/run_id={run_id}')
+    envelopes = log_envelopes(written, rec.cfg.log_routes, last_id)
+    envelopes.write.mode("overwrite").parquet(f'{paths["envelopes"]}/run_id={run_id}')
     return paths
 
 
@@ -90,16 +90,29 @@ def _rec(spark: SparkSession, tables_dir: str) -> Reconciliation:
     return Reconciliation(Tables(spark, tables_dir))
 
 
+def _reconciled(spark: SparkSession, tables_dir: str, route: str) -> dict[str, DataFrame]:
+    """Run the reconcile job over one route's messages; the rows and logs that it wrote."""
+    t = Tables(spark, tables_dir)
+    rec = Reconciliation(t, messages=t.edi_messages.filter(F.col("route") == route))
+    paths = write_reconciliation(rec, new_work_dir(spark, route))
+    return {
+        "rows": read_latest(spark, paths["rows"], rec.rows.schema),
+        "logs": read_latest(spark, paths["logs"], rec.logs().schema),
+    }
+
+
 def parse_stock_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.parse_stock_feed(Tables(spark, tables_dir).edi_messages).drop("received_at")
 
 
 def reconcile_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rec(spark, tables_dir).changed.select(*ROW_COLUMNS)
+    """Run the job over changed-only feeds and return the rows it wrote."""
+    return _reconciled(spark, tables_dir, ROUTE_FEED_CHANGED)["rows"].select(*ROW_COLUMNS)
 
 
 def reconcile_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rec(spark, tables_dir).full.select(*[c for c in ROW_COLUMNS if c != "target_qty"])
+    """Run the job over full feeds and return the rows it wrote."""
+    return _reconciled(spark, tables_dir, ROUTE_FEED_FULL)["rows"].select(*[c for c in ROW_COLUMNS if c != "target_qty"])
 
 
 def adjustment_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,13 +120,13 @@ def adjustment_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_log_detailed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rec = _rec(spark, tables_dir)
-    return ops.audit_log_detailed(rec.changed, DEFAULT_CLOCK)
+    """Run the job over changed-only feeds and return the logs it wrote."""
+    return _reconciled(spark, tables_dir, ROUTE_FEED_CHANGED)["logs"]
 
 
 def audit_log_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rec = _rec(spark, tables_dir)
-    return ops.audit_log_compact(rec.full, DEFAULT_CLOCK)
+    """Run the job over full feeds and return the logs it wrote."""
+    return _reconciled(spark, tables_dir, ROUTE_FEED_FULL)["logs"]
 
 
 def stock_drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,4 +149,4 @@ def message_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = spark.read.parquet(feed_paths["envelopes"])
     next_id = feeds.agg(F.max("message_id")).first()[0] or last_id
     rec_paths = write_reconciliation(Reconciliation(t), f"{work}/reconcile", last_id=next_id)
-    return feeds.unionByName(spark.read.parquet(rec_paths["envelopes"]))
+    return feeds.unionByName(spark.read.parquet(rec_paths["envelopes"]).drop("run_id"))

@@ -13,7 +13,6 @@ QUERIES = {
     "stock_feed": stock.stock_feed,
     "stock_queue_remaining": stock.stock_queue_remaining,
     "stock_feed_bodies": stock.stock_feed_bodies,
-    "queue_drain_schedule": stock.queue_drain_schedule,
     "queue_backlog": queue.queue_backlog,
     "stuck_queue_markers": queue.stuck_queue_markers,
     "hot_products_by_changes": queue.hot_products_by_changes,
@@ -72,7 +71,6 @@ QUERIES = {
     "stock_drift_summary": reconcile.stock_drift_summary,
     "message_outbox": reconcile.message_outbox,
     # streams
-    "stream_stock_feed": streams.stream_stock_feed,
     "stream_reconcile": streams.stream_reconcile,
     "stream_orders": streams.stream_orders,
     "stream_payments": streams.stream_payments,

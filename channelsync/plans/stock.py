@@ -1,13 +1,12 @@
-"""Stock feed jobs: one run, a full drain of the queue, and queue statistics."""
+"""The stock feed job and its named queries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelsync.config import StockFeedConfig
 from channelsync.operators import stock as ops
-from channelsync.functions.ordered import positions_within
 from channelsync.operators.outbox import feed_envelopes
 from channelsync.session import new_work_dir
 from channelsync.sources.tables import Tables
@@ -49,147 +48,6 @@ def run_stock_feed(
     return paths
 
 
-def _simulate_runs(k: int):
-    """Exact drain over one feed's oldest live rows, for ``applyInPandas`` per feed.
-
-    Rows arrive with their rank in feed order, the feed's base run number and its live
-    row count. A run takes the next k rows whose (product, region) was not sent by an
-    earlier run, so runs cover consecutive stretches of the order. A run is only
-    emitted when it is fully decided inside the window: it found k rows, or the window
-    holds every live row of the feed.
-    """
-
-    def simulate(pdf):
-        import pandas as pd
-
-        pdf = pdf.sort_values("__rank", kind="mergesort")
-        keys = list(zip(pdf["product_id"], pdf["region"]))
-        covers_all = int(pdf["__live"].iloc[0]) <= len(pdf)
-        run_no = int(pdf["__base"].iloc[0])
-        dead: set = set()
-        chosen: list[int] = []
-        runs: list[int] = []
-        pos = 0
-        while pos < len(keys):
-            taken: list[int] = []
-            touched: set = set()
-            j = pos
-            while j < len(keys) and len(taken) < k:
-                if keys[j] not in dead:
-                    taken.append(j)
-                    touched.add(keys[j])
-                j += 1
-            if not taken or (len(taken) < k and not covers_all):
-                break
-            chosen.extend(taken)
-            runs.extend([run_no] * len(taken))
-            dead |= touched
-            run_no += 1
-            pos = j
-        out = pdf.iloc[chosen].drop(columns=["__rank", "__base", "__live"])
-        return out.assign(run_no=pd.Series(runs, index=out.index, dtype="int32"))
-
-    return simulate
-
-
-def drain_schedule(
-    spark: SparkSession,
-    t: Tables,
-    work_dir: str,
-    cfg: StockFeedConfig = StockFeedConfig(),
-    window_runs: int = 50,
-    max_window_rows: int = 2_000_000,
-    funnel_limit: int = 5_000_000,
-) -> DataFrame:
-    """Which repeated feed run sends each row when the queue is drained to a standstill.
-
-    A run removes every marker of each (product, region) it sends, and stock does not
-    change between runs, so the rows a later run can send are exactly the first run's
-    candidates minus the (product, region) groups already sent. The candidates are
-    computed once and written. Each pass then keeps every feed's first W live rows in
-    feed order, W being at least ``window_runs * k`` and growing with the live count up
-    to ``max_window_rows``: by a per-task top-W while W times the input partitions stays
-    within ``funnel_limit``, else by numbering the rows over range partitions, so no
-    task sorts more than that. It then simulates as many runs as that window decides,
-    and rewrites the live set without the sent groups, cutting lineage every pass. Feeds sharing a region interact, so
-    such configurations fall back to one Spark pass per run.
-    """
-    changes, stock, products, aliases, partners = _feed_inputs(t)
-    regions = ops.warehouse_regions(spark, cfg)
-    feeds = ops.feed_regions(spark, cfg)
-    candidates = ops.regional_stock(changes, stock, products, aliases, partners, regions, cfg.channel_ref).join(
-        feeds, "region"
-    )
-    live_path = f"{work_dir}/live-0"
-    candidates.write.mode("overwrite").parquet(live_path)
-    covered = [r for rs in cfg.feeds.values() for r in rs]
-    if len(covered) != len(set(covered)):
-        return _drain_run_by_run(spark, live_path, work_dir, feeds, cfg)
-    schema = spark.read.parquet(live_path).schema
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ", run_no int"
-    base = {feed: 1 for feed in cfg.feeds}
-    pass_no = 0
-    while True:
-        live = spark.read.parquet(live_path)
-        sizes = {r["feed"]: r["__live"] for r in live.groupBy("feed").agg(F.count(F.lit(1)).alias("__live")).collect()}
-        if not sizes:
-            break
-        pass_no += 1
-        width = min(max_window_rows, max(window_runs * cfg.k, max(sizes.values()) // 16))
-        counts = spark.createDataFrame(list(sizes.items()), "feed string, __live bigint")
-        bases = spark.createDataFrame(list(base.items()), "feed string, __base int")
-        if width * live.rdd.getNumPartitions() <= funnel_limit:
-            # Few input partitions: a per-task top-W (WindowGroupLimit) sends at most
-            # ``funnel_limit`` rows to the one task that sorts each feed's window.
-            rank = F.row_number().over(Window.partitionBy("feed").orderBy(*ops.feed_order()))
-            picked = live.withColumn("__rank", rank).filter(F.col("__rank") <= width)
-        else:
-            keyed = live.withColumn("__undated", F.col("date_added").isNull()).withColumn(
-                "__no_sku", F.col("default_code").isNull()
-            )
-            order = ["__undated", "date_added", "product_id", "region", "__no_sku", "default_code"]
-            picked = (
-                positions_within(keyed, ["feed"], order, "__pos")
-                .filter(F.col("__pos") < width)
-                .withColumn("__rank", F.col("__pos") + 1)
-                .drop("__pos", "__undated", "__no_sku")
-            )
-        window = picked.join(F.broadcast(counts), "feed").join(F.broadcast(bases), "feed")
-        decided = window.groupBy("feed").applyInPandas(_simulate_runs(cfg.k), out_schema)
-        pass_path = f"{work_dir}/passes/pass={pass_no}"
-        decided.write.mode("overwrite").parquet(pass_path)
-        sent = spark.read.parquet(pass_path)
-        for row in sent.groupBy("feed").agg(F.max("run_no").alias("last")).collect():
-            base[row["feed"]] = row["last"] + 1
-        gone = sent.select("product_id", "region").distinct()
-        live_path = f"{work_dir}/live-{pass_no}"
-        live.join(gone, ["product_id", "region"], "left_anti").write.mode("overwrite").parquet(live_path)
-    passes = f"{work_dir}/passes"
-    if pass_no == 0:
-        return spark.createDataFrame([], out_schema).select(F.col("run_no").cast("int"), "feed", *ops.FEED_COLUMNS)
-    return spark.read.parquet(passes).select(F.col("run_no").cast("int"), "feed", *ops.FEED_COLUMNS)
-
-
-def _drain_run_by_run(
-    spark: SparkSession, live_path: str, work_dir: str, feeds: DataFrame, cfg: StockFeedConfig
-) -> DataFrame:
-    """One Spark pass per feed run; exact for any feed configuration."""
-    run_no = 0
-    while True:
-        run_no += 1
-        live = spark.read.parquet(live_path)
-        sent = ops.oldest_per_feed(live.drop("feed"), feeds, cfg.k)
-        sent_path = f"{work_dir}/runs/run_no={run_no}"
-        sent.write.mode("overwrite").parquet(sent_path)
-        sent_now = spark.read.parquet(sent_path)
-        if sent_now.isEmpty():
-            break
-        gone = F.broadcast(sent_now.select("product_id", "region").distinct())
-        live_path = f"{work_dir}/live-{run_no}"
-        live.join(gone, ["product_id", "region"], "left_anti").write.mode("overwrite").parquet(live_path)
-    return spark.read.parquet(f"{work_dir}/runs").select(F.col("run_no").cast("int"), "feed", *ops.FEED_COLUMNS)
-
-
 # Named queries -------------------------------------------------------------------------
 
 
@@ -226,7 +84,3 @@ def stock_queue_remaining(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stock_feed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = run_stock_feed(spark, Tables(spark, tables_dir), new_work_dir(spark, "stock_bodies"))
     return spark.read.parquet(paths["bodies"])
-
-
-def queue_drain_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drain_schedule(spark, Tables(spark, tables_dir), new_work_dir(spark, "queue_drain"))

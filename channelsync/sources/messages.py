@@ -133,20 +133,27 @@ def csv_quarantine(messages: DataFrame) -> DataFrame:
 
 
 def parse_stock_feed(messages: DataFrame) -> DataFrame:
-    """Typed rows of stock feed messages; fields are found by header name."""
-    records = message_records(messages, [ROUTE_FEED_CHANGED, ROUTE_FEED_FULL])
-    header = records.filter(F.col("line_no") == 0).select(
-        "message_id", F.col("fields").alias("__header")
+    """Typed rows of stock feed messages; fields are found by header name.
+
+    A record whose quote never closes holds the rest of its file, so it has no readable
+    fields: its texts are empty, its quantity is null and it isn't valid.
+    """
+    feeds = messages.filter(F.col("route").isin(ROUTE_FEED_CHANGED, ROUTE_FEED_FULL)).select(
+        "message_id", "route", "received_at", split_records(F.col("body")).alias("records")
     )
-    data = records.filter(F.col("line_no") > 0).join(header, "message_id", "left")
+    headed = feeds.withColumn("header", split_fields(F.get("records", 0)))
+    records = headed.select(
+        "message_id", "route", "received_at", "header", F.posexplode("records").alias("line_no", "record")
+    ).filter(F.col("line_no") > 0)
+    balanced = quotes_balanced(F.col("record"))
+    data = records.withColumn("balanced", balanced).withColumn("fields", F.when(balanced, split_fields(F.col("record"))))
 
     def field(name: str):
-        idx = F.array_position(F.col("__header"), F.lit(name)).cast("int")
-        value = F.when(idx > 0, F.element_at(F.col("fields"), idx))
-        return F.coalesce(value, F.lit(""))
+        idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
+        return F.coalesce(F.get("fields", F.when(idx > 0, idx - 1)), F.lit(""))
 
     qty_text = field("potential_qty")
-    qty = truncated_quantity(qty_text)
+    qty = F.when(F.col("balanced"), truncated_quantity(qty_text))
     return data.select(
         "message_id",
         "route",

@@ -9,16 +9,18 @@ from channelsync.functions.text import base64_text, gid_number
 
 # Shape of a lookup answer; fields the jobs do not read are left out.
 VARIANT_ANSWER_SCHEMA = (
-    "data struct<productVariants: struct<edges: array<struct<node: struct<"
+    "array<struct<data: struct<productVariants: struct<edges: array<struct<node: struct<"
     "id: string, title: string, sku: string, "
     "inventoryItem: struct<id: string, inventoryLevel: struct<available: bigint>>, "
-    "product: struct<id: string, title: string>>>>>>"
+    "product: struct<id: string, title: string>>>>>>>>"
 )
 
 
 def flatten_variant_responses(responses: DataFrame) -> DataFrame:
     """One row per answer: the first variant's ids, SKU and stock, or the error."""
-    parsed = responses.withColumn("__doc", F.from_json("body", VARIANT_ANSWER_SCHEMA))
+    # Read as the only item of a list, since text after a JSON value would otherwise be ignored.
+    items = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), VARIANT_ANSWER_SCHEMA)
+    parsed = responses.withColumn("__items", items).withColumn("__doc", F.when(F.size("__items") == 1, F.get("__items", 0)))
     edges = F.col("__doc.data.productVariants.edges")
     error = (
         F.when(F.col("status_code") != 200, "http_error")

@@ -1,4 +1,4 @@
-"""Streaming jobs over arriving integration messages and stock-change markers."""
+"""Streaming jobs over arriving integration messages."""
 
 from __future__ import annotations
 
@@ -11,26 +11,18 @@ from channelsync.config import (
     ROUTE_ORDERS,
     ROUTE_PAYMENTS,
     ROUTE_PRICE_REQUEST,
-    StockFeedConfig,
 )
 from channelsync.operators import payments as pay_ops
-from channelsync.operators import stock as stock_ops
-from channelsync.plans.orders import OrderImport
+from channelsync.plans.orders import stored_order_schema, write_import
 from channelsync.plans.outputs import read_latest, write_run
 from channelsync.plans.pricing import PricePublication
-from channelsync.plans.reconcile import Reconciliation
-from channelsync.plans.stock import drain_schedule
-from channelsync.session import new_work_dir, path_exists
+from channelsync.plans.reconcile import Reconciliation, write_reconciliation
+from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
 from channelsync.streaming.common import run_available, table_stream
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a complete output (with its success marker) exists at ``path``."""
-    return path_exists(spark, path + "/_SUCCESS")
-
-
 def stream_orders_job(
     spark: SparkSession,
     tables_dir: str,
@@ -41,36 +33,20 @@ def stream_orders_job(
 ) -> str:
     """Import orders as order messages arrive.
 
-    The duplicate rule spans all batches: orders accepted by earlier batches are read
-    back from the output, leaving out the current batch's own messages so that a
-    re-run batch judges itself exactly as the first time. Outputs are run logs with
-    the batch id as run id, so a re-run batch overwrites what it wrote before.
+    The duplicate rule spans all batches: each is imported beside what the earlier ones
+    stored. The batch id is the run id, so a re-run batch overwrites what it wrote before.
     """
     t = Tables(spark, tables_dir)
-    orders_path = f"{out_dir}/orders"
-    order_schema = OrderImport(t).orders.drop("new_address_key").schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         messages = batch.filter(F.col("route") == ROUTE_ORDERS).persist()
-        ids = messages.select("message_id")
-        accepted = read_latest(spark, orders_path, order_schema).join(ids, "message_id", "left_anti").select(
-            "partner_id", "client_order_ref"
-        )
-        stages = f"{out_dir}/_stages/batch_id={batch_id}"
-        imp = OrderImport(t, messages=messages, accepted=accepted).materialize(stages)
-        earlier = [f"{out_dir}/addresses/run_id={b}" for b in range(batch_id) if _exists(spark, f"{out_dir}/addresses/run_id={b}")]
-        prior = spark.read.parquet(*earlier) if earlier else None
-        orders = imp.orders_with_new_ids(f"{out_dir}/addresses/run_id={batch_id}", prior)
-        write_run(orders, orders_path, batch_id, messages)
-        write_run(imp.rejects, f"{out_dir}/rejects", batch_id, messages)
-        write_run(imp.notes, f"{out_dir}/notes", batch_id, messages)
-        write_run(imp.charges, f"{out_dir}/charges", batch_id, messages)
-        write_run(msg.csv_quarantine(messages), f"{out_dir}/quarantine", batch_id, messages)
+        if not messages.isEmpty():
+            write_import(t, out_dir, messages, batch_id)
         messages.unpersist()
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
     run_available(stream, handle, f"{out_dir}/_checkpoint", "orders", processing_time)
-    return orders_path
+    return f"{out_dir}/orders"
 
 
 def stream_payments_job(
@@ -131,61 +107,19 @@ def stream_reconcile_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         feeds = batch.filter(F.col("route").isin(ROUTE_FEED_CHANGED, ROUTE_FEED_FULL))
         rec = Reconciliation(t, messages=feeds)
-        write_run(rec.rows, f"{out_dir}/rows", batch_id, feeds)
-        write_run(rec.batches, f"{out_dir}/batches", batch_id, feeds)
-        write_run(rec.logs(), f"{out_dir}/logs", batch_id, feeds)
+        write_reconciliation(rec, out_dir, run_id=batch_id)
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
     run_available(stream, handle, f"{out_dir}/_checkpoint", "reconcile", processing_time)
     return f"{out_dir}/rows"
 
 
-def stream_stock_feed_job(
-    spark: SparkSession, tables_dir: str, out_dir: str, cfg: StockFeedConfig = StockFeedConfig(), max_files: int | None = None,
-    arrivals_dir: str | None = None,
-    processing_time: str | None = None,
-) -> str:
-    """Drain the change queue as markers arrive.
-
-    Batch b starts from the queue left by batch b-1 plus its new markers, runs the feed
-    until a run sends nothing, writes every run's feed messages, and writes the queue it
-    leaves as snapshot b. Outputs and state are keyed by batch id, so a re-run batch
-    rebuilds the same files from the same inputs.
-    """
-    t = Tables(spark, tables_dir)
-    columns = ["change_id", "product_id", "warehouse_id", "date_added"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = batch.select(*columns)
-        previous = f"{out_dir}/state/remaining/batch_id={batch_id - 1}"
-        if batch_id > 0 and _exists(spark, previous):
-            pending = spark.read.parquet(previous).select(*columns).unionByName(pending)
-        pending_path = f"{out_dir}/state/pending/batch_id={batch_id}"
-        pending.write.mode("overwrite").parquet(pending_path)
-        queue = spark.read.parquet(pending_path)
-        work = f"{out_dir}/state/drain/batch_id={batch_id}"
-        sent = drain_schedule(spark, t.override(stock_changes=queue), work, cfg)
-        sent.write.mode("overwrite").parquet(f"{out_dir}/feed/batch_id={batch_id}")
-        written = spark.read.parquet(f"{out_dir}/feed/batch_id={batch_id}")
-        bodies = stock_ops.stock_feed_bodies(written.withColumn("feed", F.concat_ws("#", "feed", F.col("run_no").cast("string"))))
-        bodies.write.mode("overwrite").parquet(f"{out_dir}/messages/batch_id={batch_id}")
-        regions = stock_ops.warehouse_regions(spark, cfg)
-        acked = written.select("product_id", "region").distinct().join(regions, "region").select("product_id", "warehouse_id")
-        queue.join(acked, ["product_id", "warehouse_id"], "left_anti").write.mode("overwrite").parquet(
-            f"{out_dir}/state/remaining/batch_id={batch_id}"
-        )
-
-    stream = table_stream(spark, tables_dir, "stock_changes", max_files, arrivals_dir)
-    run_available(stream, handle, f"{out_dir}/_checkpoint", "stock_feed", processing_time)
-    return f"{out_dir}/feed"
-
-
 # Named queries -------------------------------------------------------------------------
 
 
 def stream_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stream_orders_job(spark, tables_dir, new_work_dir(spark, "stream_orders"))
-    schema = OrderImport(Tables(spark, tables_dir)).orders.drop("new_address_key").schema
+    schema = stored_order_schema(Tables(spark, tables_dir))
     return read_latest(spark, path, schema).select(
         "message_id", "client_order_ref", "partner_id", "promised_at", "carrier_ref", "shipping_price"
     )
@@ -211,12 +145,3 @@ def stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "message_id", "route", "line_no", "sku", "feed_qty", "target_qty", "current_stock", "delta",
         "status", "error", "batch_no",
     )
-
-
-def stream_stock_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    path = stream_stock_feed_job(spark, tables_dir, new_work_dir(spark, "stream_stock_feed"))
-    schema = stock_ops.stock_feed(t.stock_changes, t.stock_levels, t.products, t.aliases, t.partners).schema
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select("feed", *stock_ops.FEED_COLUMNS)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from channelsync.config import DEFAULT_CLOCK
 from channelsync.operators import reconcile as ops
-from channelsync.plans.reconcile import Reconciliation, message_outbox
+from channelsync.plans.reconcile import Reconciliation, message_outbox, write_reconciliation
+from channelsync.plans.outputs import read_latest
+from channelsync.session import new_work_dir
 from channelsync.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -21,10 +23,11 @@ def _rows(body: str) -> list[list[str]]:
 
 def test_compact_log_round_trip(spark):
     rec = Reconciliation(Tables(spark, os.path.join(data_root(), "sf0.01")))
-    rows = {r.message_id: [] for r in rec.full.select("message_id").distinct().collect()}
-    for r in rec.full.orderBy("message_id", "line_no").collect():
+    full = rec.rows.filter("route = 'stock_feed_full'")
+    rows = {r.message_id: [] for r in rec.messages.filter("route = 'stock_feed_full'").collect()}
+    for r in full.orderBy("message_id", "line_no").collect():
         rows[r.message_id].append(r)
-    logs = {r.message_id: r.body for r in ops.audit_log_compact(rec.full, DEFAULT_CLOCK).collect()}
+    logs = {r.message_id: r.body for r in ops.audit_log_compact(rec.messages, rec.rows, DEFAULT_CLOCK).collect()}
     assert set(logs) == set(rows)
     for message_id, body in logs.items():
         table = _rows(body)
@@ -41,8 +44,9 @@ def test_compact_log_round_trip(spark):
 
 def test_detailed_log_round_trip(spark):
     rec = Reconciliation(Tables(spark, os.path.join(data_root(), "sf0.01")))
-    changed = rec.changed.orderBy("message_id", "line_no").collect()
-    logs = {r.message_id: r.body for r in ops.audit_log_detailed(rec.changed, DEFAULT_CLOCK).collect()}
+    changed = rec.rows.filter("route = 'stock_feed_changed'").orderBy("message_id", "line_no").collect()
+    logs = {r.message_id: r.body for r in ops.audit_log_detailed(rec.messages, rec.rows, DEFAULT_CLOCK).collect()}
+    assert set(logs) == {r.message_id for r in rec.messages.filter("route = 'stock_feed_changed'").collect()}
     for message_id, body in logs.items():
         table = _rows(body)
         assert table[0] == ops.DETAILED_COLUMNS and all(len(t) == 15 for t in table)
@@ -58,3 +62,27 @@ def test_outbox_numbers_after_last_message(spark):
     assert [r.message_id for r in out] == list(range(last + 1, last + 1 + len(out)))
     assert {r.direction for r in out} == {"in", "out"} and {r.type for r in out} == {"STOCK"}
     assert all(r.body.startswith(("product_id,", "Time,")) for r in out)
+
+
+def test_reconcile_writes_batches_logs_and_envelopes_also_without_kept_rows(spark):
+    t = Tables(spark, os.path.join(data_root(), "sf0.001"))
+    last = t.edi_messages.agg(F.max("message_id")).first()[0]
+    # A made-up feed message whose only SKU is on no price list.
+    bare = t.edi_messages.filter(F.col("message_id") == last).withColumns({
+        "message_id": F.col("message_id") + 1,
+        "route": F.lit("stock_feed_changed"),
+        "body": F.lit("product_id,potential_qty,default_code,region\r\n1,2,no such SKU,UK\r\n"),
+    })
+    rec = Reconciliation(t, messages=t.edi_messages.unionByName(bare))
+    out = new_work_dir(spark, "reconcile_test")
+    feeds = rec.messages.filter("route like 'stock_feed%'").count()
+    for run_id in (1, 2, 2):
+        paths = write_reconciliation(rec, out, run_id=run_id)
+    logs = read_latest(spark, paths["logs"], rec.logs().schema)
+    assert logs.count() == feeds
+    assert logs.filter(F.col("message_id") == last + 1).first().body == ",".join(ops.DETAILED_COLUMNS) + "\r\n"
+    pending = rec.rows.filter("batch_no is not null").select("message_id", "batch_no").distinct()
+    assert read_latest(spark, paths["batches"], rec.batches.schema).count() == pending.count() > 0
+    envelopes = spark.read.parquet(paths["envelopes"])
+    assert envelopes.count() == 2 * feeds == envelopes.select("message_id").distinct().count()
+    assert {(r.direction, r.type) for r in envelopes.collect()} == {("out", "STOCK")}

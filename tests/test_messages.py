@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from channelsync.sources import messages as msg
+from channelsync.sources.variants import flatten_variant_responses
 from tests.conftest import data_root
 
 
@@ -122,3 +123,20 @@ def test_stock_feed_quantities(spark):
     rows = msg.parse_stock_feed(_one_message(spark, body, "stock_feed_full")).orderBy("line_no").collect()
     assert [(r.product_id, r.qty, r.valid) for r in rows] == [(1, 12, True), (2, -2, True), (3, 0, True), (None, None, False)]
     assert rows[2].date_added is None and rows[0].date_added == dt.datetime(2024, 1, 1, 10, 0)
+
+
+def test_stock_feed_quantities_are_cut_not_rounded_and_open_quotes_are_invalid(spark):
+    body = "potential_qty,default_code\r\n12.9999999999,A\r\n-0.99999999999,B\r\n5,\"never closed\r\n6,C"
+    rows = msg.parse_stock_feed(_one_message(spark, body, "stock_feed_full")).orderBy("line_no").collect()
+    assert [(r.default_code, r.qty, r.valid) for r in rows] == [("A", 12, True), ("B", 0, True), ("", None, False)]
+
+
+def test_lookup_answers_followed_by_text_are_not_json(spark):
+    good = '{"data":{"productVariants":{"edges":[]}}}'
+    bodies = [good, good + " and more", good + "," + good, "", "[]", '{"data":null}', good[:-2]]
+    answers = spark.createDataFrame(
+        [(k, "A", "L", 200, b, dt.datetime(2024, 1, 4)) for k, b in enumerate(bodies)],
+        "response_id long, requested_sku string, location_gid string, status_code int, body string, fetched_at timestamp_ntz",
+    )
+    got = [r.error for r in flatten_variant_responses(answers).orderBy("response_id").collect()]
+    assert got == ["no_data"] + ["invalid_structure"] * 6

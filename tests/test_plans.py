@@ -17,8 +17,8 @@ LAZY = [
     name
     for name in registry.QUERIES
     if not name.startswith("stream_")
-    and name not in {"stock_feed", "stock_queue_remaining", "stock_feed_bodies", "queue_drain_schedule",
-                     "import_orders", "import_payments", "publish_prices", "message_outbox"}
+    and name not in {"stock_feed", "stock_queue_remaining", "stock_feed_bodies", "reconcile_changed", "reconcile_full",
+                     "audit_log_detailed", "audit_log_compact", "delivery_address_links", "import_orders", "import_payments", "publish_prices", "message_outbox"}
 ]
 
 
@@ -39,3 +39,12 @@ def test_feed_top_k_is_limited_before_the_shuffle_and_filters_reach_the_scan(spa
     plan = _plan(df)
     assert "WindowGroupLimit" in plan
     assert "PushedFilters: [IsNotNull(potential_qty)" in plan or "IsNotNull(potential_qty)" in plan
+
+
+def test_feed_messages_are_read_once(spark):
+    for name in ("adjustment_batches", "stock_drift_summary"):
+        df = registry.QUERIES[name](spark, os.path.join(data_root(), "sf0.001"))
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        scans = [line for line in final.splitlines() if "FileScan" in line and "edi_messages" in line]
+        assert len(scans) == 1, (name, len(scans))

@@ -7,12 +7,10 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from channelsync.operators import payments as pay_ops
 from channelsync.plans.orders import OrderImport
 from channelsync.plans.outputs import read_latest
-from channelsync.plans.stock import drain_schedule
 from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
@@ -81,23 +79,6 @@ def test_orders_stream_over_batches_matches_batch_import(spark):
     assert _same(got, want)
 
 
-def test_stock_feed_stream_matches_drain(spark):
-    tables_dir = os.path.join(data_root(), "sf0.001")
-    t = Tables(spark, tables_dir)
-    landing = _land(spark, tables_dir, "stock_changes", ["change_id"], 1)
-    out = new_work_dir(spark, "feed_stream_test")
-    path = jobs.stream_stock_feed_job(spark, tables_dir, out, arrivals_dir=landing)
-    _rerun_last_batch(f"{out}/_checkpoint")
-    jobs.stream_stock_feed_job(spark, tables_dir, out, arrivals_dir=landing)
-    got = spark.read.parquet(path).drop("batch_id")
-    want = drain_schedule(spark, t, new_work_dir(spark, "feed_stream_want"))
-    assert _same(got.select(*want.columns), want)
-    remaining = spark.read.parquet(f"{out}/state/remaining/batch_id=0")
-    assert remaining.join(got.select("product_id").distinct(), "product_id", "left_semi").filter(
-        F.col("warehouse_id").isin(1, 8, 10, 20)
-    ).count() == 0
-
-
 def test_tables_stored_as_folders_are_streamed_whole(spark, sf_small, tmp_path):
     """A table of several part files gives the rows that the single file gives."""
     for name in ("edi_messages", "partners", "currencies"):
