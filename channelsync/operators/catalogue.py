@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelsync.functions.text import gid_number
 from channelsync.operators.stock import channel_partners, channel_sku_map
-from channelsync.sources.variants import VARIANT_ANSWER_SCHEMA
+from channelsync.sources.variants import variant_edges
 
 
 def sku_quality_report(products: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def duplicate_channel_skus(responses: DataFrame) -> DataFrame:
     """Normalised SKUs the channel answers with more than one distinct variant."""
     nodes = (
         responses.filter(F.col("status_code") == 200)
-        .select(F.explode(F.from_json("body", VARIANT_ANSWER_SCHEMA)["data"]["productVariants"]["edges"]).alias("e"))
+        .select(F.explode(variant_edges(F.col("body"))).alias("e"))
         .select(
             F.lower(F.trim(F.col("e.node.sku"))).alias("sku_key"),
             gid_number(F.col("e.node.id")).alias("variant_id"),

@@ -24,6 +24,9 @@ class PricePublication:
 
     @cached_property
     def lines(self) -> DataFrame:
+        channel_list = self.cfg.channel_list
+        if channel_list is not None and self.t.pricelists.filter(F.col("pricelist_id") == channel_list).isEmpty():
+            raise ValueError(f"the channel's price list {channel_list} does not exist")
         return ops.price_list_lines(self.t.price_lines, self.t.products, self.cfg)
 
     @cached_property

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelsync.functions.text import base64_text, gid_number
@@ -16,12 +16,17 @@ VARIANT_ANSWER_SCHEMA = (
 )
 
 
+def variant_edges(body: Column) -> Column:
+    """The variants that an answer lists; null when it isn't one JSON value of that shape."""
+    # Read as the only item of a list, since text after a JSON value would otherwise be ignored.
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), VARIANT_ANSWER_SCHEMA)
+    return F.when(F.size(items) == 1, F.get(items, 0)["data"]["productVariants"]["edges"])
+
+
 def flatten_variant_responses(responses: DataFrame) -> DataFrame:
     """One row per answer: the first variant's ids, SKU and stock, or the error."""
-    # Read as the only item of a list, since text after a JSON value would otherwise be ignored.
-    items = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), VARIANT_ANSWER_SCHEMA)
-    parsed = responses.withColumn("__items", items).withColumn("__doc", F.when(F.size("__items") == 1, F.get("__items", 0)))
-    edges = F.col("__doc.data.productVariants.edges")
+    parsed = responses.withColumn("__edges", variant_edges(F.col("body")))
+    edges = F.col("__edges")
     error = (
         F.when(F.col("status_code") != 200, "http_error")
         .when(edges.isNull(), "invalid_structure")
