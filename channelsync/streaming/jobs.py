@@ -84,6 +84,8 @@ def stream_prices_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = batch.filter(F.col("route") == ROUTE_PRICE_REQUEST)
+        if requests.isEmpty():
+            return
         pub = PricePublication(t, messages=requests)
         write_run(pub.documents, f"{out_dir}/documents", batch_id, requests)
         write_run(pub.rejects, f"{out_dir}/rejects", batch_id, requests)
@@ -106,8 +108,8 @@ def stream_reconcile_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         feeds = batch.filter(F.col("route").isin(ROUTE_FEED_CHANGED, ROUTE_FEED_FULL))
-        rec = Reconciliation(t, messages=feeds)
-        write_reconciliation(rec, out_dir, run_id=batch_id)
+        if not feeds.isEmpty():
+            write_reconciliation(Reconciliation(t, messages=feeds), out_dir, run_id=batch_id)
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
     run_available(stream, handle, f"{out_dir}/_checkpoint", "reconcile", processing_time)
