@@ -56,6 +56,24 @@ def positions_within(
     )
 
 
+def running_totals(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], totals: dict[str, str], partitions: int | None = None
+) -> DataFrame:
+    """Add sums over the rows of a group up to and including each row, in ascending order.
+
+    ``totals`` maps each new column to the one that it sums. Groups aren't null, and
+    ``order_cols`` are unique within a group.
+    """
+    ranged = _range_partitioned(df, [F.col(c) for c in group_cols + order_cols], partitions)
+    sums = ranged.groupBy(_PID, *group_cols).agg(*[F.sum(v).alias(f"__{name}") for name, v in totals.items()])
+    before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(_PID, *group_cols, *[F.sum(f"__{name}").over(before).alias(f"__{name}") for name in totals])
+    here = Window.partitionBy(_PID, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(v).over(here).alias(name) for name, v in totals.items()])
+    summed = {name: F.coalesce(F.col(f"__{name}"), F.lit(0)) + F.coalesce(F.col(name), F.lit(0)) for name in totals}
+    return local.join(carry, [_PID, *group_cols]).withColumns(summed).drop(_PID, *[f"__{name}" for name in totals])
+
+
 def max_before(
     df: DataFrame,
     order_col: str,
@@ -88,10 +106,14 @@ def next_at_or_after(
     event_time: str,
     out_col: str,
     partitions: int | None = None,
+    value: str | None = None,
 ) -> DataFrame:
     """Forward as-of join: for each distinct (key, probe_time) the least ``event_time`` of
     the same key at or after it (null when none).
 
+    With ``value``, the least of that timestamp column over those events instead; the two
+    sides may then be placed by any other type than a time.
+
     Both sides are unioned and range-partitioned on (key, time), so a key with many
     probes and events is split over several tasks. Each partition takes a suffix minimum
     of its own rows; a small per-(partition, key) table carries the minimum of later
@@ -103,7 +125,7 @@ def next_at_or_after(
     ).distinct()
     event_rows = events.filter(F.col(event_time).isNotNull()).select(
         F.col(key).alias("__k"), F.col(event_time).alias("__t"), F.lit(1).alias("__side"),
-        F.col(event_time).cast("timestamp_ntz").alias("__e"),
+        F.col(value or event_time).cast("timestamp_ntz").alias("__e"),
     )
     ranged = _range_partitioned(
         probe_rows.unionByName(event_rows), [F.col("__k"), F.col("__t"), F.col("__side")], partitions

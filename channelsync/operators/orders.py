@@ -7,7 +7,7 @@ back office applies one order at a time becomes a column expression over all ord
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelsync.config import OrderConfig
@@ -17,7 +17,7 @@ from channelsync.functions.dates import (
     apply_cutoff,
     parse_requested_date,
 )
-from channelsync.functions.ordered import next_at_or_after
+from channelsync.functions.ordered import next_at_or_after, running_totals
 
 ORDER_KEY = ["message_id", "client_order_ref"]
 
@@ -32,8 +32,11 @@ HEADER_FIELDS = [
 ]
 
 
-def order_headers(lines: DataFrame) -> DataFrame:
-    """One header per (message_id, client_order_ref) from its lowest line, plus its last SKU."""
+def order_headers(lines: DataFrame, *also: Column) -> DataFrame:
+    """One header per (message_id, client_order_ref) from its lowest line, plus its last SKU.
+
+    ``also`` names further aggregates over an order's lines.
+    """
     line_value = F.col("qty") * F.col("price")
     agg = lines.groupBy(*ORDER_KEY).agg(
         F.min("received_at").alias("received_at"),
@@ -44,6 +47,7 @@ def order_headers(lines: DataFrame) -> DataFrame:
         F.max_by("sku", "line_no").alias("last_sku"),
         F.count_if(line_value.isNull()).alias("__unpriced"),
         F.sum(line_value).alias("value_sum"),
+        *also,
     )
     return agg.select(
         *ORDER_KEY,
@@ -55,6 +59,7 @@ def order_headers(lines: DataFrame) -> DataFrame:
         "last_sku",
         F.when(F.col("__unpriced") == 0, F.col("value_sum")).alias("order_value"),
         "value_sum",
+        *agg.columns[agg.columns.index("value_sum") + 1 :],
     )
 
 
@@ -79,7 +84,7 @@ def products_by_sku(products: DataFrame) -> DataFrame:
 
 
 def order_line_products(lines: DataFrame, products: DataFrame, cfg: OrderConfig = OrderConfig()) -> DataFrame:
-    """Each line's product (by exact SKU), fulfilment route and line status."""
+    """The lines with their product (by exact SKU), fulfilment route and line status."""
     joined = lines.join(products_by_sku(products), "sku", "left")
     route = F.when(F.col("brand") == cfg.special_brand, F.lit(cfg.special_route_id).cast("bigint")).otherwise(
         F.col("sale_route_id")
@@ -90,17 +95,11 @@ def order_line_products(lines: DataFrame, products: DataFrame, cfg: OrderConfig
         .otherwise("ok")
     )
     return joined.select(
-        "message_id",
-        "line_no",
-        "client_order_ref",
-        "received_at",
-        "sku",
+        *lines.columns,
         "product_id",
         F.when(F.col("product_id").isNotNull(), route).alias("route_id"),
         "brand",
         "supply_class",
-        "qty",
-        "price",
         status.alias("line_status"),
     )
 
@@ -148,25 +147,29 @@ def delivery_rule(title, rules) -> tuple:
     return carrier, lead
 
 
-def order_delivery_class(headers: DataFrame, line_products: DataFrame, cfg: OrderConfig = OrderConfig()) -> DataFrame:
-    """Carrier and lead days from the shipping title; the last line's brand can override the lead."""
-    last = line_products.select(
-        "message_id",
-        F.col("line_no").alias("last_line_no"),
-        F.col("brand").alias("__brand"),
-        F.col("supply_class").alias("__class"),
+def orders_to_check(line_products: DataFrame, cfg: OrderConfig = OrderConfig()) -> DataFrame:
+    """The header of each order with its delivery method and the first line that can't be taken.
+
+    carrier_ref and lead_days come from the shipping title; the last line's brand can override
+    the lead. All of it is gathered in one pass over the lines.
+    """
+    bad = F.when(F.col("line_status") != "ok", F.struct("line_no", "line_status"))
+    headers = order_headers(
+        line_products,
+        F.max_by(F.struct("brand", "supply_class"), "line_no").alias("__last"),
+        F.min(bad).alias("__bad"),
     )
     carrier, lead = delivery_rule(F.col("shipping_title"), cfg.delivery_rules)
-    special = F.when(F.col("__class") == "manufactured", cfg.special_lead_manufactured).otherwise(
+    special = F.when(F.col("__last.supply_class") == "manufactured", cfg.special_lead_manufactured).otherwise(
         cfg.special_lead_other
     )
-    return headers.join(last, ["message_id", "last_line_no"], "left").select(
-        *ORDER_KEY,
+    is_special = F.coalesce(F.col("__last.brand") == cfg.special_brand, F.lit(False))
+    return headers.select(
+        *[c for c in headers.columns if not c.startswith("__")],
         carrier.cast("string").alias("carrier_ref"),
-        F.when(F.coalesce(F.col("__brand") == cfg.special_brand, F.lit(False)), special)
-        .otherwise(lead)
-        .cast("int")
-        .alias("lead_days"),
+        F.when(is_special, special).otherwise(lead).cast("int").alias("lead_days"),
+        F.col("__bad.line_no").cast("int").alias("bad_line_no"),
+        F.col("__bad.line_status").alias("bad_line_status"),
     )
 
 
@@ -179,14 +182,8 @@ def partners_by_ref(partners: DataFrame) -> DataFrame:
     )
 
 
-def order_verdicts(
-    headers: DataFrame,
-    line_products: DataFrame,
-    delivery: DataFrame,
-    partners: DataFrame,
-    accepted: DataFrame | None = None,
-) -> DataFrame:
-    """Confirm each order or give its first failing check.
+def order_verdicts(orders: DataFrame, partners: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
+    """Confirm each of the orders of ``orders_to_check`` or give its first failing check.
 
     The duplicate rule needs the other checks first: an order is a duplicate when an
     earlier order (by received_at, then message_id) with the same partner and reference
@@ -195,21 +192,14 @@ def order_verdicts(
     confirmed by earlier runs (partner_id, client_order_ref); any of them makes a new
     order with the same key a duplicate.
     """
-    bad_line = (
-        line_products.filter(F.col("line_status") != "ok")
-        .groupBy(*ORDER_KEY)
-        .agg(F.min_by(F.struct("line_status", "line_no"), "line_no").alias("__bad"))
-    )
     requested_ok = (F.col("commitment_date") == "") | (
         F.col("commitment_date").rlike(REQUESTED_DATE_PATTERN) & parse_requested_date(F.col("commitment_date")).isNotNull()
     )
     checked = (
-        headers.join(partners_by_ref(partners), "account", "left")
-        .join(bad_line, ORDER_KEY, "left")
-        .join(delivery, ORDER_KEY, "left")
+        orders.join(partners_by_ref(partners), "account", "left")
         .withColumn(
             "__own",
-            F.when(F.col("__bad").isNotNull(), F.col("__bad.line_status"))
+            F.when(F.col("bad_line_status").isNotNull(), F.col("bad_line_status"))
             .when(F.col("carrier_ref").isNull(), "no_delivery_type")
             .when(~requested_ok, "bad_requested_date")
             .when(F.coalesce(F.col("value_sum") == 0, F.lit(False)), "zero_value"),
@@ -237,23 +227,18 @@ def order_verdicts(
         "partner_id",
         F.when(F.col("reason").isNull(), "confirmed").otherwise("rejected").alias("status"),
         "reason",
-        F.when(F.col("reason").isin("unknown_product", "bad_quantity"), F.col("__bad.line_no"))
-        .cast("int")
-        .alias("bad_line_no"),
+        F.when(F.col("reason").isin("unknown_product", "bad_quantity"), F.col("bad_line_no")).alias("bad_line_no"),
     )
 
 
-def promised_dates(
-    headers: DataFrame, delivery: DataFrame, shortages: DataFrame, cfg: OrderConfig = OrderConfig()
-) -> DataFrame:
+def promised_dates(orders: DataFrame, shortages: DataFrame, cfg: OrderConfig = OrderConfig()) -> DataFrame:
     """Cutoff, back-order date, business-day lead time, then the requested date if later."""
     backorder = shortages.groupBy(*ORDER_KEY).agg(F.max("next_po_at").alias("__po"))
-    orders = headers.join(delivery.filter(F.col("lead_days").isNotNull()), ORDER_KEY).join(
-        backorder, ORDER_KEY, "left"
-    )
     start = apply_cutoff(F.col("received_at"), cfg.cutoff)
     staged = (
-        orders.withColumn("start_at", start)
+        orders.filter(F.col("lead_days").isNotNull())
+        .join(backorder, ORDER_KEY, "left")
+        .withColumn("start_at", start)
         .withColumn("backorder_at", F.greatest("start_at", "__po"))
         .withColumn("computed_at", add_business_days(F.col("backorder_at"), F.col("lead_days")))
         .withColumn("requested_at", parse_requested_date(F.col("commitment_date")))
@@ -288,6 +273,22 @@ def _address_key() -> list:
     return [F.lower(F.col("contact")), F.col("postcode"), F.col("company"), F.col("street"), F.col("phone")]
 
 
+# What a new delivery address takes from the header of the order that creates it.
+ADDRESS_FIELDS = ["contact", "company", "street", "street2", "city", "state", "postcode", "country", "phone", "mobile", "email"]
+
+
+def with_created_addresses(partners: DataFrame, created: DataFrame) -> DataFrame:
+    """The partners' address columns, and those of the addresses that earlier imports created."""
+    columns = ["partner_id", "type", "is_direct", "company_name", "street", "phone", "name", "zip"]
+    return partners.select(*columns).unionByName(
+        created.select(
+            F.col("address_id").alias("partner_id"), F.lit("delivery").alias("type"), F.lit(True).alias("is_direct"),
+            F.col("company").alias("company_name"), "street", "phone", F.col("contact").alias("name"),
+            F.col("postcode").alias("zip"),
+        )
+    )
+
+
 def delivery_addresses(partners: DataFrame) -> DataFrame:
     return partners.filter((F.col("type") == "delivery") & F.col("is_direct")).select(
         F.col("partner_id").alias("address_id"),
@@ -327,18 +328,16 @@ def delivery_address_links(verdicts: DataFrame, headers: DataFrame, partners: Da
 def new_delivery_addresses(links: DataFrame) -> DataFrame:
     """One address to create per distinct missed key, from the earliest order's header."""
     new = links.filter(F.col("is_new"))
-    fields = ["contact", "company", "street", "street2", "city", "state", "postcode", "country", "phone", "mobile", "email"]
     return new.groupBy("new_address_key").agg(
-        F.min_by(F.struct(*fields), F.struct("received_at", "message_id", "first_line_no")).alias("__a"),
+        F.min_by(F.struct(*ADDRESS_FIELDS), F.struct(*ARRIVAL)).alias("__a"),
         F.count(F.lit(1)).alias("orders"),
-    ).select("new_address_key", *[F.col("__a")[c].alias(c) for c in fields], "orders")
+    ).select("new_address_key", *[F.col("__a")[c].alias(c) for c in ADDRESS_FIELDS], "orders")
 
 
 def assemble_orders(
     verdicts: DataFrame,
-    headers: DataFrame,
+    orders: DataFrame,
     line_products: DataFrame,
-    delivery: DataFrame,
     promised: DataFrame,
     links: DataFrame,
     cfg: OrderConfig = OrderConfig(),
@@ -363,16 +362,14 @@ def assemble_orders(
         )
     )
     return (
-        confirmed.join(headers.select(*ORDER_KEY, "shipping_price", "delivery_instructions"), ORDER_KEY)
-        .join(delivery.select(*ORDER_KEY, "carrier_ref"), ORDER_KEY, "left")
+        confirmed.join(orders.select(*ORDER_KEY, "shipping_price", "delivery_instructions", "carrier_ref"), ORDER_KEY)
         .join(promised.select(*ORDER_KEY, "promised_at"), ORDER_KEY, "left")
-        .join(links.select(*ORDER_KEY, "address_id", "new_address_key"), ORDER_KEY, "left")
+        .join(links.select(*ORDER_KEY, "address_id"), ORDER_KEY, "left")
         .join(lines, ORDER_KEY, "left")
         .select(
             *ORDER_KEY,
             "partner_id",
             F.col("address_id").alias("shipping_address_id"),
-            "new_address_key",
             "promised_at",
             F.lit(cfg.origin).alias("origin"),
             F.col("client_order_ref").alias("external_id"),
@@ -384,14 +381,10 @@ def assemble_orders(
     )
 
 
-def delivery_charges(verdicts: DataFrame, headers: DataFrame, delivery: DataFrame) -> DataFrame:
+def delivery_charges(verdicts: DataFrame, orders: DataFrame) -> DataFrame:
     """One shipping charge per confirmed order: its carrier and the first line's price."""
     confirmed = verdicts.filter(F.col("status") == "confirmed").select(*ORDER_KEY)
-    return (
-        confirmed.join(headers.select(*ORDER_KEY, "shipping_price"), ORDER_KEY)
-        .join(delivery.select(*ORDER_KEY, "carrier_ref"), ORDER_KEY, "left")
-        .select(*ORDER_KEY, "carrier_ref", "shipping_price")
-    )
+    return orders.join(confirmed, ORDER_KEY, "left_semi").select(*ORDER_KEY, "carrier_ref", "shipping_price")
 
 
 def order_reject_summary(verdicts: DataFrame, headers: DataFrame) -> DataFrame:
@@ -493,7 +486,7 @@ def sequential_address_creation(links: DataFrame, order: tuple[str, ...] = ARRIV
     return existing.unionByName(created_new)
 
 
-def promise_lead_summary(promised: DataFrame, delivery: DataFrame, verdicts: DataFrame) -> DataFrame:
+def promise_lead_summary(promised: DataFrame, orders: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per delivery method, for confirmed orders: how promise dates were formed.
 
     orders counts them; backordered counts promises pushed past the start by a purchase
@@ -503,7 +496,7 @@ def promise_lead_summary(promised: DataFrame, delivery: DataFrame, verdicts: Dat
     confirmed = verdicts.filter(F.col("status") == "confirmed").select(*ORDER_KEY)
     rows = (
         promised.join(confirmed, ORDER_KEY, "left_semi")
-        .join(delivery.select(*ORDER_KEY, "carrier_ref"), ORDER_KEY)
+        .join(orders.select(*ORDER_KEY, "carrier_ref"), ORDER_KEY)
         .withColumn("__days", F.datediff(F.to_date("promised_at"), F.to_date("start_at")))
     )
     return rows.groupBy("carrier_ref").agg(
@@ -514,3 +507,52 @@ def promise_lead_summary(promised: DataFrame, delivery: DataFrame, verdicts: Dat
         F.max("__days").cast("int").alias("max_days"),
         F.avg("__days").alias("avg_days"),
     )
+
+
+def fulfilment_forecast(
+    verdicts: DataFrame, line_products: DataFrame, atp: DataFrame, purchase_orders: DataFrame, promised: DataFrame
+) -> DataFrame:
+    """When stock, then inbound purchases cover each stocked line of confirmed orders.
+
+    The lines of a product queue in order of arrival, and ``needed`` is the quantity up to and
+    including a line. ``source`` is 'stock', 'inbound' (``ready_at`` is the earliest due date at
+    which stock and purchases suffice) or 'none'. Queues and purchases are summed over range
+    partitions, so many tasks share a product that most orders want.
+    """
+    level = "decimal(38,3)"
+    confirmed = verdicts.filter(F.col("status") == "confirmed").select(*ORDER_KEY)
+    lines = (
+        line_products.filter(F.col("supply_class") == "stocked")
+        .join(confirmed, ORDER_KEY, "left_semi")
+        .select(*ORDER_KEY, "line_no", "received_at", "product_id", "qty")
+    )
+    queue = running_totals(lines, ["product_id"], ["received_at", "message_id", "line_no"], {"needed": "qty"})
+    queue = queue.join(atp, "product_id", "left").withColumn(
+        "__gap", (F.col("needed") - F.coalesce("available", F.lit(0))).cast(level)
+    )
+    arrivals = purchase_orders.filter(F.col("due_at").isNotNull()).groupBy("product_id", "due_at").agg(
+        F.sum("product_qty").alias("arrives")
+    )
+    supply = running_totals(arrivals, ["product_id"], ["due_at"], {"supplied": "arrives"})
+    supply = supply.withColumn("supplied", F.col("supplied").cast(level))
+    ready = next_at_or_after(
+        queue.filter(F.col("__gap") > 0), supply, "product_id", "__gap", "supplied", "ready_at", value="due_at"
+    )
+    source = F.when(F.col("__gap") <= 0, "stock").when(F.col("ready_at").isNotNull(), "inbound").otherwise("none")
+    return (
+        queue.join(ready, ["product_id", "__gap"], "left")
+        .join(promised.select(*ORDER_KEY, "promised_at"), ORDER_KEY, "left")
+        .withColumn("source", source)
+        .select(
+            "message_id",
+            F.col("line_no").cast("int").alias("line_no"),
+            "client_order_ref",
+            "product_id",
+            "qty",
+            F.col("needed").cast("decimal(28,3)").alias("needed"),
+            "source",
+            "ready_at",
+            "promised_at",
+            F.coalesce((F.col("source") == "none") | (F.col("ready_at") > F.col("promised_at")), F.lit(False)).alias("late"),
+        )
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelsync.config import ROUTE_PRICE_REQUEST, PriceConfig
-from channelsync.functions.ordered import positions_within
+from channelsync.functions.ordered import positions_within, running_totals
 from channelsync.operators.orders import partners_by_ref
 
 INVALID_SKUS = ("", "NULL")
@@ -69,6 +69,7 @@ def price_targets(requests: DataFrame, partners: DataFrame, pricelists: DataFram
         F.when(F.col("__list_ok"), F.col("__list")).alias("pricelist_id"),
         F.when(F.col("reason").isNull(), F.col("__gid")).alias("company_gid"),
         "reason",
+        "received_at",
     )
 
 
@@ -115,8 +116,8 @@ def price_matrix(lines: DataFrame, verdicts: DataFrame, carriers: DataFrame) ->
         lines.join(publishable, "pricelist_id", "left_semi")
         .join(carriers.select("carrier_id", F.col("ref").alias("carrier_ref")), "carrier_id")
         .groupBy("pricelist_id", "sku", "carrier_ref")
-        .agg(F.min_by(F.struct("fixed_price", "line_id"), "line_id").alias("__w"))
-        .select("pricelist_id", "sku", "carrier_ref", F.col("__w.fixed_price").alias("price"), F.col("__w.line_id").alias("line_id"))
+        .agg(F.min_by(F.struct("fixed_price", "line_id", "write_date"), "line_id").alias("__w"))
+        .select("pricelist_id", "sku", "carrier_ref", F.col("__w.fixed_price").alias("price"), "__w.line_id", "__w.write_date")
     )
 
 
@@ -271,6 +272,41 @@ def price_gaps(manifest: DataFrame, matrix: DataFrame) -> DataFrame:
     )
 
 
+def stale_account_prices(accepted: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Accounts with prices that changed after the account's last published request.
+
+    A list's changes are counted once, as running totals over time, and each account reads its
+    answer there; the accounts of a list never meet all of its prices.
+    """
+    accounts = accepted.groupBy("partner_id", "pricelist_id").agg(F.max("received_at").alias("last_published_at"))
+    changes = matrix.filter(F.col("write_date").isNotNull())
+    prices = changes.groupBy("pricelist_id", F.col("write_date").alias("at")).agg(F.count(F.lit(1)).alias("prices"))
+    skus = (
+        changes.groupBy("pricelist_id", "sku").agg(F.max("write_date").alias("at"))
+        .groupBy("pricelist_id", "at").agg(F.count(F.lit(1)).alias("skus"))
+    )
+    asked = accounts.select("pricelist_id", F.col("last_published_at").alias("at")).distinct()
+    moments = (
+        prices.unionByName(skus, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
+        .groupBy("pricelist_id", "at").agg(F.sum("prices").alias("prices"), F.sum("skus").alias("skus"))
+    )
+    so_far = running_totals(moments, ["pricelist_id"], ["at"], {"__prices_then": "prices", "__skus_then": "skus"})
+    whole = changes.groupBy("pricelist_id").agg(
+        F.count(F.lit(1)).alias("__prices"), F.count_distinct("sku").alias("__skus"), F.max("write_date").alias("last_change_at")
+    )
+    return (
+        accounts.join(so_far.withColumnRenamed("at", "last_published_at"), ["pricelist_id", "last_published_at"])
+        .join(whole, "pricelist_id")
+        .filter(F.col("last_change_at") > F.col("last_published_at"))
+        .select(
+            "partner_id", "pricelist_id", "last_published_at",
+            (F.col("__prices") - F.col("__prices_then")).alias("changed_prices"),
+            (F.col("__skus") - F.col("__skus_then")).alias("changed_skus"),
+            "last_change_at",
+        )
+    )
+
+
 def approx_distinct_skus_per_list(price_lines: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact lines and a HyperLogLog estimate of distinct SKUs per list."""
     return (

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from channelsync.config import ROUTE_ORDERS, OrderConfig
 from channelsync.functions.ordered import positions_within
 from channelsync.operators import orders as ops
-from channelsync.plans.outputs import new_run_id, read_latest, write_run
+from channelsync.plans.outputs import RUN_INDEX, new_run_id, read_latest, write_run
 from channelsync.session import materialize, new_work_dir, path_exists
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
@@ -28,11 +28,13 @@ class OrderImport:
         cfg: OrderConfig = OrderConfig(),
         messages: DataFrame | None = None,
         accepted: DataFrame | None = None,
+        created: DataFrame | None = None,
     ):
         self.t = t
         self.cfg = cfg
         self.messages = messages if messages is not None else t.edi_messages
         self.accepted = accepted
+        self.created = created
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -40,7 +42,7 @@ class OrderImport:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return ops.order_headers(self.lines)
+        return ops.orders_to_check(self.line_products, self.cfg)
 
     @cached_property
     def line_products(self) -> DataFrame:
@@ -54,21 +56,20 @@ class OrderImport:
     def shortages(self) -> DataFrame:
         return ops.order_line_shortages(self.line_products, self.atp, self.t.purchase_orders)
 
-    @cached_property
-    def delivery(self) -> DataFrame:
-        return ops.order_delivery_class(self.headers, self.line_products, self.cfg)
-
     @cached_property
     def verdicts(self) -> DataFrame:
-        return ops.order_verdicts(self.headers, self.line_products, self.delivery, self.t.partners, self.accepted)
+        return ops.order_verdicts(self.headers, self.t.partners, self.accepted)
 
     @cached_property
     def promised(self) -> DataFrame:
-        return ops.promised_dates(self.headers, self.delivery, self.shortages, self.cfg)
+        return ops.promised_dates(self.headers, self.shortages, self.cfg)
 
     @cached_property
     def links(self) -> DataFrame:
-        return ops.delivery_address_links(self.verdicts, self.headers, self.t.partners)
+        known = self.t.partners
+        if self.created is not None:
+            known = ops.with_created_addresses(known, self.created)
+        return ops.delivery_address_links(self.verdicts, self.headers, known)
 
     @cached_property
     def notes(self) -> DataFrame:
@@ -77,53 +78,43 @@ class OrderImport:
     @cached_property
     def orders(self) -> DataFrame:
         return ops.assemble_orders(
-            self.verdicts, self.headers, self.line_products, self.delivery, self.promised, self.links, self.cfg
+            self.verdicts, self.headers, self.line_products, self.promised, self.links, self.cfg
         )
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return self.verdicts.filter(F.col("status") == "rejected").select(*ORDER_KEY, "reason")
+        return self.verdicts.filter(F.col("status") == "rejected").select(*ORDER_KEY, "partner_id", "reason")
 
     @cached_property
     def charges(self) -> DataFrame:
-        return ops.delivery_charges(self.verdicts, self.headers, self.delivery)
-
-    def materialize(self, work_dir: str) -> "OrderImport":
-        """Write the shared stages (lines, headers, line products, verdicts) once."""
-        self.lines = materialize(self.lines, f"{work_dir}/lines")
-        self.headers = materialize(self.headers, f"{work_dir}/headers")
-        self.line_products = materialize(self.line_products, f"{work_dir}/line_products")
-        self.verdicts = materialize(self.verdicts, f"{work_dir}/verdicts")
+        return ops.delivery_charges(self.verdicts, self.headers)
+
+    def materialize(self, work_dir: str, *stages: str) -> OrderImport:
+        """Write the named stages once, so that messages aren't read again for each use of them."""
+        for stage in stages or ("line_products", "headers", "verdicts"):
+            setattr(self, stage, materialize(getattr(self, stage), f"{work_dir}/{stage}"))
         return self
 
-    def write_new_addresses(self, addresses_path: str, prior_addresses: DataFrame | None = None) -> DataFrame:
-        """Write the addresses this import creates and return the ids of all created keys.
+    def place_addresses(self, addresses_path: str, work_dir: str) -> None:
+        """Write the delivery addresses that this import creates, and link its orders to them.
 
-        Keys already created by an earlier run (``prior_addresses``) keep their ids; new
-        keys are numbered after the highest partner or address id.
+        Orders create addresses one after another, so a later one may use the address of an
+        earlier one. New ids follow the highest partner or address id, in order of creation.
         """
-        spark = self.t.spark
-        new = ops.new_delivery_addresses(self.links)
+        self.materialize(work_dir, "links")
+        used = materialize(ops.sequential_address_creation(self.links), f"{work_dir}/address_use")
         floor = self.t.partners.agg(F.max("partner_id")).first()[0] or 0
-        if prior_addresses is not None:
-            new = new.join(prior_addresses.select("new_address_key"), "new_address_key", "left_anti")
-            floor = max(floor, prior_addresses.agg(F.max("address_id")).first()[0] or 0)
-        numbered = positions_within(new, [], ["new_address_key"], "__pos")
+        if self.created is not None:
+            floor = max(floor, self.created.agg(F.max("address_id")).first()[0] or 0)
+        creators = used.filter("creates_address").select(*ORDER_KEY, "created_address_key")
+        new = self.links.select(*ORDER_KEY, "received_at", "first_line_no", *ops.ADDRESS_FIELDS).join(creators, ORDER_KEY)
+        numbered = positions_within(new, [], list(ops.ARRIVAL), "__pos")
         numbered.withColumn("address_id", (F.lit(floor) + 1 + F.col("__pos")).cast("bigint")).drop("__pos").write.mode(
             "overwrite"
         ).parquet(addresses_path)
-        ids = spark.read.parquet(addresses_path).select("new_address_key", "address_id")
-        if prior_addresses is not None:
-            ids = ids.unionByName(prior_addresses.select("new_address_key", "address_id"))
-        return ids
-
-    def orders_with_new_ids(self, addresses_path: str, prior_addresses: DataFrame | None = None) -> DataFrame:
-        """Write the addresses this import creates and return orders linked to them."""
-        ids = self.write_new_addresses(addresses_path, prior_addresses).withColumnRenamed("address_id", "__new_id")
-        return (
-            self.orders.join(ids, "new_address_key", "left")
-            .withColumn("shipping_address_id", F.coalesce("shipping_address_id", "__new_id"))
-            .drop("__new_id", "new_address_key")
+        ids = self.t.spark.read.parquet(addresses_path).select("created_address_key", F.col("address_id").alias("__new_id"))
+        self.links = used.join(ids, "created_address_key", "left").select(
+            *ORDER_KEY, F.coalesce("address_id", "__new_id").alias("address_id")
         )
 
 
@@ -132,8 +123,8 @@ def write_import(
 ) -> dict[str, str]:
     """Import order messages beside what earlier runs stored in the same folder.
 
-    An order that another message's stored order has the key of is a duplicate, and
-    addresses that earlier runs created are used again. Writes orders, rejects, new
+    An order that another message's stored order has the key of is a duplicate, and orders
+    match the addresses that earlier runs created as they match those of partners. Writes orders, rejects, new
     addresses, notes, charges and quarantined records as run logs keyed by message (see
     ``outputs``), so importing a message again replaces its rows instead of doubling them.
     """
@@ -143,12 +134,14 @@ def write_import(
     messages = (t.edi_messages if messages is None else messages).filter(F.col("route") == ROUTE_ORDERS)
     stored = read_latest(spark, paths["orders"], stored_order_schema(t))
     accepted = stored.join(messages.select("message_id"), "message_id", "left_anti").select("partner_id", "client_order_ref")
-    imp = OrderImport(t, cfg, messages, accepted).materialize(f"{out_dir}/_stages/run_id={run_id}")
-    prior = None
+    created = None
     if path_exists(spark, paths["addresses"]):
-        prior = spark.read.parquet(paths["addresses"]).filter(F.col("run_id") != run_id).drop("run_id")
+        created = spark.read.parquet(paths["addresses"]).filter(F.col("run_id") != run_id)
+    stages = f"{out_dir}/_stages/run_id={run_id}"
+    imp = OrderImport(t, cfg, messages, accepted, created).materialize(stages)
+    imp.place_addresses(f'{paths["addresses"]}/run_id={run_id}', stages)
     outputs = {
-        "orders": imp.orders_with_new_ids(f'{paths["addresses"]}/run_id={run_id}', prior),
+        "orders": imp.orders,
         "rejects": imp.rejects,
         "notes": imp.notes,
         "charges": imp.charges,
@@ -160,7 +153,40 @@ def write_import(
 
 
 def stored_order_schema(t: Tables) -> StructType:
-    return OrderImport(t).orders.drop("new_address_key").schema
+    return OrderImport(t).orders.schema
+
+
+def write_new_messages(t: Tables, out_dir: str, messages: DataFrame) -> dict[str, str]:
+    """Import those of ``messages`` that no run has imported into the folder yet.
+
+    What earlier runs stored stays as it is, so running this again with the same messages
+    changes nothing.
+    """
+    new = messages
+    if path_exists(t.spark, f"{out_dir}/orders/{RUN_INDEX}"):
+        done = t.spark.read.parquet(f"{out_dir}/orders/{RUN_INDEX}").select("message_id")
+        new = messages.join(done, "message_id", "left_anti")
+    return write_import(t, out_dir, new)
+
+
+def stored_outcomes(t: Tables, out_dir: str, messages: DataFrame) -> DataFrame:
+    """What the imports stored for the orders of ``messages``: their verdict, date and address.
+
+    ``address_from`` is 'partners', 'this_run' (an order of ``messages`` created the address)
+    or 'earlier_run'.
+    """
+    spark, keys = t.spark, messages.select("message_id").distinct()
+    orders = read_latest(spark, f"{out_dir}/orders", stored_order_schema(t)).join(keys, "message_id", "left_semi")
+    rejects = read_latest(spark, f"{out_dir}/rejects", OrderImport(t).rejects.schema).join(keys, "message_id", "left_semi")
+    created = spark.read.parquet(f"{out_dir}/addresses").select("message_id", F.col("address_id").alias("shipping_address_id"))
+    created = created.join(keys.withColumn("__new", F.lit("this_run")), "message_id", "left").select(
+        "shipping_address_id", F.coalesce("__new", F.lit("earlier_run")).alias("__from")
+    )
+    confirmed = orders.join(created, "shipping_address_id", "left").select(
+        *ORDER_KEY, "partner_id", F.lit("confirmed").alias("status"), F.lit(None).cast("string").alias("reason"),
+        "promised_at", F.coalesce("__from", F.lit("partners")).alias("address_from"),
+    )
+    return confirmed.unionByName(rejects.withColumn("status", F.lit("rejected")), allowMissingColumns=True)
 
 
 # Named queries -------------------------------------------------------------------------
@@ -170,6 +196,11 @@ def _imp(spark: SparkSession, tables_dir: str) -> OrderImport:
     return OrderImport(Tables(spark, tables_dir))
 
 
+def _stored(spark: SparkSession, tables_dir: str, *stages: str) -> OrderImport:
+    """An import whose named stages are written first, as the query uses them more than once."""
+    return _imp(spark, tables_dir).materialize(new_work_dir(spark, "orders"), *stages)
+
+
 def parse_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _imp(spark, tables_dir).lines
 
@@ -179,11 +210,14 @@ def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _imp(spark, tables_dir).headers.drop("value_sum", "street2", "city", "state", "country", "mobile", "email")
+    headers = ops.order_headers(_imp(spark, tables_dir).lines)
+    return headers.drop("value_sum", "street2", "city", "state", "country", "mobile", "email")
 
 
 def order_line_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _imp(spark, tables_dir).line_products.drop("received_at", "qty", "price")
+    return _imp(spark, tables_dir).line_products.select(
+        "message_id", "line_no", "client_order_ref", "sku", "product_id", "route_id", "brand", "supply_class", "line_status"
+    )
 
 
 def available_to_promise(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,47 +225,53 @@ def available_to_promise(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_line_shortages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _imp(spark, tables_dir).shortages.drop("received_at")
+    return _stored(spark, tables_dir, "line_products").shortages.drop("received_at")
 
 
 def backorder_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _imp(spark, tables_dir).notes
+    return _stored(spark, tables_dir, "line_products", "headers").notes
 
 
 def order_delivery_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _imp(spark, tables_dir).delivery
+    return _imp(spark, tables_dir).headers.select(*ORDER_KEY, "carrier_ref", "lead_days")
 
 
 def order_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _imp(spark, tables_dir).verdicts
+    return _stored(spark, tables_dir, "headers").verdicts
 
 
 def promised_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _imp(spark, tables_dir).promised
+    return _stored(spark, tables_dir, "line_products").promised
 
 
 def delivery_address_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the delivery addresses that orders need and return the orders' links."""
-    work, imp = new_work_dir(spark, "address_links"), _imp(spark, tables_dir)
-    imp.links = materialize(imp.links, f"{work}/links")
-    imp.write_new_addresses(f"{work}/addresses")
+    work = new_work_dir(spark, "address_links")
+    imp = _imp(spark, tables_dir).materialize(work, "headers", "links")
+    ops.new_delivery_addresses(imp.links).write.parquet(f"{work}/addresses")
     return imp.links.select(*ORDER_KEY, "address_id", "is_new")
 
 
 def delivery_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _imp(spark, tables_dir).charges
+    return _stored(spark, tables_dir, "headers").charges
 
 
 def order_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    imp = _imp(spark, tables_dir)
+    imp = _stored(spark, tables_dir, "headers")
     return ops.order_reject_summary(imp.verdicts, imp.headers)
 
 
 def order_demand_vs_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    imp = _imp(spark, tables_dir)
+    imp = _stored(spark, tables_dir, "line_products", "headers")
     return ops.order_demand_vs_stock(imp.verdicts, imp.line_products, imp.atp)
 
 
+def order_fulfilment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When stock and purchases cover each stocked line of confirmed orders, first come first served."""
+    imp = _stored(spark, tables_dir)
+    return ops.fulfilment_forecast(imp.verdicts, imp.line_products, imp.atp, imp.t.purchase_orders, imp.promised)
+
+
 def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the import job and return the orders it wrote."""
     t = Tables(spark, tables_dir)
@@ -242,12 +282,20 @@ def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def import_new_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the newly received messages beside the imported older ones; their orders' outcomes."""
+    t, store = Tables(spark, tables_dir), new_work_dir(spark, "import_new_orders")
+    write_import(t, store)
+    new = t.new_messages.filter(F.col("route") == ROUTE_ORDERS).join(t.edi_messages, "message_id", "left_anti")
+    write_new_messages(t, store, new)
+    return stored_outcomes(t, store, new)
+
+
 def sequential_address_creation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The address that each confirmed order uses or creates, order by order."""
-    links = materialize(_imp(spark, tables_dir).links, f'{new_work_dir(spark, "address_links")}/links')
-    return ops.sequential_address_creation(links)
+    return ops.sequential_address_creation(_stored(spark, tables_dir, "headers", "links").links)
 
 
 def promise_lead_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    imp = _imp(spark, tables_dir)
-    return ops.promise_lead_summary(imp.promised, imp.delivery, imp.verdicts)
+    imp = _stored(spark, tables_dir, "line_products", "headers")
+    return ops.promise_lead_summary(imp.promised, imp.headers, imp.verdicts)

@@ -49,6 +49,6 @@ def skipped_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_payment_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    imp = OrderImport(t)
+    imp = OrderImport(t).materialize(new_work_dir(spark, "order_payments"), "line_products", "headers")
     payments = ops.import_payments(msg.parse_payment_lines(t.edi_messages), t.partners, t.currencies)
     return ops.order_payment_match(imp.orders, payments)

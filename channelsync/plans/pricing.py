@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from channelsync.config import ROUTE_PRICE_REQUEST, PriceConfig
 from channelsync.operators import pricing as ops
 from channelsync.plans.outputs import new_run_id, read_latest, write_run
-from channelsync.session import new_work_dir
+from channelsync.session import materialize, new_work_dir
 from channelsync.sources.tables import Tables
 
 
@@ -81,7 +81,7 @@ def pricelist_sku_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pub(spark, tables_dir).targets
+    return _pub(spark, tables_dir).targets.drop("received_at")
 
 
 def price_list_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def price_list_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pub(spark, tables_dir).matrix
+    return _pub(spark, tables_dir).matrix.drop("write_date")
 
 
 def price_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,6 +118,13 @@ def price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.price_gaps(pub.manifest, pub.matrix)
 
 
+def stale_account_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose price list changed after their last publication."""
+    pub = _pub(spark, tables_dir)
+    pub.matrix = materialize(pub.matrix, f'{new_work_dir(spark, "stale_prices")}/matrix')
+    return ops.stale_account_prices(ops.accepted_requests(pub.targets, pub.verdicts), pub.matrix)
+
+
 def approx_distinct_skus_per_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.approx_distinct_skus_per_list(t.price_lines, t.products)

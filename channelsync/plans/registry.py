@@ -37,6 +37,8 @@ QUERIES = {
     "order_demand_vs_stock": orders.order_demand_vs_stock,
     "sequential_address_creation": orders.sequential_address_creation,
     "promise_lead_summary": orders.promise_lead_summary,
+    "order_fulfilment_forecast": orders.order_fulfilment_forecast,
+    "import_new_orders": orders.import_new_orders,
     # payments
     "parse_payment_lines": payments.parse_payment_lines,
     "import_payments": payments.import_payments,
@@ -52,6 +54,7 @@ QUERIES = {
     "publish_prices": pricing.publish_prices,
     "price_rejects": pricing.price_rejects,
     "price_gaps": pricing.price_gaps,
+    "stale_account_prices": pricing.stale_account_prices,
     "approx_distinct_skus_per_list": pricing.approx_distinct_skus_per_list,
     # catalogue and channel lookups
     "sku_quality_report": catalogue.sku_quality_report,

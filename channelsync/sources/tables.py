@@ -25,6 +25,7 @@ TABLE_NAMES = (
     "edi_messages",
     "purchase_orders",
     "write_responses",
+    "new_messages",
 )
 
 

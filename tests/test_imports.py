@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from channelsync.plans.orders import stored_order_schema, write_import
+from channelsync.operators.orders import sequential_address_creation
+from channelsync.plans.orders import OrderImport, stored_order_schema, stored_outcomes, write_import, write_new_messages
 from channelsync.plans.outputs import read_latest
 from channelsync.session import new_work_dir
 from channelsync.sources.tables import Tables
@@ -31,3 +32,34 @@ def test_imports_in_two_parts_with_a_repeat(spark):
     ids = addresses.select("address_id").distinct()
     assert addresses.count() == ids.count() == once.count() > 0
     assert ids.join(t.partners, F.col("address_id") == F.col("partner_id"), "left_semi").isEmpty()
+
+
+def test_new_messages_are_imported_beside_older_ones(spark, sf_mid):
+    """The outcome is that of one import of all messages, and a repeated run changes nothing."""
+    t = Tables(spark, sf_mid)
+    store = new_work_dir(spark, "import_new")
+    write_import(t, store)
+    before = spark.read.parquet(f"{store}/orders").collect()
+    write_new_messages(t, store, t.new_messages)
+    got = stored_outcomes(t, store, t.new_messages).collect()
+    write_new_messages(t, store, t.new_messages)
+    assert sorted(map(str, stored_outcomes(t, store, t.new_messages).collect())) == sorted(map(str, got))
+    assert {str(r) for r in before} <= {str(r) for r in spark.read.parquet(f"{store}/orders").collect()}
+    addresses = spark.read.parquet(f"{store}/addresses")
+    assert addresses.count() == addresses.select("address_id").distinct().count()
+
+    both = OrderImport(t, messages=t.edi_messages.unionByName(t.new_messages)).materialize(new_work_dir(spark, "import_both"))
+    new_ids = {r.message_id for r in t.new_messages.select("message_id").collect()}
+    places = {
+        (r.message_id, r.client_order_ref): "partners" if r.address_id else "this_run" if r.creator_message_id in new_ids else "earlier_run"
+        for r in sequential_address_creation(both.links).collect()
+    }
+    verdicts = both.verdicts.join(both.promised, ["message_id", "client_order_ref"], "left").collect()
+    want = {
+        (r.message_id, r.client_order_ref): (r.partner_id, r.status, r.reason, r.promised_at, places[r.message_id, r.client_order_ref])
+        if r.status == "confirmed" else (r.partner_id, r.status, r.reason, None, None)
+        for r in verdicts if r.message_id in new_ids
+    }
+    found = {(r.message_id, r.client_order_ref): (r.partner_id, r.status, r.reason, r.promised_at, r.address_from) for r in got}
+    assert found == want and len(got) == len(want) > 0
+    assert {"partners", "earlier_run", "this_run", None} == {r.address_from for r in got}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from channelsync.functions.ordered import max_before, next_at_or_after, positions_within
+from channelsync.functions.ordered import max_before, next_at_or_after, positions_within, running_totals
 
 
 def test_positions_within_skewed_groups(spark):
@@ -66,3 +66,15 @@ def test_positions_consistent_when_branches_read_different_columns(spark):
             want[uid] = i
     got = {r.uid: r.pos for r in numbered.select("uid", "pos").collect()}
     assert got == want
+
+
+def test_running_totals_of_skewed_groups(spark):
+    rng = random.Random(13)
+    rows = [(1 if rng.random() < 0.7 else rng.randint(2, 9), i, rng.randint(-5, 50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp int, at int, n int")
+    got = {r.at: r.so_far for r in running_totals(df, ["grp"], ["at"], {"so_far": "n"}, partitions=7).collect()}
+    sums = {}
+    for grp, at, n in rows:
+        sums[grp] = sums.get(grp, 0) + n
+        assert got[at] == sums[grp]
+    assert len(got) == len(rows)

@@ -69,7 +69,7 @@ def test_orders_stream_over_batches_matches_batch_import(spark):
     t = Tables(spark, tables_dir)
     landing = _land(spark, tables_dir, "edi_messages", ["received_at", "message_id"], 3)
     out = new_work_dir(spark, "orders_stream_test")
-    schema = OrderImport(t).orders.drop("new_address_key").schema
+    schema = OrderImport(t).orders.schema
     jobs.stream_orders_job(spark, tables_dir, out, max_files=1, arrivals_dir=landing)
     _rerun_last_batch(f"{out}/_checkpoint")
     jobs.stream_orders_job(spark, tables_dir, out, max_files=1, arrivals_dir=landing)
