@@ -151,7 +151,9 @@ def classify_write_responses(responses: DataFrame) -> DataFrame:
     """Label stored write answers as success or with the channel's error text.
 
     ``responses`` has (response_id, kind, message_id, key, status_code, body); ``kind`` is
-    'stock_adjustment' or 'price_document'. Every stored answer gets a row.
+    'stock_adjustment' or 'price_document'. Every stored answer gets a row. ``outcome`` is 'ok',
+    'http_error', 'no_data', 'invalid_json', 'errors' (the request failed) or 'user_errors' (its
+    content was refused).
     """
     schema = (
         "errors array<struct<message: string>>, data map<string, struct<"
@@ -164,20 +166,25 @@ def classify_write_responses(responses: DataFrame) -> DataFrame:
     user_error = F.get(payload["userErrors"], 0)["message"]
     has_errors = F.coalesce(F.size(doc["errors"]) > 0, F.lit(False))
     has_user_errors = F.coalesce(F.size(payload["userErrors"]) > 0, F.lit(False))
-    stock_message = (
-        F.when(F.col("status_code") != 200, F.concat(F.lit("HTTP "), F.col("status_code").cast("string")))
-        .when(~valid | doc["data"].isNull() & ~has_errors, "No data")
-        .when(has_errors, F.coalesce(first_error, F.lit("error")))
-        .when(has_user_errors, F.coalesce(user_error, F.lit("user error")))
+    adjustment = F.col("kind") == "stock_adjustment"
+    outcome = (
+        F.when(adjustment & (F.col("status_code") != 200), "http_error")
+        .when(adjustment & (~valid | doc["data"].isNull() & ~has_errors), "no_data")
+        .when(~valid, "invalid_json")
+        .when(has_errors, "errors")
+        .when(has_user_errors, "user_errors")
+        .otherwise("ok")
     )
-    price_message = (
-        F.when(~valid, "Invalid JSON")
-        .when(has_errors, F.coalesce(first_error, F.lit("error")))
-        .when(has_user_errors, F.coalesce(user_error, F.lit("user error")))
+    message = (
+        F.when(F.col("outcome") == "http_error", F.concat(F.lit("HTTP "), F.col("status_code").cast("string")))
+        .when(F.col("outcome") == "no_data", "No data")
+        .when(F.col("outcome") == "invalid_json", "Invalid JSON")
+        .when(F.col("outcome") == "errors", F.coalesce(first_error, F.lit("error")))
+        .when(F.col("outcome") == "user_errors", F.coalesce(user_error, F.lit("user error")))
+        .otherwise("Success")
     )
-    message = F.when(F.col("kind") == "stock_adjustment", stock_message).otherwise(price_message)
-    return responses.select(
-        "response_id", "kind", "message_id", "key", "status_code", message.isNull().alias("ok"), F.coalesce(message, F.lit("Success")).alias("message")
+    return responses.withColumn("outcome", outcome).select(
+        "response_id", "kind", "message_id", "key", "status_code", (F.col("outcome") == "ok").alias("ok"), message.alias("message"), "outcome"
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from channelsync.plans import catalogue, orders, payments, pricing, queue, reconcile, stock
+from channelsync.plans import catalogue, orders, payments, pricing, queue, reconcile, resend, stock
 from channelsync.streaming import jobs as streams
 
 QUERIES = {
@@ -73,6 +73,7 @@ QUERIES = {
     "audit_log_compact": reconcile.audit_log_compact,
     "stock_drift_summary": reconcile.stock_drift_summary,
     "message_outbox": reconcile.message_outbox,
+    "resend_failed_writes": resend.resend_failed_writes,
     # streams
     "stream_reconcile": streams.stream_reconcile,
     "stream_orders": streams.stream_orders,

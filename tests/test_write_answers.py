@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+from collections import defaultdict
 
-from channelsync.plans.reconcile import classify_write_responses
+from channelsync.plans.pricing import PricePublication
+from channelsync.plans.reconcile import Reconciliation, classify_write_responses
+from channelsync.plans.resend import resend_failed_writes
+from channelsync.sources.tables import Tables
 
 
 def _expected(kind: str, status: int, body: str) -> str:
@@ -36,3 +40,20 @@ def test_labels_match_reading_each_answer(spark, sf_mid):
         a = answers[row.response_id]
         want = _expected(a.kind, a.status_code, a.body)
         assert row.message == want and row.ok == (want == "Success")
+
+
+def test_refused_writes_are_sent_again_unless_one_answer_was_a_success(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    answers = defaultdict(list)
+    for r in classify_write_responses(spark, sf_mid).collect():
+        answers[r.kind, r.message_id, r.key].append(r)
+    writes = {("stock_adjustment", r.message_id, str(r.batch_no)): r.payload for r in Reconciliation(t).batches.collect()}
+    writes |= {("price_document", r.message_id, r.key): r.value for r in PricePublication(t).documents.collect()}
+    want = {}
+    for write, given in answers.items():
+        if write in writes and not any(a.ok for a in given):
+            last = max(given, key=lambda a: a.response_id)
+            want[write] = (len(given), last.outcome, last.message, json.loads(writes[write]))
+    got = resend_failed_writes(spark, sf_mid).collect()
+    assert {(r.kind, r.message_id, r.key): (r.attempts, r.last_outcome, r.last_message, json.loads(r.payload)) for r in got} == want
+    assert len(got) == len(want) > 0
