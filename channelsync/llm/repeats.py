@@ -118,20 +118,46 @@ def units(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield row[head], place[head], n, grams[sample[head]], own, windows[at], cores[core]
 
 
-def _blobs(key: np.ndarray, *columns: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Columns packed by bucket of the key, in their order."""
-    bucket = (key >> np.uint64(32)) % np.uint64(buckets)
+def first_and_again(strings: list[np.ndarray], ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries are the first with their strings, and which stand elsewhere with the same ones.
+
+    What remains are repeated rows of the first.
+    """
+    order = np.lexsort((places, ids, *strings[::-1]))
+    ids, places = ids[order], places[order]
+    new = np.any([np.diff(s[order]) != 0 for s in strings], axis=0)
+    new = np.r_[True, new][: len(order)]
+    start = np.flatnonzero(new)
+    least = np.repeat(start, np.diff(np.r_[start, len(order)]))
+    return order[new], order[(ids != ids[least]) | (places != places[least])]
+
+
+def _blobs(bucket: np.ndarray, columns: list[np.ndarray | None]) -> pa.RecordBatch:
+    """Columns packed by bucket, in their order; nothing for those that are None."""
     order = np.argsort(bucket, kind="stable")
     names, starts = np.unique(bucket[order], return_index=True)
-    cut = [np.split(c[order], starts[1:]) for c in columns]
+    cut = [[b""] * len(names) if c is None else [x.tobytes() for x in np.split(c[order], starts[1:])] for c in columns]
     return pa.RecordBatch.from_arrays(
-        [pa.array(names.astype(np.int64)), *(pa.array([x.tobytes() for x in c], pa.binary()) for c in cut)],
-        names=["bucket", *"abcde"[: len(columns)]],
+        [pa.array(names, pa.int64()), *(pa.array(c, pa.binary()) for c in cut)], names=["bucket", *"abcde"[: len(columns)]]
     )
 
 
-def _deal(rows: Callable, buckets: int) -> Callable:
-    """A task that gathers what ``rows`` makes of its batches and hands it on by bucket."""
+def _deal(rows: Callable, strings: int, buckets: int) -> Callable:
+    """A task that gathers what ``rows`` makes of its batches and hands it on by bucket.
+
+    ``rows`` gives keys, ``strings`` columns of strings' hashes, ids, places and maybe more. Of
+    equal strings that a task holds, only the first has to be compared with those of other
+    tasks. The rest repeat it, so they skip the comparison: they travel by document, in buckets
+    below 0. A string that a large part of the corpus shares so fills no bucket.
+    """
+
+    def parcels(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        key, *columns = map(np.concatenate, zip(*held))
+        ids = columns[strings]
+        first, again = first_and_again(columns[:strings], ids, columns[strings + 1])
+        yield _blobs(((key[first] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), [c[first] for c in columns])
+        if len(again):
+            yield _blobs(-1 - ids[again] % buckets, [None] * strings + [c[again] for c in columns[strings:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -140,10 +166,10 @@ def _deal(rows: Callable, buckets: int) -> Callable:
                 held.append(columns)
                 size += len(columns[0])
                 if size >= HELD:
-                    yield _blobs(*map(np.concatenate, zip(*held)), buckets=buckets)
+                    yield from parcels(held)
                     held, size = [], 0
         if size:
-            yield _blobs(*map(np.concatenate, zip(*held)), buckets=buckets)
+            yield from parcels(held)
 
     return run
 
@@ -201,9 +227,16 @@ def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
+def _is_known(table: pa.Table) -> bool:
+    """Whether a bucket holds entries that are known to repeat others."""
+    return table.column("bucket")[0].as_py() < 0
+
+
 def _tied_units(table: pa.Table) -> pa.Table:
     """Units that repeat an earlier one, with their number of windows; those that stay open, with 0."""
     gram, own, ids, place, n = (_column(table, c, k) for c, k in zip("abcde", (np.uint64, np.uint64, np.int64, np.uint64, np.uint8)))
+    if _is_known(table):
+        return _by_document(ids, place, n)
     order = np.lexsort((place, ids, own, gram))
     gram, own, ids, place, n = (x[order] for x in (gram, own, ids, place, n))
     once = np.r_[True, (np.diff(place) != 0) | (np.diff(ids) != 0) | (np.diff(own) != 0)][: len(gram)]  # not a repeated row
@@ -219,13 +252,8 @@ def _tied_units(table: pa.Table) -> pa.Table:
 def _tied_windows(table: pa.Table) -> pa.Table:
     """Windows that repeat an earlier one."""
     window, ids, place = (_column(table, c, k) for c, k in zip("abc", (np.uint64, np.int64, np.uint64)))
-    order = np.lexsort((place, ids, window))
-    window, ids, place = (x[order] for x in (window, ids, place))
-    again = np.r_[False, window[1:] == window[:-1]][: len(window)]
-    start = np.flatnonzero(~again)
-    least = np.repeat(start, np.diff(np.r_[start, len(window)]))  # the group's first, and its repeated rows
-    again &= (ids != ids[least]) | (place != place[least])
-    return _by_document(ids[again], place[again], np.ones(again.sum(), dtype=np.uint8))
+    again = np.arange(len(ids)) if _is_known(table) else first_and_again([window], ids, place)[1]
+    return _by_document(ids[again], place[again], np.ones(len(again), dtype=np.uint8))
 
 
 def cut_out(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int]:
@@ -276,7 +304,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     out = "id long, places binary, counts binary"
     tied = (
-        texts.mapInArrow(_deal(_all_units(length), buckets), "bucket long, a binary, b binary, c binary, d binary, e binary")
+        texts.mapInArrow(_deal(_all_units(length), 2, buckets), "bucket long, a binary, b binary, c binary, d binary, e binary")
         .groupBy("bucket")
         .applyInArrow(_tied_units, out)
     )
@@ -284,7 +312,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lists = lambda df: df.groupBy("id").agg(F.collect_list("places").alias("places"), F.collect_list("counts").alias("counts"))
     windows = (
         texts.join(lists(tied), "id")
-        .mapInArrow(_deal(_open_windows(length), buckets), "bucket long, a binary, b binary, c binary")
+        .mapInArrow(_deal(_open_windows(length), 1, buckets), "bucket long, a binary, b binary, c binary")
         .groupBy("bucket")
         .applyInArrow(_tied_windows, out)
     )
