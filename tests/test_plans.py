@@ -18,7 +18,8 @@ LAZY = [
     for name in registry.QUERIES
     if not name.startswith("stream_")
     and name not in {"stock_feed", "stock_queue_remaining", "stock_feed_bodies", "reconcile_changed", "reconcile_full",
-                     "audit_log_detailed", "audit_log_compact", "delivery_address_links", "import_orders", "import_payments", "publish_prices", "message_outbox"}
+                     "audit_log_detailed", "audit_log_compact", "delivery_address_links", "import_orders", "import_payments", "publish_prices", "message_outbox",
+                     "import_new_orders", "resend_failed_writes"}
 ]
 
 
