@@ -3,7 +3,8 @@
 Words and identifiers are made of pieces that a byte-pair vocabulary holds, so they take few
 tokens for their length. Keys and passwords are random and fall apart into short tokens. A
 string with few characters to a token is therefore reported, unless it is a digest or an
-identifier of a known shape.
+identifier of a known shape. Strings in the form of words and names have to fall apart further
+than others, as rare words do so too. Under 12 characters the two can't be told apart.
 """
 
 from __future__ import annotations
@@ -27,17 +28,27 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Digests of 128 to 512 bits in hex, UUIDs, numbers, and names joined from words: snake_case,
-# kebab-case, paths, and camelCase with digits at the end of a word only.
+LEAST = 12  # characters of a random string
+LONG = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST)
+JOINTS = re.compile(r"[+/_=-]+")
+# Digests of 64 to 512 bits in hex and their first 12 digits, UUIDs, times and numbers.
 KNOWN = re.compile(
-    r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+    r"(?:[0-9a-f]{12}|[0-9a-f]{16}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[0-9_/=+-]+"
-    r"|[_/=+-]*+(?:[A-Z]?[a-z]{3,}+[0-9]{0,4}+|[A-Z]{3,}+[0-9]{0,4}+|[0-9]++)(?:[_/=+-]++(?:[A-Z]?[a-z]++|[A-Z]++)?[0-9]*+)*+"
+    r"|[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-][0-9]{2,6}Z?"
+    r"|[0-9_/=+-]+)"
+)
+# Names joined from words: snake_case, kebab-case, paths, and camelCase with digits at the end
+# of a word only.
+NAME = re.compile(
+    r"(?:[_/=+-]*+(?:[A-Z]?[a-z]{3,}+[0-9]{0,4}+|[A-Z]{3,}+[0-9]{0,4}+|[0-9]++)(?:[_/=+-]++(?:[A-Z]?[a-z]++|[A-Z]++)?[0-9]*+)*+"
     r"|(?:[A-Z]?[a-z]{2,}+)++[0-9]{0,4}+)"
 )
 CHARS_PER_TOKEN = 2.0
+# Shares of that limit for words of up to 19 characters and for longer ones. Fewer than 2 in 1,000 of the
+# long words in English, German, French and Spanish program texts stay below, mostly lists of option letters.
+SHORT_WORD, LONG_WORD = 0.75, 0.95
+ALPHABET = "abcdefghijklmnopqrstuvwxyz" * 2
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -54,6 +65,23 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+@functools.lru_cache(1 << 16)
+def is_random(string: str, path: str, chars_per_token: float = CHARS_PER_TOKEN) -> bool:
+    """Whether a string, or a word of a name, has too few characters to a token."""
+    if KNOWN.fullmatch(string):
+        return False
+    named = NAME.fullmatch(string) is not None
+    for part in JOINTS.split(string) if named else [string]:
+        if len(part) < LEAST or part.lower() in ALPHABET:
+            continue
+        limit = chars_per_token
+        if named or len(part) < 20 and JOINTS.search(part):
+            limit *= SHORT_WORD if len(part) < 20 else LONG_WORD
+        if len(part) < limit * len(vocabulary(path).encode_ordinary(part)):
+            return True
+    return False
+
+
 def find_secrets(text: str, path: str, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """Spans (start, kind's place in ``KINDS``, end) in order, in characters, ends exclusive.
 
@@ -66,13 +94,11 @@ def find_secrets(text: str, path: str, chars_per_token: float = CHARS_PER_TOKEN)
     random = []
     for run in LONG.finditer(text):  # holds every access key and hex string whole
         string, at = run.group(), run.start()
-        if string.isalpha() and "AKIA" not in string and not HEX.search(string):
-            continue
-        found += [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(string)]
-        found += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(string)]
-        if not string.isalpha() and not KNOWN.fullmatch(string):
-            if len(string) < chars_per_token * len(vocabulary(path).encode_ordinary(string)):
-                random.append((at, 3, run.end()))
+        if len(string) >= 20:
+            found += [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(string)]
+            found += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(string)]
+        if is_random(string, path, chars_per_token):
+            random.append((at, 3, run.end()))
     found += [r for r in random if all(r[2] <= start or end <= r[0] for start, _, end in found)]
     return sorted(found)
 

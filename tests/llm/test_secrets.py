@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,12 +46,26 @@ def test_known_formats_are_all_found(path):
         ("https://example.org/articles/2024/long-title-of-page", 0),
         ("thtiondesreingstthertiontheand", 0),
         ("1234567890123456789012345", 0),
+        ("a key xQvTzKpWmRbJhYcGfLdNsXqV of letters", 1),
+        ("login k9Xv2mQz7Lp4wRtB now", 1),
+        ("login kXvmQzLpwRtBjHqY now", 1),
+        ("/files/xkqzvbnmwplrtyhgjfdq/readme", 1),
+        ("Rechtsschutzversicherungsgesellschaften, INTERNATIONALIZATION, desafortunadamente", 0),
+        ("abcdefghijklmnopqrstuvwxyz at 2024-01-02T10:20:30 in f6c831d2ab01, HAVE_SETJMP_H", 0),
     ],
 )
 def test_random_strings_are_told_from_names_and_digests(path, text, found):
     assert sum(k == 3 for _, k, _ in find_secrets(text, path)) == found
 
 
+def test_random_keys_of_letters_and_short_ones(path):
+    rng = random.Random(5)
+    letters = string.ascii_letters
+    for signs, size in ((letters, 24), (letters, 16), (letters + string.digits, 20), (letters + string.digits, 16)):
+        keys = ["".join(rng.choices(signs, k=size)) for _ in range(500)]
+        assert sum(find_secrets(f"see {key} here", path) == [(4, 3, 4 + size)] for key in keys) >= 490
+
+
 def test_columns(spark, path):
     rows = [(1, None, 1), (2, "", 2), (3, "a password=abcdef0123 b", 3), (3, "a password=abcdef0123 b", 3), (4, "clean " * 50000, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
