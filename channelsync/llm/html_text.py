@@ -95,7 +95,10 @@ LABELLED = """
 
 @dataclass
 class Block:
-    """A run of text between block-level tags, as its parts with and without a link."""
+    """A run of text between block-level tags, as its parts with and without a link.
+
+    It is furniture if all of its text is, so a sentence keeps its words in marked inline elements.
+    """
 
     parts: list[str]
     furniture: bool
@@ -108,7 +111,7 @@ def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order, with character references and white space resolved."""
     around: list[tuple[str, bool, bool, bool]] = []  # open elements: name, furniture, main, hidden
     links, hidden, at = False, False, 0
-    block = Block([], False, False)
+    block = Block([], True, False)
     words_in_links: list[str] = []
 
     def close() -> Iterator[Block]:
@@ -123,6 +126,8 @@ def blocks(page: str) -> Iterator[Block]:
         piece = page[at : tag.start() if tag else len(page)]
         if piece and not hidden:
             block.parts.append(piece)
+            if not piece.isspace():
+                block.furniture &= bool(around) and around[-1][1]
             if links:
                 words_in_links.append(piece)
         if not tag:
@@ -136,10 +141,18 @@ def blocks(page: str) -> Iterator[Block]:
                 links = not ends
             elif name == "br" and not hidden:
                 block.parts.append(" ")
-            if not NAMED.search(tag[3]) or ends:
-                if name == "span" and around and around[-1][0] == "span" and ends:
-                    around.pop()
-                continue
+            if ends or name == "a":  # a link ends where the next one starts
+                for k in range(len(around) - 1, -1, -1):
+                    if around[k][0] not in INLINE:
+                        break
+                    if around[k][0] == name:
+                        del around[k:]
+                        break
+            if not ends and name not in VOID and not tag[3].endswith("/"):
+                if (marked := bool(NAMED.search(tag[3]))) or around and around[-1][0] in INLINE:
+                    _, furniture, main, hidden = around[-1] if around else ("", False, False, False)
+                    around.append((name, furniture or marked, main, hidden))
+            continue
         if not ends and name in RAW:  # nothing in these is markup
             closed = re.compile(f"</{name}(?=[\\s/>])[^>]*>?", re.IGNORECASE).search(page, at)
             at = closed.end() if closed else len(page)
@@ -150,16 +163,20 @@ def blocks(page: str) -> Iterator[Block]:
                 if around[k][0] == name:
                     del around[k:]
                     break
-                if around[k][0] not in LOOSE and name in LOOSE:
+                if around[k][0] not in LOOSE | INLINE and name in LOOSE:
                     break
         elif name not in VOID and not tag[3].endswith("/"):
-            if name in LOOSE and around and around[-1][0] == name:
-                around.pop()
+            if name in LOOSE:
+                k = len(around) - 1
+                while k >= 0 and around[k][0] in INLINE:
+                    k -= 1
+                if k >= 0 and around[k][0] == name:
+                    del around[k:]
             _, furniture, main, hidden = around[-1] if around else ("", False, False, False)
             furniture = furniture or name in FURNITURE or name == "header" and not main or bool(NAMED.search(tag[3]))
             around.append((name, furniture, main or name in MAIN, hidden or name in HIDDEN))
-        _, furniture, main, hidden = around[-1] if around else ("", False, False, False)
-        block, words_in_links, links = Block([], furniture, main), [], False
+        _, _, main, hidden = around[-1] if around else ("", False, False, False)
+        block, words_in_links, links = Block([], True, main), [], False
     yield from close()
 
 

@@ -27,6 +27,10 @@ LONG = "This sentence of the story has enough words to be told from a menu or a
         (f"<div><a>Home</a></div><div><a>News</a></div><div><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG}\n{LONG}"),
         ("<article><p>1 < 2 and &lt;b&gt; &am", "1 < 2 and <b> &am"),
         ("<article><p class='shadow'>kept</p><a href='x", "kept"),
+        ("<article><p>See <a class='related'>this</a> page.</p><p>Second</p></article>", "See this page.\nSecond"),
+        ("<article><p><i class='fa fa-share'></i>One</p><p><a class='share'><b>Share</b></a></p><p>Two</p></article>", "One\nTwo"),
+        ("<article><p>One <i class='share'>x<p>Two</p><span class='ad'><span>a</span> b</span><p>Three</article>", "One x\nTwo\nThree"),
+        ("<article><a class='related'><div>Other</div></a><p>One</p></article>", "One"),
     ],
 )
 def test_pages(page, text):
