@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 import html
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,11 +35,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 FURNITURE = frozenset("nav footer aside form menu dialog".split())
 MAIN = frozenset("article main".split())
 LOOSE = frozenset("p li dt dd tr td th option".split())  # their end tags are often left out
-# Names in class, id and role attributes.
+# Whole names in class, id and role attributes, such as "sidebar" and "footer-links" but not "with-sidebar".
+ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.IGNORECASE)
 NAMED = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|comments?|"""
-    r"""sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|cookies?|consent|notice|popup|modal|newsletter|"""
-    r"""subscribe|share|sharing|social|related|recommended|contentinfo|complementary)(?![a-z])""",
+    r"(?:(?:site|page|main|post|article|entry|cookie|social|google|fa|icon|btn|wp)[-_]+)?"
+    r"(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|comments?|sidebar|side-bar|menu|nav|navbar|navigation|"
+    r"breadcrumbs?|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|"
+    r"recommended|contentinfo|complementary)"
+    r"(?:[-_]+(?:ads?|area|banner|bar|body|box|buttons?|form|icons?|items?|links?|list|menu|nav|notice|posts?|articles?|"
+    r"section|slot|stories|text|unit|widget|[0-9]+))*",
     re.IGNORECASE,
 )
 
@@ -93,6 +96,25 @@ LABELLED = """
 """
 
 
+@functools.lru_cache(1 << 12)
+def marked(attributes: str) -> bool:
+    """Whether a tag's class, id or role names a part of the page's furniture."""
+    return any(NAMED.fullmatch(name) for values in ATTRIBUTE.findall(attributes) for name in "".join(values).split())
+
+
+@dataclass(eq=False)
+class Element:
+    """An element of a page. ``tagged`` and ``named`` say whether its tags or its own names make it furniture."""
+
+    name: str = ""
+    above: Element | None = None
+    main: bool = False
+    hidden: bool = False
+    tagged: bool = False
+    named: bool = False
+    furniture: bool = False
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags, as its parts with and without a link.
@@ -101,33 +123,45 @@ class Block:
     """
 
     parts: list[str]
-    furniture: bool
+    inside: list[Element]
     main: bool
+    furniture: bool = False
     linked: int = 0
     text: str = ""
 
 
-def blocks(page: str) -> Iterator[Block]:
-    """The text blocks of a page in order, with character references and white space resolved."""
-    around: list[tuple[str, bool, bool, bool]] = []  # open elements: name, furniture, main, hidden
-    links, hidden, at = False, False, 0
-    block = Block([], True, False)
+def blocks(page: str) -> list[Block]:
+    """The text blocks of a page in order, with character references and white space resolved.
+
+    What holds the page's first article or main isn't furniture by its names, as these often
+    tell of the layout.
+    """
+    found: list[Block] = []
+    elements = [Element()]
+    around = [elements[0]]  # open elements
+    sought = set(MAIN)
+    links, at = False, 0
+    block = Block([], [], False)
     words_in_links: list[str] = []
 
-    def close() -> Iterator[Block]:
+    def close() -> None:
         text = " ".join(html.unescape("".join(block.parts)).split())
         if text:
             block.text = text
             block.linked = len(html.unescape(" ".join(words_in_links)).split())
-            yield block
+            found.append(block)
+
+    def add(element: Element) -> None:
+        elements.append(element)
+        around.append(element)
 
     while True:
         tag = MARKUP.search(page, at)
         piece = page[at : tag.start() if tag else len(page)]
-        if piece and not hidden:
+        if piece and not around[-1].hidden:
             block.parts.append(piece)
             if not piece.isspace():
-                block.furniture &= bool(around) and around[-1][1]
+                block.inside.append(around[-1])
             if links:
                 words_in_links.append(piece)
         if not tag:
@@ -136,48 +170,58 @@ def blocks(page: str) -> Iterator[Block]:
         ends, name = tag[1], (tag[2] or "").lower()
         if not name:
             continue
+        opens = not ends and name not in VOID and not tag[3].endswith("/")
+        top = around[-1]
         if name in INLINE:
             if name == "a":
                 links = not ends
-            elif name == "br" and not hidden:
+            elif name == "br" and not top.hidden:
                 block.parts.append(" ")
             if ends or name == "a":  # a link ends where the next one starts
-                for k in range(len(around) - 1, -1, -1):
-                    if around[k][0] not in INLINE:
+                for k in range(len(around) - 1, 0, -1):
+                    if around[k].name not in INLINE:
                         break
-                    if around[k][0] == name:
+                    if around[k].name == name:
                         del around[k:]
                         break
-            if not ends and name not in VOID and not tag[3].endswith("/"):
-                if (marked := bool(NAMED.search(tag[3]))) or around and around[-1][0] in INLINE:
-                    _, furniture, main, hidden = around[-1] if around else ("", False, False, False)
-                    around.append((name, furniture or marked, main, hidden))
+            top = around[-1]
+            if opens and ((named := marked(tag[3])) or top.name in INLINE):
+                add(Element(name, top, top.main, top.hidden, top.tagged, named))
             continue
         if not ends and name in RAW:  # nothing in these is markup
             closed = re.compile(f"</{name}(?=[\\s/>])[^>]*>?", re.IGNORECASE).search(page, at)
             at = closed.end() if closed else len(page)
             continue
-        yield from close()
+        close()
         if ends:
-            for k in range(len(around) - 1, -1, -1):
-                if around[k][0] == name:
+            for k in range(len(around) - 1, 0, -1):
+                if around[k].name == name:
                     del around[k:]
                     break
-                if around[k][0] not in LOOSE | INLINE and name in LOOSE:
+                if around[k].name not in LOOSE | INLINE and name in LOOSE:
                     break
-        elif name not in VOID and not tag[3].endswith("/"):
+        elif opens:
             if name in LOOSE:
                 k = len(around) - 1
-                while k >= 0 and around[k][0] in INLINE:
+                while around[k].name in INLINE:
                     k -= 1
-                if k >= 0 and around[k][0] == name:
+                if around[k].name == name:
                     del around[k:]
-            _, furniture, main, hidden = around[-1] if around else ("", False, False, False)
-            furniture = furniture or name in FURNITURE or name == "header" and not main or bool(NAMED.search(tag[3]))
-            around.append((name, furniture, main or name in MAIN, hidden or name in HIDDEN))
-        _, _, main, hidden = around[-1] if around else ("", False, False, False)
-        block, words_in_links, links = Block([], True, main), [], False
-    yield from close()
+            top = around[-1]
+            tagged = top.tagged or name in FURNITURE or name == "header" and not top.main
+            named = name not in ("html", "body") and marked(tag[3])
+            add(Element(name, top, top.main or name in MAIN, top.hidden or name in HIDDEN, tagged, named))
+            if name in sought and not tagged:
+                sought -= {name, "article"}  # after main, articles are comments or links to others
+                for element in around:
+                    element.named = False
+        block, words_in_links, links = Block([], [], around[-1].main), [], False
+    close()
+    for element in elements[1:]:  # those above come first
+        element.furniture = element.tagged or element.named or element.above.furniture
+    for block in found:
+        block.furniture = all(element.furniture for element in block.inside)
+    return found
 
 
 def grow(x: np.ndarray, y: np.ndarray) -> tuple | bool:
@@ -211,7 +255,7 @@ def default_tree() -> tuple:
 
 def main_text(page: str, tree: tuple | None = None) -> str:
     """The text of the blocks that the tree keeps, one to a line."""
-    found = list(blocks(page))
+    found = blocks(page)
     sizes = [(0, 0.0), *((n := len(b.text.split()), min(1.0, b.linked / n)) for b in found), (0, 0.0)]
     kept = []
     for k, block in enumerate(found):

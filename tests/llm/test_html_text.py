@@ -30,6 +30,10 @@ LONG = "This sentence of the story has enough words to be told from a menu or a
         ("<article><p>See <a class='related'>this</a> page.</p><p>Second</p></article>", "See this page.\nSecond"),
         ("<article><p><i class='fa fa-share'></i>One</p><p><a class='share'><b>Share</b></a></p><p>Two</p></article>", "One\nTwo"),
         ("<article><p>One <i class='share'>x<p>Two</p><span class='ad'><span>a</span> b</span><p>Three</article>", "One x\nTwo\nThree"),
+        ("<body class='sidebar'><div class='content with-sidebar'><article><p>One</article>", "One"),
+        ("<div id='nav'><main>One</main></div><div class='comments'><article>Two</article></div>", "One"),
+        (f"<body class='no-sidebar'><div class='content with-sidebar'><p>{LONG}</p></div><div class='site-footer'>{LONG}</div>", LONG),
+        (f"<div class='x related-posts'>{LONG}</div><p data-id='menu'>{LONG}</p>", LONG),
         ("<article><a class='related'><div>Other</div></a><p>One</p></article>", "One"),
     ],
 )
