@@ -79,9 +79,6 @@ LABELLED = """
 0 0 20 0.7 4 1.0 6 1.0 0
 0 0 3 0.0 2 1.0 2 1.0 0
 0 0 4 0.0 3 1.0 5 0.9 0
-0 0 6 0.0 5 1.0 0 0.0 0
-0 0 5 0.0 3 0.0 4 0.0 0
-0 0 3 0.0 0 0.0 4 0.0 0
 0 0 8 0.0 2 1.0 90 0.0 1
 0 0 7 0.0 60 0.0 75 0.0 1
 0 0 4 0.0 45 0.0 50 0.0 1
@@ -93,6 +90,90 @@ LABELLED = """
 0 0 16 0.0 1 1.0 18 0.0 1
 0 0 18 0.0 2 1.0 0 0.0 1
 0 0 18 0.0 20 0.0 0 0.0 1
+0 0 2 0.0 0 0.0 0 0.0 1
+0 0 16 0.0 0 0.0 0 0.0 1
+0 0 3 1.0 0 0.0 0 0.0 0
+0 1 4 0.0 0 0.0 0 0.0 1
+0 0 12 0.0 0 0.0 2 1.0 0
+0 0 16 0.3 0 0.0 6 1.0 1
+0 0 9 1.0 0 0.0 6 1.0 0
+0 1 6 0.0 0 0.0 1 1.0 1
+0 0 6 0.3 0 0.0 2 0.0 1
+0 0 16 0.1 0 0.0 2 0.0 1
+0 0 5 1.0 0 0.0 1 0.0 0
+0 1 30 0.0 0 0.0 3 0.0 1
+0 0 4 0.0 0 0.0 60 0.0 1
+0 0 16 0.1 0 0.0 22 0.0 1
+0 0 3 1.0 0 0.0 60 0.0 0
+0 1 6 1.0 0 0.0 90 0.0 1
+0 0 2 0.0 3 1.0 0 0.0 0
+0 0 25 0.0 1 1.0 0 0.0 1
+0 0 9 1.0 1 1.0 0 0.0 0
+0 1 1 0.0 6 1.0 0 0.0 1
+0 0 2 0.0 4 1.0 2 1.0 0
+0 0 25 0.3 4 1.0 2 1.0 1
+0 0 3 1.0 3 1.0 2 1.0 0
+0 1 2 0.0 1 1.0 6 1.0 1
+0 0 6 0.0 1 1.0 2 0.0 1
+0 0 40 0.3 4 1.0 7 0.0 1
+0 0 3 1.0 3 1.0 3 0.0 0
+0 1 1 0.0 6 1.0 2 0.0 1
+0 0 9 0.0 4 1.0 40 0.0 1
+0 0 16 0.3 3 1.0 22 0.0 1
+0 0 2 1.0 2 1.0 90 0.0 0
+0 1 1 0.0 1 1.0 60 0.0 1
+0 0 9 0.0 3 0.0 0 0.0 1
+0 0 40 0.0 7 0.0 0 0.0 1
+0 0 12 1.0 5 0.0 0 0.0 1
+0 1 12 0.0 5 0.0 0 0.0 1
+0 0 12 0.0 5 0.0 6 1.0 1
+0 0 25 0.0 3 0.0 3 1.0 1
+0 1 30 0.0 9 0.0 1 1.0 1
+0 0 6 0.3 5 0.0 2 0.0 1
+0 0 40 0.1 2 0.0 7 0.0 1
+0 0 20 1.0 7 0.0 5 0.0 1
+0 1 6 0.0 7 0.0 2 0.0 1
+0 0 1 0.3 9 0.0 40 0.0 1
+0 0 40 0.3 1 0.0 40 0.0 1
+0 0 6 1.0 3 0.0 22 0.0 1
+0 1 12 0.0 1 0.0 90 0.0 1
+0 0 12 0.3 40 0.0 0 0.0 1
+0 0 40 0.3 40 0.0 0 0.0 1
+0 0 6 1.0 60 0.0 0 0.0 1
+0 1 6 1.0 60 0.0 0 0.0 1
+0 0 4 0.0 60 0.0 4 1.0 1
+0 0 25 0.3 60 0.0 6 1.0 1
+0 1 4 0.0 90 0.0 6 1.0 1
+0 0 2 0.0 22 0.0 5 0.0 1
+0 0 16 0.3 22 0.0 1 0.0 1
+0 0 2 1.0 22 0.0 7 0.0 1
+0 1 30 0.0 22 0.0 3 0.0 1
+0 0 12 0.3 90 0.0 60 0.0 1
+0 0 70 0.3 40 0.0 90 0.0 1
+0 0 20 1.0 60 0.0 22 0.0 1
+0 1 6 0.0 22 0.0 22 0.0 1
+0 1 5 1.0 9 1.0 40 0.0 1
+0 1 8 1.0 6 1.0 6 1.0 1
+0 1 20 1.0 7 1.0 0 0.0 1
+0 1 2 0.0 7 1.0 4 1.0 1
+0 0 2 0.0 5 0.0 0 0.0 1
+0 0 3 0.0 2 0.0 0 0.0 1
+0 0 1 0.0 3 0.0 0 0.0 1
+0 0 4 0.0 2 0.0 3 1.0 1
+0 0 9 0.0 3 0.0 2 1.0 1
+0 0 2 0.0 1 0.0 6 1.0 1
+0 0 3 0.0 9 1.0 3 1.0 0
+0 0 5 0.0 7 1.0 0 0.0 0
+0 0 7 0.0 12 1.0 5 1.0 0
+0 0 1 0.0 2 1.0 40 0.0 1
+0 0 3 0.0 1 1.0 60 0.0 1
+0 0 5 0.0 9 1.0 30 0.0 1
+0 0 4 0.0 6 1.0 6 0.0 1
+0 0 2 0.0 3 1.0 8 0.0 1
+0 0 2 0.0 12 1.0 5 0.0 1
+0 0 60 0.0 12 1.0 40 0.0 1
+0 0 30 0.0 10 1.0 3 1.0 1
+0 0 18 0.0 14 1.0 0 0.0 1
 """
 
 

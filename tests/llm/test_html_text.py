@@ -41,6 +41,16 @@ def test_pages(page, text):
     assert main_text(page) == text
 
 
+def test_short_blocks_of_a_page_without_article():
+    """List items, dialogue and a title stay; a menu and its heading go."""
+    links = "".join(f"<div><a href='/{k}'>Part {k}</a></div>" for k in range(4))
+    menu = f"<div>Menu</div>{links}"
+    text = ["A short title", LONG * 3, "Two eggs", "Some flour and milk", "Salt", "Who is there?", "Me.", "Come in, then!", LONG, "The end"]
+    body = "".join(f"<div>{line}</div>" for line in text)
+    assert main_text(f"<body>{menu}{body}<nav>{links}</nav>{links}<div>Imprint</div>") == "\n".join(text)
+    assert main_text(f"<body>{menu}<div>Two eggs</div><div>Salt</div><div>Milk</div>") == "Two eggs\nSalt\nMilk"
+
+
 def test_very_long_and_broken_pages():
     assert main_text("<article>" + "<p>x" * 50000) == "\n".join("x" * 50000)
     for page in ("<" * 50000, "<a '" * 20000, '<p "' * 20001, "<!--" * 20000, "&" * 50000):
