@@ -34,7 +34,9 @@ WORDS = {
 }
 CLASSES = {word: kind for kind, words in WORDS.items() for word in words.split()}
 CLAUSE_END = re.compile(r"[.!?;:\n]\W*$")
-EDGE = re.compile(r"^\W+|\W+$")
+# Words are letters, with apostrophes only between them. The first pattern finds them, the other, for Spark, what parts them.
+WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*")
+BETWEEN = r"(?:[^\p{L}']|(?<!\p{L})'|'(?!\p{L}))+"
 STEMS = (4, 5, 6)  # lengths of the word beginnings that are learned
 # What a pattern stands for: (insult or threat) x aimed x negated x reported.
 PATTERNS = list(product((INSULT, THREAT), (False, True), (False, True), (False, True)))
@@ -71,21 +73,22 @@ def clause_patterns(words: list[tuple[int, float]], sums: list[float]) -> None:
             sums[8 * (kind == THREAT) + 4 * aimed + 2 * negated + reported] += strength
 
 
-def text_patterns(text: str, grammar: Grammar, known: dict[str, tuple[tuple[int, float], bool]]) -> list[float]:
+def text_patterns(text: str, grammar: Grammar, known: dict[str, tuple[list[tuple[int, float]], bool]]) -> list[float]:
     """The strength of each pattern in a text. ``known`` remembers the strings seen before."""
     sums = [0.0] * len(PATTERNS)
     read: list[tuple[int, float]] = []
-    for chunk in text.replace("\n", " \n ").split(" "):
+    for chunk in text.replace("\t", " ").replace("\n", " \n ").split(" "):
         if not chunk:
             continue
         found = known.get(chunk)
         if found is None:
             if len(known) > 1 << 18:
                 known.clear()
-            found = known[chunk] = grammar.word_class(EDGE.sub("", chunk).lower()), bool(CLAUSE_END.search(chunk))
-        word, ends = found
-        if word[0] != OTHER:
-            read.append(word)
+            told = [c for w in WORD.findall(chunk.lower()) if (c := grammar.word_class(w))[0] != OTHER]
+            found = known[chunk] = told, bool(CLAUSE_END.search(chunk))
+        told, ends = found
+        if told:
+            read += told
         if ends and read:
             clause_patterns(read, sums)
             read = []
@@ -125,7 +128,7 @@ def learn_insults(labelled: DataFrame, least: int, odds: float, limit: int) -> d
     than ``odds``; what is beyond that is its strength. At most ``limit`` strings are kept,
     the strongest first.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}']+"))
+    words = F.array_distinct(F.split(F.lower("text"), BETWEEN))
     of = F.array_distinct(F.flatten(F.array(words, *(
         F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.substring(w, 1, n)) for n in STEMS
     ))))

@@ -29,6 +29,8 @@ def matched(text):
         ("It was not. A fool", {(False, False, False)}),
         ("They said: nothing\nHe said fool", {(True, False, True)}),
         ("blobbing on", {(False, False, False)}),
+        *((f"you{sign}fool{sign}x", {(True, False, False)}) for sign in ("/", "\t", ",", "-", "\u2014", "_", "1", "<b>", "'/'")),
+        ("you aren't/fool", {(True, True, False)}),
     ],
 )
 def test_patterns_of_clauses(text, patterns):
