@@ -1,7 +1,8 @@
 """Licences of files: notices compared with templates, and inheritance down the folders.
 
 Every line of a text, and a licence file as a whole, is a sparse TF-IDF vector that is
-compared with those of licence notices. A file without a notice of its own has the licence of
+compared with those of licence notices. SPDX lines and the GNU licences' standard notice, which
+name a licence and its version exactly, are read as they stand. A file without a notice of its own has the licence of
 the nearest folder above it that holds a licence file.
 """
 
@@ -27,10 +28,20 @@ TEMPLATES = [
     ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 ]
+SPDX = re.compile(
+    r"SPDX-License-Identifier:[ \t]*(\(*[a-z0-9][a-z0-9.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[a-z0-9][a-z0-9.+-]*\)*)*)", re.IGNORECASE
+)
+# Between its words stand spaces, line ends and the signs of comments.
+GNU = re.compile(
+    r"GNU (?:(Lesser|Library|Affero) )?General Public License(?: version (\d(?:\.\d)?))?(?: only)? as published by the Free Software Foundation"
+    r"(?:(?: either)? version (\d(?:\.\d)?)(?: of the License)?)?( or at your option any later version)?".replace(" ", r"[\W_]+"),
+    re.IGNORECASE,
+)
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-._].*)?$"
 
@@ -39,6 +50,17 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def stated(text: str) -> str | None:
+    """The licence that an SPDX line or a GNU notice names."""
+    if found := SPDX.search(text):
+        return found[1]
+    found = GNU.search(text)
+    if not found or not (version := found[2] or found[3]):
+        return None
+    name = {"lesser": "LGPL", "library": "LGPL", "affero": "AGPL"}.get((found[1] or "").lower(), "GPL")
+    return f"{name}-{version if '.' in version else version + '.0'}-{'or-later' if found[4] else 'only'}"
+
+
 class Notices:
     """The templates as weighted vectors. Words that no template has weigh as the rarest do."""
 
@@ -76,7 +98,10 @@ def learn_notices(files: DataFrame, text_col: str = "text", templates: list[tupl
 
 
 def notice(text: Column, notices: Notices, like: float = LIKE) -> Column:
-    """The licence that a text's best line names, and its cosine; null where none reaches ``like``."""
+    """The licence that a text's best line names, and its cosine; null where none reaches ``like``.
+
+    The cosine is 1 for a licence that is stated exactly.
+    """
     telling = re.compile("|".join(re.escape(w) for w in sorted(set("licen permission redistribution".split()))), re.IGNORECASE)
     assert all(telling.search(t) for _, t in TEMPLATES)
 
@@ -85,6 +110,9 @@ def notice(text: Column, notices: Notices, like: float = LIKE) -> Column:
         rows = []
         for t in texts:
             t = t or ""
+            if telling.search(t) and (exact := stated(t)):
+                rows.append((exact, 1.0))
+                continue
             lines = [*t.split("\n"), t] if telling.search(t) else []
             cosine, name = max((notices.best(x) for x in lines if telling.search(x)), key=lambda b: b[0], default=(0.0, None))
             rows.append((name, cosine) if name and cosine >= like else (None, None))

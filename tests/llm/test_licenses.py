@@ -22,3 +22,23 @@ def test_notices_and_folders(spark):
         ("a/b/own2.txt", "CC-BY-NC-4.0", "a/b/own2.txt"),
     ], key=str)
     assert file_licenses(files.limit(0)).count() == 0
+
+
+def test_headers_of_source_files(spark):
+    gnu = (
+        "/*\n * This {0} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {1}General Public License as published by\n"
+        " * the Free Software Foundation; either version {2} of the License, or\n * (at your option) any later version.\n */\nint x;"
+    )
+    rows = [
+        ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os", "Apache-2.0"),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only OR Zlib) */", "(GPL-2.0-only OR Zlib)"),
+        (gnu.format("program", "", "2"), "GPL-2.0-or-later"),
+        (gnu.format("library", "Lesser ", "2.1"), "LGPL-2.1-or-later"),
+        ("# under the terms of the GNU General Public License version 2 as\n# published by the Free Software Foundation.", "GPL-2.0-only"),
+        ("// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.", "BSD-3-Clause"),
+        (" * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:", "BSD-3-Clause"),
+    ]
+    files = spark.createDataFrame([(f"{k}.c", text) for k, (text, _) in enumerate(rows)], "path string, text string")
+    got = {r.path: r.license for r in file_licenses(files).collect()}
+    assert got == {f"{k}.c": name for k, (_, name) in enumerate(rows)}
