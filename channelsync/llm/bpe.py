@@ -15,7 +15,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +25,9 @@ from tokenizers import Tokenizer
 from channelsync.sources.tables import read_table
 
 WORD_END = "</w>"
-CACHE = 1 << 18  # strings whose tokens are remembered, each of at most LONGEST characters
+CACHE = 1 << 19  # strings whose tokens are remembered at least, each of at most LONGEST characters
 LONGEST = 40
+BLOCK = 4096  # strings that are passed on at a time
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 CONTROL_SPACE = re.compile(r"[\x1c-\x1f]")  # white space to str.split, but not to a tokenizer
 # A word of Latin letters, and the ASCII signs after it: two pieces to any of the split patterns.
@@ -41,11 +42,23 @@ def byte_letters() -> list[str]:
     return [letters[b] for b in range(256)]
 
 
-def keep(cache: dict, key: str, value: list[int]) -> None:
-    """Remember a value; a full cache starts anew."""
-    if len(cache) >= CACHE:
-        cache.clear()
-    cache[key] = value
+class Recent(dict):
+    """Texts worked out by ``make`` and remembered. When full, those not asked for since it last
+    was full are forgotten; keys over LONGEST characters never stay."""
+
+    def __init__(self, make: Callable[[str], str]):
+        self.make, self.older = make, {}
+
+    def __missing__(self, key: str) -> str:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= LONGEST:
+            if len(self) >= CACHE:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
 
 
 class MergeList:
@@ -131,8 +144,7 @@ class WordBpe:
         of = {c: bytes([b]) for b, c in enumerate(self.letters)}
         self.bytes = {i: b"".join(of[c] for c in t.removesuffix(WORD_END)) + b" " * t.endswith(WORD_END)
                       for t, i in self.vocab.items()} | {i: t.encode() for t, i in self.special.items()}
-        self.cache: dict[str, list[int]] = {}
-        self.known: dict[str, list[int]] = {}
+        self.numbers = Recent(self._numbers)  # the ids of strings without white space, as decimal numbers
 
     def _word(self, word: str) -> list[int]:
         """Tokens of a word whose bytes are written as the vocabulary writes them."""
@@ -140,39 +152,35 @@ class WordBpe:
         symbols[-1] = self.vocab[word[-1] + WORD_END]
         return self.merges.merge(symbols) if len(symbols) < 32 else list(self.merges.stream(symbols))
 
-    def _chunk(self, chunk: str) -> list[int]:
-        """Tokens of a string without white space."""
+    def _numbers(self, chunk: str) -> str:
+        """Ids of a string without white space."""
+        if chunk in self.special:
+            return str(self.special[chunk])
         simple = SIMPLE.fullmatch(chunk)
         if not simple:
             cut = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(chunk))
-            return [i for word, _ in cut for i in self._word(word)]
-        ids = []
-        for word in simple.groups():
-            word = word.lower()
-            known = self.known.get(word) if word else []
-            if known is None:
-                known = self._word(word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode())))
-                if len(word) <= LONGEST:
-                    keep(self.known, word, known)
-            ids += known
-        return ids
+            return " ".join(str(i) for word, _ in cut for i in self._word(word))
+        word, signs = simple[1].lower(), simple[2]
+        if signs:
+            return f"{self.numbers[word]} {self.numbers[signs]}"
+        if word != chunk:
+            return self.numbers[word]
+        return " ".join(map(str, self._word(word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode())))))
+
+    def read(self, text: str) -> Iterator[str]:
+        """The ids of ``text`` as decimal numbers joined by spaces, a block of strings at a time."""
+        for part in self.special_at.split(text) if "<|" in text else [text]:
+            chunks = SPACE.split(part) if CONTROL_SPACE.search(part) else part.split()
+            for k in range(0, len(chunks), BLOCK):
+                numbers = " ".join(map(self.numbers.__getitem__, chunks[k : k + BLOCK]))
+                if "  " in numbers or numbers[:1] in ("", " ") or numbers[-1] == " ":  # some strings have no tokens
+                    numbers = " ".join(numbers.split())
+                if numbers:
+                    yield numbers
 
     def encode(self, text: str) -> list[int]:
         """The token ids of ``text``; none for an empty or blank one."""
-        ids: list[int] = []
-        cache = self.cache
-        for part in self.special_at.split(text) if "<|" in text else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-                continue
-            for chunk in SPACE.split(part) if CONTROL_SPACE.search(part) else part.split():
-                known = cache.get(chunk)
-                if known is None:
-                    known = self._chunk(chunk)
-                    if len(chunk) <= LONGEST:
-                        keep(cache, chunk, known)
-                ids += known
-        return ids
+        return [int(i) for numbers in self.read(text) for i in numbers.split()]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The vocabulary's strings joined by spaces, as the library does for a file without decoder."""
@@ -208,7 +216,8 @@ def token_ids(text: Column, tokenizer: str) -> Column:
 
 def token_digests(text: Column, tokenizer: str, keep_ids: bool = False) -> Column:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of each text, and ``readable_sha256`` of
-    the text that its tokens spell; with ``keep_ids`` also the ``ids``."""
+    the text that its tokens spell; with ``keep_ids`` also the ``ids``. Tokens go to the digests in blocks,
+    so that memory doesn't grow with the text unless its ids are kept."""
     digests = ["ids_sha256", "decoded_sha256", "readable_sha256"]
     kinds = ", ".join(["n_tokens long", *(f"{d} string" for d in digests), *["ids array<int>"] * keep_ids])
 
@@ -217,9 +226,18 @@ def token_digests(text: Column, tokenizer: str, keep_ids: bool = False) -> Colum
         model = word_bpe(tokenizer)
         rows = []
         for t in texts:
-            ids = model.encode(t or "")
-            made = " ".join(map(str, ids)), model.decode(ids), "".join(model.text(ids))
-            rows.append((len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in made), *[ids] * keep_ids))
+            n, kept, state = 0, [], codecs.getincrementaldecoder("utf-8")("replace")
+            of_ids, of_strings, of_text = made = [hashlib.sha256() for _ in digests]
+            for numbers in model.read(t or ""):
+                ids, between = [*map(int, numbers.split())], " " if n else ""
+                n += len(ids)
+                of_ids.update((between + numbers).encode())
+                of_strings.update((between + model.decode(ids)).encode())
+                of_text.update(state.decode(b"".join(map(model.bytes.__getitem__, ids))).encode())
+                if keep_ids:
+                    kept += ids
+            of_text.update(state.decode(b"", final=True).encode())
+            rows.append((n, *(m.hexdigest() for m in made), *[kept] * keep_ids))
         return pd.DataFrame(rows, columns=["n_tokens", *digests, *["ids"] * keep_ids])
 
     return digest(text)

@@ -28,6 +28,7 @@ TOP_TERMS = 10
 SCALE = 1_000_000_000  # shares are whole numbers of a billionth
 HELD = 1 << 19  # different words that a task counts before it passes them on
 PART = 1 << 18  # words in one part of a language's vocabulary
+BUCKETS = 256
 COUNT_BITS = 43  # an array's entry is a word's number and, in its lower bits, the count
 COUNT_MASK = (1 << COUNT_BITS) - 1
 WORD = re.compile(rb"[a-z\x80-\xff]+")  # over lower-cased UTF-8: letters of ASCII and all beyond it
@@ -149,16 +150,17 @@ def source_divergence(
         F.expr("(p - q) * (p - q) div (p + q)").alias("value"),
     )
 
-    # A word's number is its place in its part of the vocabulary.
-    parts = 1 + (sizes.agg(F.max("kept")).first()[0] or 0) // part_words
-    dealt = terms.withColumn("slice", F.pmod(F.xxhash64("term"), F.lit(parts)))
-    numbered = dealt.withColumn("number", F.dense_rank().over(Window.partitionBy("lang", "slice").orderBy("term")).cast("long"))
-    entry = F.shiftleft("number", COUNT_BITS) + F.col("n")
+    # A word's number is its place in one of 256 buckets of its slice of the vocabulary, and the bucket.
+    count = 1 + (sizes.agg(F.max("kept")).first()[0] or 0) // part_words
+    bucket = F.pmod(F.xxhash64("term"), F.lit(count * BUCKETS))
+    dealt = terms.withColumns({"bucket": bucket, "slice": bucket % count})
+    place = F.dense_rank().over(Window.partitionBy("lang", "bucket").orderBy("term")).cast("long")
+    entry = F.shiftleft(place * BUCKETS + F.floor(F.col("bucket") / count), COUNT_BITS) + F.col("n")
     arrays = materialize(
-        numbered.groupBy("lang", "slice", "source").agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.max("number").alias("last")),
+        dealt.withColumn("entry", entry).groupBy("lang", "slice", "source").agg(F.sort_array(F.collect_list("entry")).alias("entries")),
         f"{work_dir}/arrays",
     )
-    slices = arrays.groupBy("lang", "slice").agg(F.max("last").alias("words"))
+    slices = dealt.select("lang", "slice", "term").distinct().groupBy("lang", "slice").agg(F.count(F.lit(1)).alias("words"))
     a = sources.select("lang", "kept", F.col("source").alias("a"), F.col("total").alias("a_total"))
     b = sources.select("lang", F.col("source").alias("b"), F.col("total").alias("b_total"))
     pairs = a.join(b, "lang").where("a < b").join(slices, "lang", "left").fillna(0, ["slice", "words"])
