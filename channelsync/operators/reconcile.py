@@ -147,14 +147,9 @@ def adjustment_batches(rows: DataFrame, location: str) -> DataFrame:
     )
 
 
-def classify_write_responses(responses: DataFrame) -> DataFrame:
-    """Label stored write answers as success or with the channel's error text.
-
-    ``responses`` has (response_id, kind, message_id, key, status_code, body); ``kind`` is
-    'stock_adjustment' or 'price_document'. Every stored answer gets a row. ``outcome`` is 'ok',
-    'http_error', 'no_data', 'invalid_json', 'errors' (the request failed) or 'user_errors' (its
-    content was refused).
-    """
+def _classified(responses: DataFrame) -> DataFrame:
+    """``responses`` with ``outcome``, ``message`` and ``accepted``: whether the answer shows that the write was
+    carried out, which takes a whole JSON object with data and without any errors."""
     schema = (
         "errors array<struct<message: string>>, data map<string, struct<"
         "userErrors: array<struct<field: array<string>, message: string>>>>"
@@ -183,8 +178,51 @@ def classify_write_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("outcome") == "user_errors", F.coalesce(user_error, F.lit("user error")))
         .otherwise("Success")
     )
-    return responses.withColumn("outcome", outcome).select(
-        "response_id", "kind", "message_id", "key", "status_code", (F.col("outcome") == "ok").alias("ok"), message.alias("message"), "outcome"
+    whole = valid & ~F.array_contains(F.json_object_keys("body"), "errors") & F.get_json_object("body", "$.data").startswith("{")
+    accepted = F.coalesce(whole & ~has_user_errors & (~adjustment | (F.col("status_code") == 200)), F.lit(False))
+    return responses.withColumn("outcome", outcome).withColumns({"message": message, "accepted": accepted})
+
+
+def classify_write_responses(responses: DataFrame) -> DataFrame:
+    """Label stored write answers as success or with the channel's error text.
+
+    ``responses`` has (response_id, kind, message_id, key, status_code, body); ``kind`` is
+    'stock_adjustment' or 'price_document'. Every stored answer gets a row. ``outcome`` is 'ok',
+    'http_error', 'no_data', 'invalid_json', 'errors' (the request failed) or 'user_errors' (its
+    content was refused).
+    """
+    return _classified(responses).select(
+        "response_id", "kind", "message_id", "key", "status_code", (F.col("outcome") == "ok").alias("ok"), "message", "outcome"
+    )
+
+
+def write_outcomes(responses: DataFrame) -> DataFrame:
+    """What became of each write, from the stored answers.
+
+    One row per (kind, message_id, key) with the number of ``answers``, the first answer that
+    accepted the write as ``settled`` (response_id, answered_at; null if none did) and the ``last`` one
+    (response_id, message). Rows of several such tables can be put together by ``merged_outcomes``.
+    """
+    accepted = F.when(F.col("accepted"), F.struct("response_id", "answered_at"))
+    return _classified(responses).groupBy("kind", "message_id", "key").agg(
+        F.count(F.lit(1)).alias("answers"), F.min(accepted).alias("settled"),
+        F.max(F.struct("response_id", "message")).alias("last"),
+    )
+
+
+def merged_outcomes(outcomes: DataFrame) -> DataFrame:
+    """One row per write from those that were worked out for parts of the answers."""
+    return outcomes.groupBy("kind", "message_id", "key").agg(
+        F.sum("answers").alias("answers"), F.min("settled").alias("settled"), F.max("last").alias("last")
+    )
+
+
+def batch_outcomes(outcomes: DataFrame) -> DataFrame:
+    """(message_id, batch_no, ok, message) of the stock adjustments among ``write_outcomes``."""
+    ok = F.col("settled").isNotNull()
+    return outcomes.filter(F.col("kind") == "stock_adjustment").select(
+        "message_id", F.col("key").try_cast("int").alias("batch_no"), ok.alias("ok"),
+        F.when(ok, "Success").otherwise(F.col("last.message")).alias("message"),
     )
 
 
@@ -242,10 +280,22 @@ def _on_route(messages: DataFrame, route: str) -> DataFrame:
 
 
 def audit_log_detailed(
-    messages: DataFrame, rows: DataFrame, clock: dt.datetime, outcomes: DataFrame | None = None
+    messages: DataFrame,
+    rows: DataFrame,
+    clock: dt.datetime,
+    outcomes: DataFrame | None = None,
+    lookups: DataFrame | None = None,
 ) -> DataFrame:
-    """The 15-column log of each changed-only message: item rows, then one row per batch."""
+    """The 15-column log of each changed-only message: item rows, then one row per batch.
+
+    ``outcomes`` (see ``batch_outcomes``) tell what became of the batches, which otherwise are
+    'Queued'. ``lookups`` (sku, query, response) fill the columns about the channel's answer for the SKU.
+    """
     messages, rows = _on_route(messages, ROUTE_FEED_CHANGED), rows.filter(F.col("route") == ROUTE_FEED_CHANGED)
+    if lookups is None:
+        rows = rows.withColumns({"query": F.lit(""), "response": F.lit("")})
+    else:
+        rows = rows.join(lookups, "sku", "left")
     time = F.lit(clock.strftime("%Y-%m-%d %H:%M:%S"))
     items = rows.select(
         "message_id",
@@ -253,7 +303,7 @@ def audit_log_detailed(
         csv_line(
             time, F.col("product_title"), F.col("channel_product_id"), F.col("variant_id"), F.col("inventory_item_id"),
             F.col("current_stock"), F.col("channel_sku"), F.col("sku"), F.col("target_qty"), F.col("status"),
-            F.col("error"), F.lit(""), F.lit(""), F.lit(""), F.lit(""),
+            F.col("error"), F.col("query"), F.col("response"), F.lit(""), F.lit(""),
         ).alias("__line"),
     )
     batch = _batch_outcomes(rows, outcomes)

@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 from channelsync.config import ROUTE_ORDERS, OrderConfig
 from channelsync.functions.ordered import positions_within
 from channelsync.operators import orders as ops
-from channelsync.plans.outputs import RUN_INDEX, new_run_id, read_latest, write_run
-from channelsync.session import materialize, new_work_dir, path_exists
+from channelsync.plans.outputs import (
+    commit_run, committed_rows, committed_runs, new_run_id, processed_messages, read_latest, write_run,
+)
+from channelsync.session import materialize, new_work_dir
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
 
@@ -95,7 +97,7 @@ class OrderImport:
             setattr(self, stage, materialize(getattr(self, stage), f"{work_dir}/{stage}"))
         return self
 
-    def place_addresses(self, addresses_path: str, work_dir: str) -> None:
+    def place_addresses(self, addresses_path: str, run_id: int, work_dir: str) -> None:
         """Write the delivery addresses that this import creates, and link its orders to them.
 
         Orders create addresses one after another, so a later one may use the address of an
@@ -109,10 +111,9 @@ class OrderImport:
         creators = used.filter("creates_address").select(*ORDER_KEY, "created_address_key")
         new = self.links.select(*ORDER_KEY, "received_at", "first_line_no", *ops.ADDRESS_FIELDS).join(creators, ORDER_KEY)
         numbered = positions_within(new, [], list(ops.ARRIVAL), "__pos")
-        numbered.withColumn("address_id", (F.lit(floor) + 1 + F.col("__pos")).cast("bigint")).drop("__pos").write.mode(
-            "overwrite"
-        ).parquet(addresses_path)
-        ids = self.t.spark.read.parquet(addresses_path).select("created_address_key", F.col("address_id").alias("__new_id"))
+        numbered = numbered.withColumn("address_id", (F.lit(floor) + 1 + F.col("__pos")).cast("bigint")).drop("__pos")
+        written = write_run(numbered, addresses_path, run_id)
+        ids = written.select("created_address_key", F.col("address_id").alias("__new_id"))
         self.links = used.join(ids, "created_address_key", "left").select(
             *ORDER_KEY, F.coalesce("address_id", "__new_id").alias("address_id")
         )
@@ -126,20 +127,21 @@ def write_import(
     An order that another message's stored order has the key of is a duplicate, and orders
     match the addresses that earlier runs created as they match those of partners. Writes orders, rejects, new
     addresses, notes, charges and quarantined records as run logs keyed by message (see
-    ``outputs``), so importing a message again replaces its rows instead of doubling them.
+    ``outputs``), so importing a message again replaces its rows instead of doubling them, and an
+    interrupted import can be repeated.
     """
     spark = t.spark
     run_id = new_run_id() if run_id is None else run_id
     paths = {name: f"{out_dir}/{name}" for name in ("orders", "rejects", "addresses", "notes", "charges", "quarantine")}
     messages = (t.edi_messages if messages is None else messages).filter(F.col("route") == ROUTE_ORDERS)
+    if run_id in committed_runs(spark, out_dir):
+        return paths
     stored = read_latest(spark, paths["orders"], stored_order_schema(t))
     accepted = stored.join(messages.select("message_id"), "message_id", "left_anti").select("partner_id", "client_order_ref")
-    created = None
-    if path_exists(spark, paths["addresses"]):
-        created = spark.read.parquet(paths["addresses"]).filter(F.col("run_id") != run_id)
+    created = created_addresses(t, out_dir) if committed_runs(spark, out_dir) else None
     stages = f"{out_dir}/_stages/run_id={run_id}"
     imp = OrderImport(t, cfg, messages, accepted, created).materialize(stages)
-    imp.place_addresses(f'{paths["addresses"]}/run_id={run_id}', stages)
+    imp.place_addresses(paths["addresses"], run_id, stages)
     outputs = {
         "orders": imp.orders,
         "rejects": imp.rejects,
@@ -148,25 +150,30 @@ def write_import(
         "quarantine": msg.csv_quarantine(messages),
     }
     for name, df in outputs.items():
-        write_run(df, paths[name], run_id, messages)
+        write_run(df, paths[name], run_id)
+    commit_run(out_dir, run_id, messages)
     return paths
 
 
+def created_addresses(t: Tables, out_dir: str) -> DataFrame:
+    """The delivery addresses that finished imports created, with their ``run_id``."""
+    rows = committed_runs(t.spark, out_dir)
+    schema = t.spark.read.parquet(f"{out_dir}/addresses/run_id={rows[0]}").schema
+    return committed_rows(t.spark, out_dir, "addresses", schema)
+
+
 def stored_order_schema(t: Tables) -> StructType:
     return OrderImport(t).orders.schema
 
 
 def write_new_messages(t: Tables, out_dir: str, messages: DataFrame) -> dict[str, str]:
-    """Import those of ``messages`` that no run has imported into the folder yet.
+    """Import those of ``messages`` that no finished run has imported into the folder yet.
 
     What earlier runs stored stays as it is, so running this again with the same messages
     changes nothing.
     """
-    new = messages
-    if path_exists(t.spark, f"{out_dir}/orders/{RUN_INDEX}"):
-        done = t.spark.read.parquet(f"{out_dir}/orders/{RUN_INDEX}").select("message_id")
-        new = messages.join(done, "message_id", "left_anti")
-    return write_import(t, out_dir, new)
+    done = processed_messages(t.spark, out_dir)
+    return write_import(t, out_dir, messages.join(done, "message_id", "left_anti"))
 
 
 def stored_outcomes(t: Tables, out_dir: str, messages: DataFrame) -> DataFrame:
@@ -178,7 +185,7 @@ def stored_outcomes(t: Tables, out_dir: str, messages: DataFrame) -> DataFrame:
     spark, keys = t.spark, messages.select("message_id").distinct()
     orders = read_latest(spark, f"{out_dir}/orders", stored_order_schema(t)).join(keys, "message_id", "left_semi")
     rejects = read_latest(spark, f"{out_dir}/rejects", OrderImport(t).rejects.schema).join(keys, "message_id", "left_semi")
-    created = spark.read.parquet(f"{out_dir}/addresses").select("message_id", F.col("address_id").alias("shipping_address_id"))
+    created = created_addresses(t, out_dir).select("message_id", F.col("address_id").alias("shipping_address_id"))
     created = created.join(keys.withColumn("__new", F.lit("this_run")), "message_id", "left").select(
         "shipping_address_id", F.coalesce("__new", F.lit("earlier_run")).alias("__from")
     )

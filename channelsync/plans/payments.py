@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from channelsync.operators import payments as ops
 from channelsync.config import ROUTE_PAYMENTS
 from channelsync.plans.orders import OrderImport
-from channelsync.plans.outputs import new_run_id, read_latest, write_run
+from channelsync.plans.outputs import commit_run, committed_runs, new_run_id, read_latest, write_run
 from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
@@ -22,8 +22,10 @@ def write_payments(
     messages = (messages if messages is not None else t.edi_messages).filter(F.col("route") == ROUTE_PAYMENTS)
     lines = msg.parse_payment_lines(messages)
     paths = {"payments": f"{out_dir}/payments", "skipped": f"{out_dir}/skipped"}
-    write_run(ops.import_payments(lines, t.partners, t.currencies), paths["payments"], run_id, messages)
-    write_run(ops.skipped_payments(lines, t.partners), paths["skipped"], run_id, messages)
+    if run_id not in committed_runs(spark, out_dir):
+        write_run(ops.import_payments(lines, t.partners, t.currencies), paths["payments"], run_id)
+        write_run(ops.skipped_payments(lines, t.partners), paths["skipped"], run_id)
+        commit_run(out_dir, run_id, messages)
     return paths
 
 

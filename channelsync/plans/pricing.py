@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from channelsync.config import ROUTE_PRICE_REQUEST, PriceConfig
 from channelsync.operators import pricing as ops
-from channelsync.plans.outputs import new_run_id, read_latest, write_run
+from channelsync.plans.outputs import commit_run, committed_runs, new_run_id, read_latest, write_run
 from channelsync.session import materialize, new_work_dir
 from channelsync.sources.tables import Tables
 
@@ -66,8 +66,10 @@ def write_publication(pub: PricePublication, out_dir: str, run_id: int | None =
     run_id = new_run_id() if run_id is None else run_id
     paths = {"documents": f"{out_dir}/documents", "rejects": f"{out_dir}/rejects"}
     requests = pub.messages.filter(F.col("route") == ROUTE_PRICE_REQUEST)
-    write_run(pub.documents, paths["documents"], run_id, requests)
-    write_run(pub.rejects, paths["rejects"], run_id, requests)
+    if run_id not in committed_runs(pub.t.spark, out_dir):
+        write_run(pub.documents, paths["documents"], run_id)
+        write_run(pub.rejects, paths["rejects"], run_id)
+        commit_run(out_dir, run_id, requests)
     return paths
 
 

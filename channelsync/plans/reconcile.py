@@ -6,12 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from channelsync.config import DEFAULT_CLOCK, ROUTE_FEED_CHANGED, ROUTE_FEED_FULL, ReconcileConfig
 from channelsync.operators import reconcile as ops
 from channelsync.operators.outbox import log_envelopes
-from channelsync.plans.outputs import new_run_id, read_latest, write_run
-from channelsync.session import new_work_dir, path_exists
+from channelsync.plans.outputs import commit_run, committed_rows, committed_runs, new_run_id, read_latest, write_run
+from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
 from channelsync.sources import variants
 from channelsync.sources.tables import Tables
@@ -47,8 +48,16 @@ class Reconciliation:
     def batches(self) -> DataFrame:
         return ops.adjustment_batches(self.rows, self.cfg.location)
 
-    def logs(self, outcomes: DataFrame | None = None) -> DataFrame:
-        return ops.audit_log_detailed(self.messages, self.rows, DEFAULT_CLOCK, outcomes).unionByName(
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """What the stored answers tell of the stock adjustments and price documents that were sent."""
+        return ops.write_outcomes(self.t.write_responses)
+
+    @cached_property
+    def logs(self) -> DataFrame:
+        outcomes = ops.batch_outcomes(self.outcomes)
+        lookups = variants.lookup_texts(self.t.variant_responses, self.cfg.location)
+        return ops.audit_log_detailed(self.messages, self.rows, DEFAULT_CLOCK, outcomes, lookups).unionByName(
             ops.audit_log_compact(self.messages, self.rows, DEFAULT_CLOCK, outcomes)
         )
 
@@ -68,21 +77,19 @@ def write_reconciliation(
     if missing:
         raise ValueError(f"no log route configured for {missing}")
     paths = {n: f"{out_dir}/{n}" for n in ("rows", "batches", "logs", "envelopes")}
+    if run_id in committed_runs(spark, out_dir):
+        return paths
     feeds = rec.messages.filter(F.col("route").isin(ROUTE_FEED_CHANGED, ROUTE_FEED_FULL))
-    write_run(rec.rows, paths["rows"], run_id, feeds)
-    stored = Reconciliation(rec.t, rec.cfg, rec.messages)
-    stored.rows = spark.read.schema(rec.rows.schema).parquet(f'{paths["rows"]}/run_id={run_id}')
-    write_run(stored.batches, paths["batches"], run_id, feeds)
-    logs = stored.logs()
-    write_run(logs, paths["logs"], run_id, feeds)
+    rec.rows = write_run(rec.rows, paths["rows"], run_id)
+    write_run(rec.batches, paths["batches"], run_id)
+    logs = write_run(rec.logs, paths["logs"], run_id)
     if last_id is None:
         last_id = rec.t.edi_messages.agg(F.max("message_id")).first()[0] or 0
-    if path_exists(spark, paths["envelopes"]):
-        others = spark.read.parquet(paths["envelopes"]).filter(F.col("run_id") != run_id)
+    if committed_runs(spark, out_dir):
+        others = committed_rows(spark, out_dir, "envelopes", StructType([StructField("message_id", LongType())]))
         last_id = max(last_id, others.agg(F.max("message_id")).first()[0] or 0)
-    written = spark.read.schema(logs.schema).parquet(f'{paths["logs"]}/run_id={run_id}')
-    envelopes = log_envelopes(written, rec.cfg.log_routes, last_id)
-    envelopes.write.mode("overwrite").parquet(f'{paths["envelopes"]}/run_id={run_id}')
+    write_run(log_envelopes(logs, rec.cfg.log_routes, last_id), paths["envelopes"], run_id)
+    commit_run(out_dir, run_id, feeds)
     return paths
 
 
@@ -97,7 +104,7 @@ def _reconciled(spark: SparkSession, tables_dir: str, route: str) -> dict[str, D
     paths = write_reconciliation(rec, new_work_dir(spark, route))
     return {
         "rows": read_latest(spark, paths["rows"], rec.rows.schema),
-        "logs": read_latest(spark, paths["logs"], rec.logs().schema),
+        "logs": read_latest(spark, paths["logs"], rec.logs.schema),
     }
 
 

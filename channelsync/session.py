@@ -67,6 +67,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's files and folders; none where there is no such folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in store.listStatus(hpath)] if store.exists(hpath) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Make an empty file, which on every file system either exists or doesn't."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path names a folder, on whatever file system it names."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

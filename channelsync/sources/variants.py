@@ -69,6 +69,14 @@ def latest_answers(responses: DataFrame, location: str) -> DataFrame:
     return here.join(winners, ["requested_sku", "response_id"], "left_semi")
 
 
+def lookup_texts(responses: DataFrame, location: str) -> DataFrame:
+    """(sku, query, response): what was asked last about each SKU at ``location``, and the answer as it came."""
+    query = F.concat(F.lit("sku:"), F.col("requested_sku"), F.lit(" location:"), F.col("location_gid"))
+    return latest_answers(responses, location).select(
+        F.col("requested_sku").alias("sku"), query.alias("query"), F.col("body").alias("response")
+    )
+
+
 def sku_variant_match(responses: DataFrame, location: str) -> DataFrame:
     """The channel's current answer per SKU at ``location`` and whether stock can be compared."""
     flat = flatten_variant_responses(latest_answers(responses, location))

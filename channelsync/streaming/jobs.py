@@ -9,13 +9,13 @@ from channelsync.config import (
     ROUTE_FEED_CHANGED,
     ROUTE_FEED_FULL,
     ROUTE_ORDERS,
-    ROUTE_PAYMENTS,
     ROUTE_PRICE_REQUEST,
 )
 from channelsync.operators import payments as pay_ops
 from channelsync.plans.orders import stored_order_schema, write_import
-from channelsync.plans.outputs import read_latest, write_run
-from channelsync.plans.pricing import PricePublication
+from channelsync.plans.outputs import read_latest
+from channelsync.plans.payments import write_payments
+from channelsync.plans.pricing import PricePublication, write_publication
 from channelsync.plans.reconcile import Reconciliation, write_reconciliation
 from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
@@ -61,10 +61,7 @@ def stream_payments_job(
     t = Tables(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.filter(F.col("route") == ROUTE_PAYMENTS)
-        lines = msg.parse_payment_lines(messages)
-        write_run(pay_ops.import_payments(lines, t.partners, t.currencies), f"{out_dir}/payments", batch_id, messages)
-        write_run(pay_ops.skipped_payments(lines, t.partners), f"{out_dir}/skipped", batch_id, messages)
+        write_payments(spark, t, out_dir, batch, batch_id)
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
     run_available(stream, handle, f"{out_dir}/_checkpoint", "payments", processing_time)
@@ -84,11 +81,8 @@ def stream_prices_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = batch.filter(F.col("route") == ROUTE_PRICE_REQUEST)
-        if requests.isEmpty():
-            return
-        pub = PricePublication(t, messages=requests)
-        write_run(pub.documents, f"{out_dir}/documents", batch_id, requests)
-        write_run(pub.rejects, f"{out_dir}/rejects", batch_id, requests)
+        if not requests.isEmpty():
+            write_publication(PricePublication(t, messages=requests), out_dir, batch_id)
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
     run_available(stream, handle, f"{out_dir}/_checkpoint", "prices", processing_time)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from channelsync.operators.orders import sequential_address_creation
 from channelsync.plans.orders import OrderImport, stored_order_schema, stored_outcomes, write_import, write_new_messages
-from channelsync.plans.outputs import read_latest
+from channelsync.plans.outputs import committed_rows, committed_runs, read_latest
 from channelsync.session import new_work_dir
 from channelsync.sources.tables import Tables
 from tests.conftest import data_root
@@ -34,6 +36,43 @@ def test_imports_in_two_parts_with_a_repeat(spark):
     assert ids.join(t.partners, F.col("address_id") == F.col("partner_id"), "left_semi").isEmpty()
 
 
+class Stopped(Exception):
+    """What ends an import early in this test."""
+
+
+def test_an_interrupted_import_can_be_repeated(spark, sf_small, monkeypatch):
+    """An import stopped amid its writes or just before its record, then finished, stores what an undisturbed one does."""
+    t = Tables(spark, sf_small)
+    stopped, plain = new_work_dir(spark, "import_stopped"), new_work_dir(spark, "import_plain")
+    for store in (stopped, plain):
+        write_import(t, store)
+    write_new_messages(t, plain, t.new_messages)
+
+    def stop_at(name):
+        save = DataFrameWriter.parquet
+
+        def some(self, path, *args, **kwargs):
+            if f"/{name}/" in path:
+                raise Stopped
+            save(self, path, *args, **kwargs)
+
+        return some
+
+    for name in ("orders", "notes", "_messages"):
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", stop_at(name))
+            with pytest.raises(Stopped):
+                write_new_messages(t, stopped, t.new_messages)
+    write_new_messages(t, stopped, t.new_messages)
+    assert sorted(map(str, stored_outcomes(t, stopped, t.new_messages).collect())) == sorted(map(str, stored_outcomes(t, plain, t.new_messages).collect()))
+    runs = committed_runs(spark, stopped)
+    assert len(runs) == 2
+    for name in ("orders", "rejects", "addresses", "notes", "charges", "quarantine"):
+        want = spark.read.parquet(f"{plain}/{name}").drop("run_id")
+        got = committed_rows(spark, stopped, name, want.schema).drop("run_id")
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
+
+
 def test_new_messages_are_imported_beside_older_ones(spark, sf_mid):
     """The outcome is that of one import of all messages, and a repeated run changes nothing."""
     t = Tables(spark, sf_mid)

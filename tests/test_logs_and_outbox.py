@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def test_reconcile_writes_batches_logs_and_envelopes_also_without_kept_rows(spar
     feeds = rec.messages.filter("route like 'stock_feed%'").count()
     for run_id in (1, 2, 2):
         paths = write_reconciliation(rec, out, run_id=run_id)
-    logs = read_latest(spark, paths["logs"], rec.logs().schema)
+    logs = read_latest(spark, paths["logs"], rec.logs.schema)
     assert logs.count() == feeds
     assert logs.filter(F.col("message_id") == last + 1).first().body == ",".join(ops.DETAILED_COLUMNS) + "\r\n"
     pending = rec.rows.filter("batch_no is not null").select("message_id", "batch_no").distinct()
@@ -86,3 +87,32 @@ def test_reconcile_writes_batches_logs_and_envelopes_also_without_kept_rows(spar
     envelopes = spark.read.parquet(paths["envelopes"])
     assert envelopes.count() == 2 * feeds == envelopes.select("message_id").distinct().count()
     assert {(r.direction, r.type) for r in envelopes.collect()} == {("out", "STOCK")}
+
+
+def test_logs_tell_what_became_of_batches_and_what_the_channel_said(spark, sf_mid):
+    """Batch rows agree with the stored answers, read here one by one."""
+    t = Tables(spark, sf_mid)
+    answers = {}
+    for r in t.write_responses.filter("kind = 'stock_adjustment'").collect():
+        try:
+            body = json.loads(r.body)
+        except ValueError:
+            body = None
+        ok = r.status_code == 200 and isinstance(body, dict) and isinstance(body.get("data"), dict) and "errors" not in body
+        ok = ok and not any((v or {}).get("userErrors") for v in body["data"].values())
+        answers.setdefault((r.message_id, r.key), []).append(ok)
+    lookups = {}
+    for r in t.variant_responses.filter(F.col("location_gid") == Reconciliation(t).cfg.location).orderBy("fetched_at", "response_id").collect():
+        lookups[r.requested_sku] = r.body
+    seen = set()
+    for log in Reconciliation(t).logs.collect():
+        table = _rows(log.body)
+        for line in table[1:]:
+            if len(line) == 15 and line[1] != "BATCH":
+                assert line[12] == lookups.get(line[7], "")
+        status = 9 if len(table[0]) == 15 else 7
+        for batch_no, line in enumerate(line for line in table[1:] if line[1] == "BATCH"):
+            got = answers.get((log.message_id, str(batch_no)))
+            assert line[status] == ("Queued" if got is None else "Success" if any(got) else "Fail")
+            seen.add(line[status])
+    assert seen == {"Queued", "Success", "Fail"}
