@@ -217,6 +217,18 @@ def merged_outcomes(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def write_statuses(writes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each of ``writes`` (kind, message_id, key) as 'Success', 'Fail' or 'Queued', with its number of answers.
+
+    ``settled_at`` is when the channel first accepted it.
+    """
+    status = F.when(F.col("answers").isNull(), "Queued").when(F.col("settled").isNull(), "Fail").otherwise("Success")
+    return writes.join(merged_outcomes(outcomes), ["kind", "message_id", "key"], "left").select(
+        "kind", "message_id", "key", status.alias("status"), F.coalesce("answers", F.lit(0)).cast("bigint").alias("answers"),
+        F.col("settled.answered_at").alias("settled_at"),
+    )
+
+
 def batch_outcomes(outcomes: DataFrame) -> DataFrame:
     """(message_id, batch_no, ok, message) of the stock adjustments among ``write_outcomes``."""
     ok = F.col("settled").isNotNull()

@@ -148,22 +148,21 @@ def stock_feed(
     return sent.select("feed", *FEED_COLUMNS)
 
 
-def acknowledge(changes: DataFrame, sent: DataFrame, regions: DataFrame) -> DataFrame:
+def acknowledge(changes: DataFrame, sent: DataFrame, regions: DataFrame, one_run: bool = True) -> DataFrame:
     """The queue after a run: every marker of a sent product in the sent row's region goes,
     whatever its time; all other markers stay.
 
-    ``sent`` is bounded by k rows per feed, so its keys are broadcast.
+    What one run sent is bounded by k rows per feed, so its keys are broadcast.
     """
-    acked = F.broadcast(
-        sent.select("product_id", "region").distinct().join(regions, "region").select("product_id", "warehouse_id")
-    )
-    return changes.join(acked, ["product_id", "warehouse_id"], "left_anti")
+    acked = sent.select("product_id", "region").distinct().join(regions, "region").select("product_id", "warehouse_id")
+    return changes.join(F.broadcast(acked) if one_run else acked, ["product_id", "warehouse_id"], "left_anti")
 
 
-def stock_feed_bodies(feed_rows: DataFrame) -> DataFrame:
+def stock_feed_bodies(feed_rows: DataFrame, message: tuple[str, ...] = ("feed",)) -> DataFrame:
     """One CSV document per non-empty feed: header, rows in feed order, CRLF line ends.
 
-    A feed holds at most k rows, so gathering its lines into one row is bounded.
+    A feed holds at most k rows, so gathering its lines into one row is bounded. The columns
+    ``message`` tell messages apart where ``feed_rows`` come from several runs.
     """
     line = csv_line(
         F.col("product_id"),
@@ -174,7 +173,7 @@ def stock_feed_bodies(feed_rows: DataFrame) -> DataFrame:
         F.col("colour"),
     )
     keyed = feed_rows.select(
-        "feed",
+        *message,
         F.struct(
             F.col("date_added").isNull().alias("undated"),
             F.col("date_added"),
@@ -186,7 +185,7 @@ def stock_feed_bodies(feed_rows: DataFrame) -> DataFrame:
         ).alias("entry"),
     )
     header = csv_header(FEED_COLUMNS)
-    return keyed.groupBy("feed").agg(
+    return keyed.groupBy(*message).agg(
         F.count(F.lit(1)).alias("rows"),
         F.concat(
             F.lit(header + "\r\n"),

@@ -151,7 +151,7 @@ def write_import(
     }
     for name, df in outputs.items():
         write_run(df, paths[name], run_id)
-    commit_run(out_dir, run_id, messages)
+    commit_run(spark, out_dir, run_id, messages)
     return paths
 
 

@@ -39,10 +39,11 @@ def write_run(df: DataFrame, path: str, run_id: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{path}/run_id={run_id}")
 
 
-def commit_run(out_dir: str, run_id: int, messages: DataFrame) -> None:
-    """Record that a run has written all of its outputs for ``messages``."""
-    messages.select("message_id").distinct().write.mode("overwrite").parquet(f"{out_dir}/{MESSAGES}/run_id={run_id}")
-    create_file(messages.sparkSession, f"{out_dir}/{COMMITTED}/{run_id}")
+def commit_run(spark: SparkSession, out_dir: str, run_id: int, messages: DataFrame | None = None) -> None:
+    """Record that a run has written all of its outputs, for ``messages`` where it is about these."""
+    if messages is not None:
+        messages.select("message_id").distinct().write.mode("overwrite").parquet(f"{out_dir}/{MESSAGES}/run_id={run_id}")
+    create_file(spark, f"{out_dir}/{COMMITTED}/{run_id}")
 
 
 def committed_rows(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:

@@ -25,7 +25,7 @@ def write_payments(
     if run_id not in committed_runs(spark, out_dir):
         write_run(ops.import_payments(lines, t.partners, t.currencies), paths["payments"], run_id)
         write_run(ops.skipped_payments(lines, t.partners), paths["skipped"], run_id)
-        commit_run(out_dir, run_id, messages)
+        commit_run(spark, out_dir, run_id, messages)
     return paths
 
 

@@ -69,7 +69,7 @@ def write_publication(pub: PricePublication, out_dir: str, run_id: int | None =
     if run_id not in committed_runs(pub.t.spark, out_dir):
         write_run(pub.documents, paths["documents"], run_id)
         write_run(pub.rejects, paths["rejects"], run_id)
-        commit_run(out_dir, run_id, requests)
+        commit_run(pub.t.spark, out_dir, run_id, requests)
     return paths
 
 

@@ -89,7 +89,7 @@ def write_reconciliation(
         others = committed_rows(spark, out_dir, "envelopes", StructType([StructField("message_id", LongType())]))
         last_id = max(last_id, others.agg(F.max("message_id")).first()[0] or 0)
     write_run(log_envelopes(logs, rec.cfg.log_routes, last_id), paths["envelopes"], run_id)
-    commit_run(out_dir, run_id, feeds)
+    commit_run(spark, out_dir, run_id, feeds)
     return paths
 
 

@@ -13,6 +13,7 @@ QUERIES = {
     "stock_feed": stock.stock_feed,
     "stock_queue_remaining": stock.stock_queue_remaining,
     "stock_feed_bodies": stock.stock_feed_bodies,
+    "queue_drain_schedule": stock.queue_drain_schedule,
     "queue_backlog": queue.queue_backlog,
     "stuck_queue_markers": queue.stuck_queue_markers,
     "hot_products_by_changes": queue.hot_products_by_changes,
@@ -79,4 +80,6 @@ QUERIES = {
     "stream_orders": streams.stream_orders,
     "stream_payments": streams.stream_payments,
     "stream_publish_prices": streams.stream_publish_prices,
+    "stream_stock_feed": streams.stream_stock_feed,
+    "stream_write_outcomes": streams.stream_write_outcomes,
 }

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from channelsync.config import StockFeedConfig
 from channelsync.operators import stock as ops
+from channelsync.operators.drain import drain_schedule
 from channelsync.operators.outbox import feed_envelopes
+from channelsync.plans.outputs import commit_run, committed_runs, write_run
 from channelsync.session import new_work_dir
 from channelsync.sources.tables import Tables
 
@@ -48,6 +50,29 @@ def run_stock_feed(
     return paths
 
 
+def write_drain(t: Tables, changes: DataFrame, out_dir: str, run_id: int, cfg: StockFeedConfig = StockFeedConfig()) -> dict[str, str]:
+    """Run the feed over ``changes`` until nothing more can be sent.
+
+    Writes the rows and messages of all runs, and the remaining queue as a new snapshot. Markers that
+    no run can send stay in it. The outputs count once the run's record is written (see ``outputs``).
+    """
+    spark = t.spark
+    paths = {name: f"{out_dir}/{name}" for name in ("feed", "bodies", "remaining")}
+    if run_id in committed_runs(spark, out_dir):
+        return paths
+    covered = [region for _, region in cfg.feed_rows()]
+    if len(covered) > len(set(covered)):
+        raise ValueError("a region can't be drained by two feeds")
+    regions = ops.warehouse_regions(spark, cfg)
+    rows = ops.regional_stock(changes, t.stock_levels, t.products, t.aliases, t.partners, regions, cfg.channel_ref)
+    rows = rows.join(ops.feed_regions(spark, cfg), "region").select("feed", *ops.FEED_COLUMNS)
+    sent = write_run(drain_schedule(rows, cfg.k, f"{out_dir}/_stages/run_id={run_id}"), paths["feed"], run_id)
+    write_run(ops.stock_feed_bodies(sent, ("run_no", "feed")), paths["bodies"], run_id)
+    write_run(ops.acknowledge(changes, sent, regions, one_run=False), paths["remaining"], run_id)
+    commit_run(spark, out_dir, run_id)
+    return paths
+
+
 # Named queries -------------------------------------------------------------------------
 
 
@@ -84,3 +109,10 @@ def stock_queue_remaining(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stock_feed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = run_stock_feed(spark, Tables(spark, tables_dir), new_work_dir(spark, "stock_bodies"))
     return spark.read.parquet(paths["bodies"])
+
+
+def queue_drain_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the whole queue and return the rows sent, each with the run that sends it."""
+    t = Tables(spark, tables_dir)
+    paths = write_drain(t, t.stock_changes, new_work_dir(spark, "drain"), 0)
+    return spark.read.parquet(f"{paths['feed']}/run_id=0")

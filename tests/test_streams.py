@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import itertools
+import json
 import os
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from channelsync.operators import payments as pay_ops
 from channelsync.plans.orders import OrderImport
 from channelsync.plans.outputs import read_latest
+from channelsync.plans.pricing import PricePublication
+from channelsync.plans.reconcile import Reconciliation
+from channelsync.plans.stock import run_stock_feed
 from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
-from channelsync.sources.tables import Tables
+from channelsync.sources.tables import TABLE_NAMES, Tables
 from channelsync.streaming import jobs
 from channelsync.streaming.common import run_available, table_stream
 from tests.conftest import data_root
@@ -79,6 +85,74 @@ def test_orders_stream_over_batches_matches_batch_import(spark):
     assert _same(got, want)
 
 
+def test_drained_queue_over_batches_and_a_restart(spark, sf_small):
+    """Each batch sends what single feed runs over its queue send, one after another."""
+    t = Tables(spark, sf_small)
+    landing = _land(spark, sf_small, "stock_changes", ["change_id"], 3)
+    out = new_work_dir(spark, "stock_stream_test")
+    jobs.stream_stock_feed_job(spark, sf_small, out, max_files=1, arrivals_dir=landing)
+    _rerun_last_batch(f"{out}/_checkpoint")
+    jobs.stream_stock_feed_job(spark, sf_small, out, max_files=1, arrivals_dir=landing)
+    sent, left = [], t.stock_changes.limit(0)
+    for part in range(3):
+        left = left.unionByName(spark.read.schema(left.schema).parquet(f"{landing}/part-{part:03d}.parquet"))
+        for run in itertools.count():
+            paths = run_stock_feed(spark, t.override(stock_changes=left), f"{out}/single/{part}/{run}", last_id=0)
+            rows = spark.read.parquet(paths["feed"]).collect()
+            left = spark.read.parquet(paths["remaining"]).select(left.columns)
+            if not rows:
+                break
+            sent += rows
+    got = spark.read.parquet(f"{out}/feed").drop("run_id", "run_no").collect()
+    assert sorted(map(str, got)) == sorted(map(str, sent)) != []
+    bodies = spark.read.parquet(f"{out}/bodies").collect()
+    assert sum(b.rows for b in bodies) == len(got) and all(b.rows <= 1000 for b in bodies)
+    assert _same(spark.read.parquet(f"{out}/remaining/run_id=2").select(left.columns), left)
+
+
+@pytest.mark.parametrize("answers_first", [False, True])
+def test_answers_settle_writes_however_they_arrive(spark, sf_small, answers_first):
+    """Messages and answers in several batches, in either order, with the last batch run again."""
+    t = Tables(spark, sf_small)
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in TABLE_NAMES:
+        if name not in ("edi_messages", "write_responses"):
+            os.symlink(f"{sf_small}/{name}.parquet", f"{tables}/{name}.parquet")
+    keys = {"edi_messages": "message_id", "write_responses": "response_id"}
+    late, early = ("edi_messages", "write_responses") if answers_first else ("write_responses", "edi_messages")
+    out = new_work_dir(spark, "outcomes_test")
+    for name, parts in ((early, 2), (late, 1)):
+        os.symlink(_land(spark, sf_small, name, [keys[name]], parts), f"{tables}/{name}.parquet")
+    jobs.stream_outcomes_job(spark, tables, out, max_files=1)
+    _rerun_last_batch(f"{out}/_checkpoint")
+    got = jobs.stream_outcomes_job(spark, tables, out, max_files=1).collect()
+
+    rec, pub = Reconciliation(t), PricePublication(t)
+    writes = {("stock_adjustment", b.message_id, str(b.batch_no)): [] for b in rec.batches.collect()}
+    writes |= {("price_document", d.message_id, d.key): [] for d in pub.documents.collect()}
+    for r in t.write_responses.orderBy("response_id").collect():
+        if (r.kind, r.message_id, r.key) in writes:
+            writes[r.kind, r.message_id, r.key].append(r)
+    want = set()
+    for key, answers in writes.items():
+        ok = [r.answered_at for r in answers if accepted(r)]
+        want.add((*key, "Success" if ok else "Fail" if answers else "Queued", len(answers), ok[0] if ok else None))
+    assert len(got) == len(want) > 0 and {tuple(r) for r in got} == want
+    logs = read_latest(spark, f"{out}/logs", rec.logs.schema)
+    assert _same(logs, rec.logs)
+
+
+def accepted(answer) -> bool:
+    try:
+        body = json.loads(answer.body)
+    except ValueError:
+        return False
+    if not isinstance(body, dict) or not isinstance(body.get("data"), dict) or "errors" in body:
+        return False
+    refused = any((payload or {}).get("userErrors") for payload in body["data"].values())
+    return not refused and (answer.kind == "price_document" or answer.status_code == 200)
+
+
 def test_tables_stored_as_folders_are_streamed_whole(spark, sf_small, tmp_path):
     """A table of several part files gives the rows that the single file gives."""
     for name in ("edi_messages", "partners", "currencies"):
