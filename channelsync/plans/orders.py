@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,8 @@ from channelsync.sources import messages as msg
 from channelsync.sources.tables import Tables
 
 ORDER_KEY = ops.ORDER_KEY
+BUCKETS = 256
+ACCEPTED, ACCEPTED_ORDER = "accepted", "message_id long, client_order_ref string, partner_id long, bucket int"
 
 
 class OrderImport:
@@ -136,11 +138,11 @@ def write_import(
     messages = (t.edi_messages if messages is None else messages).filter(F.col("route") == ROUTE_ORDERS)
     if run_id in committed_runs(spark, out_dir):
         return paths
-    stored = read_latest(spark, paths["orders"], stored_order_schema(t))
-    accepted = stored.join(messages.select("message_id"), "message_id", "left_anti").select("partner_id", "client_order_ref")
     created = created_addresses(t, out_dir) if committed_runs(spark, out_dir) else None
     stages = f"{out_dir}/_stages/run_id={run_id}"
-    imp = OrderImport(t, cfg, messages, accepted, created).materialize(stages)
+    imp = OrderImport(t, cfg, messages, created=created).materialize(stages, "line_products", "headers")
+    imp.accepted = accepted_orders(spark, out_dir, imp.headers).join(messages.select("message_id"), "message_id", "left_anti")
+    imp.materialize(stages, "verdicts")
     imp.place_addresses(paths["addresses"], run_id, stages)
     outputs = {
         "orders": imp.orders,
@@ -151,10 +153,23 @@ def write_import(
     }
     for name, df in outputs.items():
         write_run(df, paths[name], run_id)
+    keys = spark.read.schema(imp.orders.schema).parquet(f'{paths["orders"]}/run_id={run_id}').select(*ORDER_KEY, "partner_id", key_bucket())
+    write_run(keys.repartition("bucket"), f"{out_dir}/{ACCEPTED}", run_id, "bucket")
     commit_run(spark, out_dir, run_id, messages)
     return paths
 
 
+def key_bucket() -> Column:
+    """The folder that holds the key of an order with this ``client_order_ref``."""
+    return F.pmod(F.xxhash64("client_order_ref"), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def accepted_orders(spark: SparkSession, out_dir: str, headers: DataFrame) -> DataFrame:
+    """Keys of the stored orders that those of ``headers`` may repeat: only buckets with a key of theirs are read."""
+    buckets = [r[0] for r in headers.select(key_bucket()).distinct().collect()]  # at most BUCKETS numbers
+    return read_latest(spark, f"{out_dir}/{ACCEPTED}", StructType.fromDDL(ACCEPTED_ORDER)).filter(F.col("bucket").isin(buckets))
+
+
 def created_addresses(t: Tables, out_dir: str) -> DataFrame:
     """The delivery addresses that finished imports created, with their ``run_id``."""
     rows = committed_runs(t.spark, out_dir)

@@ -33,9 +33,12 @@ def committed_runs(spark: SparkSession, out_dir: str) -> list[int]:
     return sorted(int(name) for name in names_in(spark, f"{out_dir}/{COMMITTED}") if name.isdigit())
 
 
-def write_run(df: DataFrame, path: str, run_id: int) -> DataFrame:
-    """Write one run's rows of an output and return them read back; unseen by others until the commit."""
-    df.write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
+def write_run(df: DataFrame, path: str, run_id: int, *folders: str) -> DataFrame:
+    """Write one run's rows of an output and return them read back; unseen by others until the commit.
+
+    ``folders`` are columns by which the rows are stored apart.
+    """
+    df.write.mode("overwrite").partitionBy(*folders).parquet(f"{path}/run_id={run_id}")
     return df.sparkSession.read.schema(df.schema).parquet(f"{path}/run_id={run_id}")
 
 

@@ -6,12 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from channelsync.config import DEFAULT_CLOCK, ROUTE_FEED_CHANGED, ROUTE_FEED_FULL, ReconcileConfig
 from channelsync.operators import reconcile as ops
 from channelsync.operators.outbox import log_envelopes
-from channelsync.plans.outputs import commit_run, committed_rows, committed_runs, new_run_id, read_latest, write_run
+from channelsync.plans.outputs import commit_run, committed_runs, new_run_id, read_latest, write_run
 from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
 from channelsync.sources import variants
@@ -53,23 +52,46 @@ class Reconciliation:
         """What the stored answers tell of the stock adjustments and price documents that were sent."""
         return ops.write_outcomes(self.t.write_responses)
 
+    @cached_property
+    def lookups(self) -> DataFrame:
+        return variants.lookup_texts(self.t.variant_responses, self.cfg.location)
+
     @cached_property
     def logs(self) -> DataFrame:
         outcomes = ops.batch_outcomes(self.outcomes)
-        lookups = variants.lookup_texts(self.t.variant_responses, self.cfg.location)
-        return ops.audit_log_detailed(self.messages, self.rows, DEFAULT_CLOCK, outcomes, lookups).unionByName(
+        return ops.audit_log_detailed(self.messages, self.rows, DEFAULT_CLOCK, outcomes, self.lookups).unionByName(
             ops.audit_log_compact(self.messages, self.rows, DEFAULT_CLOCK, outcomes)
         )
 
 
+def stored_matches(responses: DataFrame, store: str, location: str) -> DataFrame:
+    """The channel's current answer for each SKU, from a table in ``store`` that is brought up to date first.
+
+    Only answers with higher ids than those seen before are read and merged into it.
+    """
+    spark = responses.sparkSession
+    runs, newest = committed_runs(spark, store), responses.agg(F.max("response_id")).first()[0] or 0
+    fresh = variants.dated_matches(responses.filter(F.col("response_id") > (runs[-1] if runs else -1)), location)
+
+    def stored(run_id: int) -> DataFrame:
+        return spark.read.schema(fresh.schema).parquet(f"{store}/answers/run_id={run_id}")
+
+    if runs and newest <= runs[-1]:
+        return stored(runs[-1])
+    merged = variants.merged_matches(fresh, stored(runs[-1])) if runs else fresh
+    written = write_run(merged, f"{store}/answers", newest)
+    commit_run(spark, store, newest)
+    return written
+
+
 def write_reconciliation(
-    rec: Reconciliation, out_dir: str, last_id: int | None = None, run_id: int | None = None
+    rec: Reconciliation, out_dir: str, ledger: str | None = None, run_id: int | None = None
 ) -> dict[str, str]:
     """Write reconciled rows, adjustment batches, audit logs and the logs' envelopes.
 
     Rows, batches and logs are run logs keyed by feed message, so a replayed message
-    replaces its own. Envelopes are numbered after ``last_id`` (by default the last
-    message) and after those of other runs.
+    replaces its own. Envelopes are numbered after the last message and what other jobs and runs
+    reserved in the folder ``ledger``.
     """
     spark = rec.t.spark
     run_id = new_run_id() if run_id is None else run_id
@@ -83,12 +105,8 @@ def write_reconciliation(
     rec.rows = write_run(rec.rows, paths["rows"], run_id)
     write_run(rec.batches, paths["batches"], run_id)
     logs = write_run(rec.logs, paths["logs"], run_id)
-    if last_id is None:
-        last_id = rec.t.edi_messages.agg(F.max("message_id")).first()[0] or 0
-    if committed_runs(spark, out_dir):
-        others = committed_rows(spark, out_dir, "envelopes", StructType([StructField("message_id", LongType())]))
-        last_id = max(last_id, others.agg(F.max("message_id")).first()[0] or 0)
-    write_run(log_envelopes(logs, rec.cfg.log_routes, last_id), paths["envelopes"], run_id)
+    last_id = rec.t.edi_messages.agg(F.max("message_id")).first()[0] or 0
+    write_run(log_envelopes(logs, rec.cfg.log_routes, ledger or f"{out_dir}/_ids", last_id), paths["envelopes"], run_id)
     commit_run(spark, out_dir, run_id, feeds)
     return paths
 
@@ -151,9 +169,6 @@ def message_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     work = new_work_dir(spark, "message_outbox")
-    last_id = t.edi_messages.agg(F.max("message_id")).first()[0] or 0
-    feed_paths = run_stock_feed(spark, t, f"{work}/feed", last_id=last_id)
-    feeds = spark.read.parquet(feed_paths["envelopes"])
-    next_id = feeds.agg(F.max("message_id")).first()[0] or last_id
-    rec_paths = write_reconciliation(Reconciliation(t), f"{work}/reconcile", last_id=next_id)
-    return feeds.unionByName(spark.read.parquet(rec_paths["envelopes"]).drop("run_id"))
+    feed_paths = run_stock_feed(spark, t, f"{work}/feed", ledger=f"{work}/ids")
+    rec_paths = write_reconciliation(Reconciliation(t), f"{work}/reconcile", f"{work}/ids")
+    return spark.read.parquet(feed_paths["envelopes"]).unionByName(spark.read.parquet(rec_paths["envelopes"]).drop("run_id"))

@@ -19,11 +19,12 @@ def _feed_inputs(t: Tables):
 
 
 def run_stock_feed(
-    spark: SparkSession, t: Tables, out_dir: str, cfg: StockFeedConfig = StockFeedConfig(), last_id: int | None = None
+    spark: SparkSession, t: Tables, out_dir: str, cfg: StockFeedConfig = StockFeedConfig(), ledger: str | None = None
 ) -> dict[str, str]:
     """One feed run: write the sent rows, the feed messages and the remaining queue.
 
     The queue that was read is never modified; the remaining queue is a new snapshot.
+    Jobs that are given the same ``ledger`` folder never number two messages alike.
     Returns the folder of each output.
     """
     changes, stock, products, aliases, partners = _feed_inputs(t)
@@ -40,9 +41,8 @@ def run_stock_feed(
     ops.write_feed_files(written, paths["files"])
     bodies = ops.stock_feed_bodies(written)
     bodies.write.mode("overwrite").parquet(paths["bodies"])
-    if last_id is None:
-        last_id = t.edi_messages.agg(F.max("message_id")).first()[0] or 0
-    feed_envelopes(spark.read.parquet(paths["bodies"]), cfg, last_id).write.mode("overwrite").parquet(
+    last_id = t.edi_messages.agg(F.max("message_id")).first()[0] or 0
+    feed_envelopes(spark.read.parquet(paths["bodies"]), cfg, ledger or f"{out_dir}/_ids", last_id).write.mode("overwrite").parquet(
         paths["envelopes"]
     )
     remaining = ops.acknowledge(changes, written, ops.warehouse_regions(spark, cfg))

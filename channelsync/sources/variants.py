@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,12 +73,29 @@ def latest_answers(responses: DataFrame, location: str) -> DataFrame:
 
 def lookup_texts(responses: DataFrame, location: str) -> DataFrame:
     """(sku, query, response): what was asked last about each SKU at ``location``, and the answer as it came."""
-    query = F.concat(F.lit("sku:"), F.col("requested_sku"), F.lit(" location:"), F.col("location_gid"))
     return latest_answers(responses, location).select(
-        F.col("requested_sku").alias("sku"), query.alias("query"), F.col("body").alias("response")
+        F.col("requested_sku").alias("sku"), _query().alias("query"), F.col("body").alias("response")
     )
 
 
+def _query() -> Column:
+    return F.concat(F.lit("sku:"), F.col("requested_sku"), F.lit(" location:"), F.col("location_gid"))
+
+
+def dated_matches(responses: DataFrame, location: str) -> DataFrame:
+    """``sku_variant_match`` and ``lookup_texts`` in one table, with the time of each answer."""
+    texts = lookup_texts(responses, location)
+    times = latest_answers(responses, location).select("response_id", "fetched_at")
+    return sku_variant_match(responses, location).join(times, "response_id").join(texts, "sku")
+
+
+def merged_matches(*tables: DataFrame) -> DataFrame:
+    """The latest answer of each SKU among several ``dated_matches``."""
+    rows = functools.reduce(DataFrame.unionByName, tables)
+    latest = rows.groupBy("sku").agg(F.max(F.struct("fetched_at", "response_id"))["response_id"].alias("response_id"))
+    return rows.join(latest, ["sku", "response_id"], "left_semi")
+
+
 def sku_variant_match(responses: DataFrame, location: str) -> DataFrame:
     """The channel's current answer per SKU at ``location`` and whether stock can be compared."""
     flat = flatten_variant_responses(latest_answers(responses, location))

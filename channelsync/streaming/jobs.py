@@ -19,11 +19,11 @@ from channelsync.plans.orders import stored_order_schema, write_import
 from channelsync.plans.outputs import commit_run, committed_rows, committed_runs, processed_messages, read_latest, write_run
 from channelsync.plans.payments import write_payments
 from channelsync.plans.pricing import PricePublication, write_publication
-from channelsync.plans.reconcile import Reconciliation, write_reconciliation
+from channelsync.plans.reconcile import Reconciliation, stored_matches, write_reconciliation
 from channelsync.plans.stock import write_drain
 from channelsync.session import materialize, new_work_dir
 from channelsync.sources import messages as msg
-from channelsync.sources.tables import Tables
+from channelsync.sources.tables import Tables, read_table
 from channelsync.streaming.common import run_available, table_stream
 
 
@@ -101,13 +101,19 @@ def stream_reconcile_job(
     arrivals_dir: str | None = None,
     processing_time: str | None = None,
 ) -> str:
-    """Reconcile each arriving feed message by its route's policy."""
+    """Reconcile each arriving feed message by its route's policy.
+
+    The channel's answers are kept as one row for each SKU, so a batch reads only those that are new.
+    """
     t = Tables(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         feeds = batch.filter(F.col("route").isin(ROUTE_FEED_CHANGED, ROUTE_FEED_FULL))
         if not feeds.isEmpty():
-            write_reconciliation(Reconciliation(t, messages=feeds), out_dir, run_id=batch_id)
+            rec = Reconciliation(t, messages=feeds)
+            rec.matches = stored_matches(read_table(spark, tables_dir, "variant_responses"), f"{out_dir}/_answers", rec.cfg.location)
+            rec.lookups = rec.matches.select("sku", "query", "response")
+            write_reconciliation(rec, out_dir, run_id=batch_id)
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
     run_available(stream, handle, f"{out_dir}/_checkpoint", "reconcile", processing_time)

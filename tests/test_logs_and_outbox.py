@@ -6,11 +6,13 @@ import csv
 import io
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from channelsync.config import DEFAULT_CLOCK
 from channelsync.operators import reconcile as ops
+from channelsync.operators.outbox import reserve_ids
 from channelsync.plans.reconcile import Reconciliation, message_outbox, write_reconciliation
 from channelsync.plans.outputs import read_latest
 from channelsync.session import new_work_dir
@@ -116,3 +118,12 @@ def test_logs_tell_what_became_of_batches_and_what_the_channel_said(spark, sf_mi
             assert line[status] == ("Queued" if got is None else "Success" if any(got) else "Fail")
             seen.add(line[status])
     assert seen == {"Queued", "Success", "Fail"}
+
+
+def test_jobs_never_share_a_message_id(spark):
+    """Ranges reserved at once by several threads don't overlap."""
+    ledger = new_work_dir(spark, "ids")
+    with ThreadPoolExecutor(8) as pool:
+        firsts = list(pool.map(lambda n: (reserve_ids(spark, ledger, n, 100), n), [3, 1, 4, 1, 5, 9, 2, 6] * 3))
+    ids = [first + k for first, n in firsts for k in range(n)]
+    assert len(ids) == len(set(ids)) and min(ids) > 100

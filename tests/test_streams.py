@@ -10,15 +10,17 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from channelsync.operators import payments as pay_ops
 from channelsync.plans.orders import OrderImport
 from channelsync.plans.outputs import read_latest
 from channelsync.plans.pricing import PricePublication
-from channelsync.plans.reconcile import Reconciliation
+from channelsync.plans.reconcile import Reconciliation, stored_matches
 from channelsync.plans.stock import run_stock_feed
 from channelsync.session import new_work_dir
 from channelsync.sources import messages as msg
+from channelsync.sources.variants import sku_variant_match
 from channelsync.sources.tables import TABLE_NAMES, Tables
 from channelsync.streaming import jobs
 from channelsync.streaming.common import run_available, table_stream
@@ -97,7 +99,7 @@ def test_drained_queue_over_batches_and_a_restart(spark, sf_small):
     for part in range(3):
         left = left.unionByName(spark.read.schema(left.schema).parquet(f"{landing}/part-{part:03d}.parquet"))
         for run in itertools.count():
-            paths = run_stock_feed(spark, t.override(stock_changes=left), f"{out}/single/{part}/{run}", last_id=0)
+            paths = run_stock_feed(spark, t.override(stock_changes=left), f"{out}/single/{part}/{run}")
             rows = spark.read.parquet(paths["feed"]).collect()
             left = spark.read.parquet(paths["remaining"]).select(left.columns)
             if not rows:
@@ -110,6 +112,30 @@ def test_drained_queue_over_batches_and_a_restart(spark, sf_small):
     assert _same(spark.read.parquet(f"{out}/remaining/run_id=2").select(left.columns), left)
 
 
+def test_reconcile_over_batches_and_a_restart(spark, sf_small):
+    """Several batches, the last one run again, give the rows, batches and logs of one run."""
+    landing = _land(spark, sf_small, "edi_messages", ["message_id"], 3)
+    out, rec = new_work_dir(spark, "reconcile_stream_test"), Reconciliation(Tables(spark, sf_small))
+    jobs.stream_reconcile_job(spark, sf_small, out, max_files=1, arrivals_dir=landing)
+    _rerun_last_batch(f"{out}/_checkpoint")
+    jobs.stream_reconcile_job(spark, sf_small, out, max_files=1, arrivals_dir=landing)
+    for name, want in (("rows", rec.rows), ("batches", rec.batches), ("logs", rec.logs)):
+        assert _same(read_latest(spark, f"{out}/{name}", want.schema), want), name
+    envelopes = spark.read.parquet(f"{out}/envelopes")
+    assert envelopes.count() == envelopes.select("message_id").distinct().count() == rec.logs.count()
+
+
+def test_stored_answers_are_those_of_all_answers(spark, sf_small):
+    """Answers that arrive in parts, older ones of a SKU after newer ones too, are merged into the current ones."""
+    t, store = Tables(spark, sf_small), new_work_dir(spark, "answers_test")
+    location = Reconciliation(t).cfg.location
+    middle = t.variant_responses.agg(F.floor(F.avg("response_id"))).first()[0]
+    for part in (t.variant_responses.filter(F.col("response_id") <= middle), t.variant_responses, t.variant_responses):
+        got = stored_matches(part, store, location)
+    want = sku_variant_match(t.variant_responses, location)
+    assert _same(got.select(want.columns), want)
+
+
 @pytest.mark.parametrize("answers_first", [False, True])
 def test_answers_settle_writes_however_they_arrive(spark, sf_small, answers_first):
     """Messages and answers in several batches, in either order, with the last batch run again."""
