@@ -25,11 +25,12 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)""",
     re.DOTALL,
 )
-HIDDEN = frozenset("script style noscript template svg math iframe object textarea select head title button".split())
-RAW = frozenset("script style textarea title iframe noscript".split())  # hold text up to their end tag
+HIDDEN = frozenset("script style noscript template svg iframe object textarea select head title button".split())
+RAW = frozenset("script style textarea title iframe noscript annotation annotation-xml".split())  # hold text up to their end tag
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mn mo ms mtext mstyle mfrac msqrt mroot msup msub msubsup mover munder munderover".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("nav footer aside form menu dialog".split())
@@ -39,11 +40,11 @@ LOOSE = frozenset("p li dt dd tr td th option".split())  # their end tags are of
 ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.IGNORECASE)
 NAMED = re.compile(
     r"(?:(?:site|page|main|post|article|entry|cookie|social|google|fa|icon|btn|wp)[-_]+)?"
-    r"(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|comments?|sidebar|side-bar|menu|nav|navbar|navigation|"
+    r"(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|comments?|disqus|sidebar|side-bar|menu|nav|navbar|navigation|"
     r"breadcrumbs?|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|"
     r"recommended|contentinfo|complementary)"
-    r"(?:[-_]+(?:ads?|area|banner|bar|body|box|buttons?|form|icons?|items?|links?|list|menu|nav|notice|posts?|articles?|"
-    r"section|slot|stories|text|unit|widget|[0-9]+))*",
+    r"(?:[-_]+(?:ads?|area|banner|bar|block|body|box|buttons?|container|form|holder|icons?|items?|links?|list|menu|nav|notice|posts?|articles?|"
+    r"section|slot|stories|text|thread|unit|widget|wrap|wrapper|[0-9]+))*",
     re.IGNORECASE,
 )
 

@@ -134,18 +134,16 @@ def redacted(text: Column, path: str, mark: str = "[secret]") -> Column:
 
 def secret_digests(text: Column, path: str) -> Column:
     """Numbers of secrets by kind, and all spans as ``kind:start:end`` in one string."""
-    kinds = "n_assign long, n_access long, n_hex long, n_random long"
-
-    @F.pandas_udf(f"{kinds}, base_sha256 string, spans string")
+    @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_random long")
     def digest(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
             found = find_secrets(t or "", path)
             named = [(k, f"{KINDS[k]}:{a}:{b}") for a, k, b in found]
             base = ",".join(x for k, x in named if k < 3)
-            n = [sum(k == kind for k, _ in named) for kind in range(4)]
-            rows.append((*n, hashlib.sha256(base.encode()).hexdigest(), ",".join(x for _, x in named)))
-        return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "n_random", "base_sha256", "spans"])
+            *n, n_random = [sum(k == kind for k, _ in named) for kind in range(4)]
+            rows.append((*n, hashlib.sha256(base.encode()).hexdigest(), ",".join(x for _, x in named), n_random))
+        return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_random"])
 
     return digest(text)
 

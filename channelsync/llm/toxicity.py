@@ -120,13 +120,13 @@ def fit_weights(x: np.ndarray, y: np.ndarray, strength: float = 0.1, rounds: int
     return tuple(map(float, w[:-1])), float(w[-1])
 
 
-def learn_insults(labelled: DataFrame, least: int, odds: float, limit: int) -> dict[str, float]:
+def learn_insults(labelled: DataFrame, least: int, odds: float) -> dict[str, float]:
     """Words, and beginnings of words, that toxic texts have and others lack.
 
     ``labelled`` has ``text`` and ``toxic``. A string counts once a text. It is kept if
     ``least`` toxic texts have it and its smoothed log-odds beat those of all texts by more
-    than ``odds``; what is beyond that is its strength. At most ``limit`` strings are kept,
-    the strongest first.
+    than ``odds``; what is beyond that is its strength. There are at most as many as strings in the
+    toxic ones of the labelled texts, whose number ``train`` bounds.
     """
     words = F.array_distinct(F.split(F.lower("text"), BETWEEN))
     of = F.array_distinct(F.flatten(F.array(words, *(
@@ -140,7 +140,7 @@ def learn_insults(labelled: DataFrame, least: int, odds: float, limit: int) -> d
         F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")
     )
     best = counted.where(F.col("bad") >= least).withColumn("told", told - odds).where("told > 0")
-    return {r.word: r.told for r in best.orderBy(F.desc("told"), "word").limit(limit).collect()}
+    return {r.word: r.told for r in best.orderBy(F.desc("told"), "word").collect()}
 
 
 def train(
@@ -149,7 +149,6 @@ def train(
     sample: int = 20_000,
     least: int = 5,
     odds: float = 4.0,
-    limit: int = 20_000,
 ) -> Grammar:
     """Learn a grammar from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
@@ -160,7 +159,7 @@ def train(
     some = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     labelled = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(some), "doc_id")
-    insults = learn_insults(labelled, least, odds, limit)
+    insults = learn_insults(labelled, least, odds)
     grammar = Grammar(insults)
 
     @F.pandas_udf("array<double>")

@@ -34,6 +34,8 @@ LONG = "This sentence of the story has enough words to be told from a menu or a
         ("<div id='nav'><main>One</main></div><div class='comments'><article>Two</article></div>", "One"),
         (f"<body class='no-sidebar'><div class='content with-sidebar'><p>{LONG}</p></div><div class='site-footer'>{LONG}</div>", LONG),
         (f"<div class='x related-posts'>{LONG}</div><p data-id='menu'>{LONG}</p>", LONG),
+        (f"<article><p>One</p><div class='advert-container'>{LONG}</div><ul class='comment-thread'><li>{LONG}</ul><div id='disqus_thread'>{LONG}</div>", "One"),
+        ("<article><p>So <math><semantics><mrow><mi>a</mi><mo>=</mo><mn>1</mn></mrow><annotation>a=1</annotation></semantics></math> holds.", "So a=1 holds."),
         ("<article><a class='related'><div>Other</div></a><p>One</p></article>", "One"),
     ],
 )
