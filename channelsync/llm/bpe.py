@@ -15,8 +15,10 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from tokenizers import Tokenizer
 from channelsync.sources.tables import read_table
 
 WORD_END = "</w>"
-CACHE = 1 << 19  # strings whose tokens are remembered at least, each of at most LONGEST characters
+CACHE = 1 << 18  # strings whose tokens are remembered at least, each of at most LONGEST characters
 LONGEST = 40
 BLOCK = 4096  # strings that are passed on at a time
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -226,7 +228,7 @@ def token_digests(text: Column, tokenizer: str, keep_ids: bool = False) -> Colum
         model = word_bpe(tokenizer)
         rows = []
         for t in texts:
-            n, kept, state = 0, [], codecs.getincrementaldecoder("utf-8")("replace")
+            n, kept, state = 0, array("i"), codecs.getincrementaldecoder("utf-8")("replace")
             of_ids, of_strings, of_text = made = [hashlib.sha256() for _ in digests]
             for numbers in model.read(t or ""):
                 ids, between = [*map(int, numbers.split())], " " if n else ""
@@ -235,9 +237,9 @@ def token_digests(text: Column, tokenizer: str, keep_ids: bool = False) -> Colum
                 of_strings.update((between + model.decode(ids)).encode())
                 of_text.update(state.decode(b"".join(map(model.bytes.__getitem__, ids))).encode())
                 if keep_ids:
-                    kept += ids
+                    kept.extend(ids)
             of_text.update(state.decode(b"", final=True).encode())
-            rows.append((n, *(m.hexdigest() for m in made), *[kept] * keep_ids))
+            rows.append((n, *(m.hexdigest() for m in made), *[np.array(kept)] * keep_ids))
         return pd.DataFrame(rows, columns=["n_tokens", *digests, *["ids"] * keep_ids])
 
     return digest(text)
