@@ -24,7 +24,6 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from channelsync.llm.bpe import byte_letters
 from channelsync.sources.tables import read_table
