@@ -1,7 +1,6 @@
 """Structured Streaming versions of the jobs.
 
-Each stream reads a table folder as a file stream, processes every micro-batch with
-``foreachBatch`` and writes its outputs so that re-running a batch after a restart
-replaces what that batch wrote: per-message outputs use dynamic partition overwrite on
-message_id, and per-batch state is keyed by the batch id.
+Each stream reads a table folder as a file stream and processes every micro-batch with
+``foreachBatch``. A batch's id is the id of its run: its outputs count once the run's record is
+written, and a finished batch isn't repeated after a restart.
 """
