@@ -7,16 +7,15 @@ value of each block, and every such shard gets a BK-tree of its own: a node's ch
 keyed by their Hamming distance to it, so a search follows only the edges that can lead
 within d bits.
 
-A shard's tree is limited in size. Shards beyond it, which form where very many texts are
-near copies of one another, are linked through shared midpoints instead: two fingerprints
-are within d bits exactly if some value is near enough to both. That takes a fixed number
-of rows for each fingerprint, however large the group is.
+A shard with more fingerprints than a tree may hold is dealt out again by the same rule,
+over the bits on which its members may still differ, until every part fits. Each time fewer
+bits are left, and n bits can tell only 2^n fingerprints apart, so this ends however many
+texts are near copies of one another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -103,30 +102,50 @@ def tree_links(members: Iterable[int], max_bits: int) -> Iterator[tuple[int, int
         children[value] = {}
 
 
+def finer_masks(free: int, max_bits: int) -> list[int]:
+    """What stays free when one of ``max_bits`` + 1 blocks of the ``free`` bits is held fixed.
+
+    Values that agree outside ``free`` and differ in at most ``max_bits`` bits agree on one
+    of these blocks too.
+    """
+    bits = [b for b in range(BITS) if free >> b & 1]
+    edges = [len(bits) * k // (max_bits + 1) for k in range(max_bits + 2)]
+    return [free & ~sum(1 << b for b in bits[low:high]) for low, high in zip(edges, edges[1:])]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
 def _search(max_bits: int, tree_size: int):
-    """For tasks over shards: links within each, and the members of over-full ones."""
+    """For tasks over sorted shards: the links within each, or its members with finer masks if it is over-full."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, members, out = None, [], []
+        shard, finer, members, out = None, None, [], []
 
-        def close() -> list[tuple]:
-            if 1 < len(members) <= tree_size:
-                return [(a - (1 << 63), b - (1 << 63), False) for a, b in tree_links(members, max_bits)]
-            return [(a - (1 << 63), None, True) for a in members] if len(members) > 1 else []
+        def pass_on() -> None:
+            out.extend((_signed(a), None, mask) for a in members for mask in finer)
+            members.clear()
+
+        def close() -> None:
+            if finer:
+                pass_on()
+            elif len(members) > 1:
+                out.extend((_signed(a), _signed(b), None) for a, b in tree_links(members, max_bits))
 
         for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if key != shard:
-                    out += close()
-                    shard, members = key, []
-                members.append(value + (1 << 63))
-                if len(members) > 2 * tree_size:  # over-full: pass its members on as they come
-                    out += [(a - (1 << 63), None, True) for a in members[tree_size + 1 :]]
-                    del members[tree_size + 1 :]
-            if out:
-                yield _links(out)
-                out = []
-        out += close()
+            for free, fixed, value in zip(*(batch.column(k).to_pylist() for k in range(3))):
+                if (free, fixed) != shard:
+                    close()
+                    shard, finer, members = (free, fixed), None, []
+                members.append(value % (1 << BITS))
+                if len(members) > tree_size:
+                    finer = finer or [_signed(mask) for mask in finer_masks(free % (1 << BITS), max_bits)]
+                    pass_on()
+                if len(out) >= BLOCK:
+                    yield _links(out)
+                    out.clear()
+        close()
         if out:
             yield _links(out)
 
@@ -134,50 +153,34 @@ def _search(max_bits: int, tree_size: int):
 
 
 def _links(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (("u", pa.int64()), ("v", pa.int64()), ("over", pa.bool_()))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x, kind) for x, (_, kind) in zip(zip(*rows), kinds)], names=[name for name, _ in kinds]
-    )
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names=["u", "v", "free"])
 
 
 def near_links(prints: DataFrame, max_bits: int, tree_size: int = TREE_SIZE) -> DataFrame:
     """Links (``u``, ``v``) that join all distinct values of ``fingerprint`` within ``max_bits``.
 
     Values near each other are always in one component of the links, and no link joins
-    values that aren't joined by steps of at most ``max_bits``.
+    values that aren't joined by steps of at most ``max_bits``. ``tree_size`` only sets how
+    finely the values are dealt out.
     """
     ensure_checkpoint_dir(prints.sparkSession)
-    edges = [round(BITS * k / (max_bits + 1)) for k in range(max_bits + 2)]
-    shards = [
-        F.shiftrightunsigned(F.shiftleft("fingerprint", BITS - high), BITS - high + low) * (max_bits + 1) + k
-        if high - low < BITS
-        else F.lit(0).cast("long")
-        for k, (low, high) in enumerate(zip(edges, edges[1:]))
-    ]
-    found = (
-        prints.select("fingerprint")
-        .where("fingerprint is not null")
-        .distinct()
-        .select(F.explode(F.array(*shards)).alias("shard"), "fingerprint")
-        .repartition("shard")
-        .sortWithinPartitions("shard", "fingerprint")
-        .mapInArrow(_search(max_bits, tree_size), "u long, v long, over boolean")
-        .checkpoint()
-    )
-    outer = (max_bits + 1) // 2
-    masks = [sum(1 << b for b in some) for n in range(outer + 1) for some in combinations(range(BITS), n)]
-    flips = F.array(*(F.struct(F.lit(m - (1 << 64) if m >> 63 else m).cast("long").alias("m"),
-                               F.lit(m.bit_count() <= max_bits // 2).alias("inner")) for m in masks))
-    middle = (
-        found.where("over").select("u").distinct()
-        .repartition("u")
-        .select("u", F.explode(flips).alias("f"))
-        .groupBy(F.col("u").bitwiseXOR(F.col("f.m")).alias("middle"))
-        .agg(F.collect_set("u").alias("near"), F.max("f.inner").alias("inner"))
-        .where("inner and size(near) > 1")
-        .select(F.explode("near").alias("u"), F.array_min("near").alias("v"))
-    )
-    return found.where("not over").select("u", "v").unionByName(middle)
+    search = _search(max_bits, max(tree_size, 2 << max_bits))
+    masks = F.array(*(F.lit(_signed(m)).cast("long") for m in finer_masks((1 << BITS) - 1, max_bits)))
+    left = prints.select(F.col("fingerprint").alias("u")).where("u is not null").distinct()
+    left = left.select("u", F.explode(masks).alias("free"))
+    links = None
+    while links is None or not left.isEmpty():
+        found = (
+            left.select("free", F.expr("u & ~free").alias("fixed"), "u")
+            .repartition("free", "fixed")
+            .sortWithinPartitions("free", "fixed", "u")
+            .mapInArrow(search, "u long, v long, free long")
+            .checkpoint()
+        )
+        near = found.where("free is null").select("u", "v")
+        links = near if links is None else links.unionByName(near)
+        left = found.where("free is not null").select("u", "free")
+    return links
 
 
 def near_duplicate_classes(

@@ -1,9 +1,10 @@
 """Toxicity of texts by a weighted finite-state grammar over clauses.
 
-Every word has a class: insult, threat, target, negation, reported speech or other. A small
-transducer for each class pattern reads a clause from left to right, and their composition
-tells of each insult or threat whether it is aimed at someone, negated or only reported. A
-text is scored by the patterns that its clauses match, not by isolated words.
+Two one-word transducers, for insults and threats, read words and write marks with a
+weight; others mark what is aimed at someone, negated or only reported. They are composed
+into one that reads a line from right to left, for what a later word says of an earlier one
+("a fool, you are"; "'You fool,' he said"), and one that then reads it from left to right.
+A text is scored by the patterns that its clauses match, not by isolated words.
 
 The insults are learned: words and beginnings of words that labelled toxic texts have and
 others lack, in whatever language. The patterns' weights start from plain beliefs, such as
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 
 from channelsync.sources.tables import read_table
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
+INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE, CLAUSE, SENTENCE, OTHER = range(9)
+AIMED, NEGATED, REPORTED = 4, 2, 1  # marks; a symbol is 8 x kind + its marks
 # Function words of the grammar in English, German, French and Spanish.
 WORDS = {
     THREAT: "kill hurt destroy punch strangle töten umbringen verprügeln vernichten tuer frapper détruire matar golpear destruir",
@@ -33,9 +36,9 @@ WORDS = {
     REPORT: "said says called calls wrote reported quoted allegedly sagte sagt nannte schrieb angeblich dit disait appelé écrit dijo dice llamó escribió",
 }
 CLASSES = {word: kind for kind, words in WORDS.items() for word in words.split()}
-CLAUSE_END = re.compile(r"[.!?;:\n]\W*$")
 # Words are letters, with apostrophes only between them. The first pattern finds them, the other, for Spark, what parts them.
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*")
+TOKEN = re.compile(WORD.pattern + r"""|["\u201c\u201d\u201e\u00ab\u00bb]|[.!?;:]+(?=\W*$)""")
 BETWEEN = r"(?:[^\p{L}']|(?<!\p{L})'|'(?!\p{L}))+"
 STEMS = (4, 5, 6)  # lengths of the word beginnings that are learned
 # What a pattern stands for: (insult or threat) x aimed x negated x reported.
@@ -56,44 +59,110 @@ class Grammar:
         return (INSULT, told) if told else (CLASSES.get(word, OTHER), 1.0)
 
 
-def clause_patterns(words: list[tuple[int, float]], sums: list[float]) -> None:
-    """Run the transducers over one clause's words and add up the patterns that it matches.
+@dataclass(frozen=True)
+class Transducer:
+    """A deterministic transducer: ``table[state][symbol]`` is the next state and the symbol written."""
+
+    table: tuple[tuple[tuple[int, int], ...], ...]
+
+    @classmethod
+    def of(cls, states: int, step: Callable[[int, int], tuple[int, int]]) -> Transducer:
+        """From a rule that tells of a state and a kind the next state and the marks it adds."""
+        rows = []
+        for state in range(states):
+            steps = [step(state, symbol >> 3) for symbol in range(8 * OTHER)]
+            rows.append(tuple((then, symbol | marks) for symbol, (then, marks) in enumerate(steps)))
+        return cls(tuple(rows))
+
+    def then(self, after: Transducer) -> Transducer:
+        """The composition: ``after`` reads what this one writes."""
+        n, rows = len(after.table), []
+        for mine in self.table:
+            for other in after.table:
+                rows.append(tuple((state * n + other[wrote][0], other[wrote][1]) for state, wrote in mine))
+        return Transducer(tuple(rows))
+
+    def read(self, symbols: list[int]) -> list[int]:
+        state, out = 0, []
+        for symbol in symbols:
+            state, wrote = self.table[state][symbol]
+            out.append(wrote)
+        return out
+
+
+def _marks(kind: int, mark: int) -> int:
+    return mark if kind in (INSULT, THREAT) else 0
+
+
+def _within_clause(word: int, mark: int) -> Transducer:
+    """Marks insults and threats that come after ``word`` in the same clause."""
+
+    def step(seen: int, kind: int) -> tuple[int, int]:
+        return (1 if kind == word else 0 if kind in (CLAUSE, SENTENCE) else seen), _marks(kind, mark * seen)
+
+    return Transducer.of(2, step)
+
 
-    Negation and reported speech hold from their word to the clause's end. A target counts
-    wherever it stands in the clause.
+def _speech(least: int) -> Transducer:
+    """Marks what is reported: from state ``least`` on.
+
+    A reporting word leads to state 1, which lasts to the sentence's end, and a quotation in
+    the same sentence to state 2, which lasts to the end of the quotation.
     """
-    aimed = any(kind == TARGET for kind, _ in words)
-    negated = reported = False
-    for kind, strength in words:
-        if kind == NEGATION:
-            negated = True
-        elif kind == REPORT:
-            reported = True
-        elif kind in (INSULT, THREAT):
-            sums[8 * (kind == THREAT) + 4 * aimed + 2 * negated + reported] += strength
-
-
-def text_patterns(text: str, grammar: Grammar, known: dict[str, tuple[list[tuple[int, float]], bool]]) -> list[float]:
+
+    def step(state: int, kind: int) -> tuple[int, int]:
+        if kind == REPORT:
+            then = max(state, 1)
+        elif kind == QUOTE:
+            then = 2 if state == 1 else 0
+        else:
+            then = 0 if kind == SENTENCE and state == 1 else state
+        return then, _marks(kind, REPORTED * (state >= least))
+
+    return Transducer.of(3, step)
+
+
+TARGETS = _within_clause(TARGET, AIMED)
+NEGATIONS = _within_clause(NEGATION, NEGATED)
+LEFTWARDS = TARGETS.then(_speech(2))  # a word said afterwards reports only quotations
+RIGHTWARDS = TARGETS.then(NEGATIONS).then(_speech(1))
+
+
+def line_patterns(symbols: list[int]) -> list[int]:
+    """The symbols of one line with all marks that its other symbols give them."""
+    return RIGHTWARDS.read(LEFTWARDS.read(symbols[::-1])[::-1])
+
+
+def read_chunk(chunk: str, grammar: Grammar) -> list[tuple[int, float]]:
+    """Symbols and weights of a string without spaces, words that say nothing left out."""
+    out = []
+    for token in TOKEN.findall(chunk.lower()):
+        if token[0] in ".!?;:":
+            kind, weight = (SENTENCE if set(token) & set(".!?") else CLAUSE), 0.0
+        else:
+            kind, weight = grammar.word_class(token) if token[0].isalpha() else (QUOTE, 0.0)
+        if kind != OTHER:
+            out.append((8 * kind, weight))
+    return out
+
+
+def text_patterns(text: str, grammar: Grammar, known: dict[str, list[tuple[int, float]]]) -> list[float]:
     """The strength of each pattern in a text. ``known`` remembers the strings seen before."""
     sums = [0.0] * len(PATTERNS)
-    read: list[tuple[int, float]] = []
-    for chunk in text.replace("\t", " ").replace("\n", " \n ").split(" "):
-        if not chunk:
-            continue
-        found = known.get(chunk)
-        if found is None:
-            if len(known) > 1 << 18:
-                known.clear()
-            told = [c for w in WORD.findall(chunk.lower()) if (c := grammar.word_class(w))[0] != OTHER]
-            found = known[chunk] = told, bool(CLAUSE_END.search(chunk))
-        told, ends = found
-        if told:
-            read += told
-        if ends and read:
-            clause_patterns(read, sums)
-            read = []
-    if read:
-        clause_patterns(read, sums)
+    for line in text.split("\n"):
+        read: list[tuple[int, float]] = []
+        for chunk in line.replace("\t", " ").split(" "):
+            told = known.get(chunk)
+            if told is None:
+                if len(known) > 1 << 18:
+                    known.clear()
+                told = known[chunk] = read_chunk(chunk, grammar)
+            if told:
+                read += told
+        if any(symbol < 8 * TARGET for symbol, _ in read):
+            for symbol, (_, weight) in zip(line_patterns([s for s, _ in read]), read):
+                if symbol < 8 * TARGET:
+                    sums[symbol] += weight
     return sums
 
 

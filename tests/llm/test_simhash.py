@@ -60,6 +60,29 @@ def test_links_join_exactly_what_is_near(spark, max_bits, tree_size):
     assert groups({v: got.get(v, v) for v in values}) == groups({v: want[v % (1 << 64)] for v in values})
 
 
+@pytest.mark.parametrize("tree_size", [50, 2000])
+def test_large_groups_of_near_values(spark, tree_size):
+    rng = random.Random(4)
+    spread = rng.sample(range(64), 16)
+    steps = [0, *(1 << b for b in spread), *(1 << a | 1 << b for a in spread for b in spread if a < b)]
+    centres = [rng.getrandbits(64) for _ in range(2)]
+    values = {c ^ sum(1 << b for b in spread if rng.random() < 0.5) for c in centres for _ in range(7000)}
+    of = {}
+    for value in sorted(values):
+        if value not in of:
+            reach, of[value] = [value], value
+            while reach:
+                at = reach.pop()
+                for near in (at ^ s for s in steps):
+                    if near in values and near not in of:
+                        of[near] = value
+                        reach.append(near)
+    df = spark.createDataFrame([(v - (1 << 64) if v >> 63 else v,) for v in values], "fingerprint long")
+    got = {r.node % (1 << 64): r.component for r in connected_components(near_links(df, 2, tree_size)).collect()}
+    pairs = {(got.get(v, v), of[v]) for v in values}
+    assert len(values) > 10_000 and len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+
+
 def test_tree_links_span_each_group_once():
     values = [0b0, 0b11, 0b1111, 0b111111, 7 << 40]
     assert len(list(tree_links(values, 2))) == 3
