@@ -60,12 +60,12 @@ def alias_conflicts(aliases: DataFrame, partners: DataFrame, products: DataFrame
         .agg(F.count(F.lit(1)).alias("alias_rows"))
         .select("product_id", F.lit("null_name").alias("issue"), "alias_rows")
     )
-    codes = products.filter(F.col("default_code").isNotNull()).select(
-        F.col("product_id").alias("__owner"), F.col("default_code").alias("name")
+    codes = products.filter(F.col("default_code").isNotNull()).groupBy(F.col("default_code").alias("name")).agg(
+        F.min("product_id").alias("__least"), F.max("product_id").alias("__greatest")
     )
     other = (
         chan.join(codes, "name")
-        .filter(F.col("__owner") != F.col("product_id"))
+        .filter((F.col("__least") != F.col("product_id")) | (F.col("__greatest") != F.col("product_id")))
         .groupBy("product_id")
         .agg(F.count_distinct("alias_id").alias("alias_rows"))
         .select("product_id", F.lit("alias_is_other_sku").alias("issue"), "alias_rows")

@@ -23,6 +23,7 @@ ORDER_KEY = ["message_id", "client_order_ref"]
 
 # Orders in the sequence in which they arrived.
 ARRIVAL = ("received_at", "message_id", "first_line_no")
+PART = 16  # letters by which postcodes are looked up in one another
 
 # Header fields an order takes from its first line.
 HEADER_FIELDS = [
@@ -422,17 +423,33 @@ def order_demand_vs_stock(verdicts: DataFrame, line_products: DataFrame, atp: Da
     )
 
 
-def _parts(text):
-    """All substrings of a short text, the empty one included."""
-    n = F.length(text)
-    return F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), n + 1),
-                lambda start: F.transform(F.sequence(F.lit(0), n + 1 - start), lambda size: F.substring(text, start, size)),
-            )
-        )
+def _containing_postcodes(firsts: DataFrame) -> DataFrame:
+    """For each postcode of a group, the earliest one of the group that contains it (``__owner``).
+
+    Every postcode is listed under its parts of at most ``PART`` characters, so the list grows
+    with its length and not with the square of it. A longer postcode is looked up by its
+    first ``PART`` characters and then compared whole.
+    """
+    letters = firsts.withColumn("__letters", F.split("__p", "")).select(
+        "*", F.explode(F.sequence(F.lit(1), F.length("__p") + 1)).alias("__at")
+    )
+    windows = letters.withColumn("__window", F.array_join(F.slice("__letters", F.col("__at"), PART), "")).drop("__letters", "__at")
+    found = F.struct("__first", F.col("__p").alias("__creator_p"))
+    sizes = F.sequence(F.lit(0), F.length("__window"))
+    parts = windows.select("__g", found.alias("__found"), "__window", F.explode(sizes).alias("__size"))
+    parts = parts.select("__g", "__found", F.expr("substring(__window, 1, __size)").alias("__p"))
+    short = parts.groupBy("__g", "__p").agg(F.min("__found").alias("__owner"))
+    long = firsts.filter(F.length("__p") > PART).select("__g", "__p", F.substring("__p", 1, PART).alias("__head"))
+    heads = windows.filter((F.length("__p") > PART) & (F.length("__window") == PART)).select(
+        "__g", F.col("__window").alias("__head"), found.alias("__found")
+    )
+    whole = (
+        long.join(heads.distinct(), ["__g", "__head"])
+        .filter(F.col("__found.__creator_p").contains(F.col("__p")))
+        .groupBy("__g", "__p")
+        .agg(F.min("__found").alias("__owner"))
     )
+    return short.unionByName(whole)
 
 
 def sequential_address_creation(links: DataFrame, order: tuple[str, ...] = ARRIVAL) -> DataFrame:
@@ -442,8 +459,7 @@ def sequential_address_creation(links: DataFrame, order: tuple[str, ...] = ARRIV
     same contact, company, street and phone reuses the earliest created address whose
     postcode contains its own (case-blind, literal). That address is the one of the
     group's earliest postcode that contains it: had that postcode found an earlier address
-    for itself, the address would contain this one too. So each distinct postcode is listed
-    under all its parts, and the earliest per part is kept.
+    for itself, the address would contain this one too.
     """
     new = (
         links.filter(F.col("is_new"))
@@ -453,11 +469,7 @@ def sequential_address_creation(links: DataFrame, order: tuple[str, ...] = ARRIV
     firsts = new.groupBy("__g", "__p").agg(
         F.min(F.struct(F.struct(*order).alias("at"), "message_id", "client_order_ref", "postcode")).alias("__first")
     )
-    owners = (
-        firsts.select("__g", F.col("__p").alias("__creator_p"), "__first", F.explode(_parts(F.col("__p"))).alias("__p"))
-        .groupBy("__g", "__p")
-        .agg(F.min(F.struct("__first", "__creator_p")).alias("__owner"))
-    )
+    owners = _containing_postcodes(firsts)
     linked = new.join(owners, ["__g", "__p"]).select(
         "*",
         F.col("__owner.__creator_p").alias("__creator_p"),

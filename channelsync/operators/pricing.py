@@ -205,8 +205,8 @@ def chunk_documents(matrix: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def price_documents(manifest: DataFrame, chunk_docs: DataFrame, cfg: PriceConfig = PriceConfig()) -> DataFrame:
     """Outbox rows: a document per chunk, then the manifest, per accepted request."""
-    requests = manifest.select("message_id", "pricelist_id", "company_gid").distinct()
-    chunk_rows = requests.join(chunk_docs, "pricelist_id").select(
+    requests = manifest.select("message_id", "pricelist_id", "company_gid", "chunk_no")
+    chunk_rows = requests.join(chunk_docs, ["pricelist_id", "chunk_no"]).select(
         "message_id",
         F.col("company_gid").alias("owner"),
         F.concat(F.lit(cfg.key_prefix), F.col("chunk_no").cast("string")).alias("key"),

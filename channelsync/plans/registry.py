@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from channelsync.plans import catalogue, orders, payments, pricing, queue, reconcile, resend, stock
+from channelsync.plans import accounts, catalogue, orders, payments, pricing, queue, reconcile, resend, stock
 from channelsync.streaming import jobs as streams
 
 QUERIES = {
@@ -45,6 +45,8 @@ QUERIES = {
     "import_payments": payments.import_payments,
     "skipped_payments": payments.skipped_payments,
     "order_payment_match": payments.order_payment_match,
+    "account_statements": accounts.account_statements,
+    "order_price_check": accounts.order_price_check,
     # prices
     "pricelist_sku_set": pricing.pricelist_sku_set,
     "price_targets": pricing.price_targets,
