@@ -1,7 +1,7 @@
 """Price publication: cached prices -> per-customer chunked JSON documents and a manifest.
 
 Documents are built once per price list (chunked SKU maps) and joined to the requests
-that use the list at the end, so a list shared by many customers is serialised once.
+that use the list at the end, so a list shared by many customers is serialised and stored once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from channelsync.functions.ordered import positions_within, running_totals
 from channelsync.operators.orders import partners_by_ref
 
 INVALID_SKUS = ("", "NULL")
+# So many documents of a price list meet the list's requests together.
+PART_DOCUMENTS = 8
 
 
 def sellable_products(products: DataFrame) -> DataFrame:
@@ -149,17 +151,15 @@ def accepted_requests(targets: DataFrame, verdicts: DataFrame) -> DataFrame:
     return targets.filter(F.col("reason").isNull()).join(publishable, "pricelist_id", "left_semi")
 
 
-def price_manifest(
+def request_headers(
     accepted: DataFrame,
-    chunks: DataFrame,
     partners: DataFrame,
     carriers: DataFrame,
     pricelists: DataFrame,
     currencies: DataFrame,
     clock: dt.datetime,
 ) -> DataFrame:
-    """One manifest row per (request, chunk) with the header fields repeated."""
-    bounds = chunks.groupBy("pricelist_id", "chunk_no").agg(F.min("sku").alias("first"), F.max("sku").alias("last"))
+    """What a manifest says of each accepted request itself: date, currency and delivery methods."""
     currency = pricelists.select("pricelist_id", "currency_id").join(
         currencies.select("currency_id", F.col("name").alias("currency_code"), F.col("symbol").alias("currency_symbol")),
         "currency_id",
@@ -170,12 +170,8 @@ def price_manifest(
         accepted.select("message_id", "partner_id", "pricelist_id", "company_gid")
         .join(methods, "partner_id", "left")
         .join(currency, "pricelist_id", "left")
-        .join(bounds, "pricelist_id")
         .select(
             "message_id",
-            "chunk_no",
-            "first",
-            "last",
             F.lit(clock.strftime("%Y-%m-%d %H:%M")).alias("date"),
             "currency_code",
             "currency_symbol",
@@ -186,6 +182,19 @@ def price_manifest(
     )
 
 
+def chunk_bounds(chunks: DataFrame) -> DataFrame:
+    """First and last SKU of each chunk."""
+    return chunks.groupBy("pricelist_id", "chunk_no").agg(F.min("sku").alias("first"), F.max("sku").alias("last"))
+
+
+def price_manifest(headers: DataFrame, bounds: DataFrame) -> DataFrame:
+    """One manifest row per (request, chunk) with the header fields repeated."""
+    return headers.join(bounds, "pricelist_id").select(
+        "message_id", "chunk_no", "first", "last", "date", "currency_code", "currency_symbol", "delivery_methods",
+        "pricelist_id", "company_gid",
+    )
+
+
 def _by_sku(a, b):
     """Comparator on the ``sku`` field; structs holding maps have no natural order."""
     return F.when(a["sku"] < b["sku"], -1).when(a["sku"] > b["sku"], 1).otherwise(0)
@@ -203,41 +212,61 @@ def chunk_documents(matrix: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
-def price_documents(manifest: DataFrame, chunk_docs: DataFrame, cfg: PriceConfig = PriceConfig()) -> DataFrame:
-    """Outbox rows: a document per chunk, then the manifest, per accepted request."""
-    requests = manifest.select("message_id", "pricelist_id", "company_gid", "chunk_no")
-    chunk_rows = requests.join(chunk_docs, ["pricelist_id", "chunk_no"]).select(
-        "message_id",
-        F.col("company_gid").alias("owner"),
+def list_documents(chunk_docs: DataFrame, bounds: DataFrame, cfg: PriceConfig = PriceConfig()) -> DataFrame:
+    """Each price list's documents without their receivers: one per chunk, then the manifest.
+
+    A manifest has no ``value`` yet but ``data``, the bounds of all chunks, as the rest of it
+    differs between requests.
+    """
+    chunk_rows = chunk_docs.select(
+        "pricelist_id",
         F.concat(F.lit(cfg.key_prefix), F.col("chunk_no").cast("string")).alias("key"),
         "value",
         F.col("chunk_no").alias("send_order"),
     )
-    master = manifest.groupBy("message_id", "company_gid").agg(
-        F.first("date").alias("date"),
-        F.first("delivery_methods").alias("delivery_methods"),
-        F.first(F.struct(F.col("currency_code").alias("code"), F.col("currency_symbol").alias("symbol"))).alias("currency"),
-        F.map_from_entries(
-            F.sort_array(F.collect_list(F.struct("chunk_no", F.struct("first", "last"))))
-        ).alias("data"),
-        F.count(F.lit(1)).alias("__chunks"),
-    )
-    master_rows = master.select(
-        "message_id",
-        F.col("company_gid").alias("owner"),
+    masters = bounds.groupBy("pricelist_id").agg(
         F.lit(cfg.key_prefix + "master").alias("key"),
-        F.to_json(F.struct("date", "delivery_methods", "currency", "data"), {"ignoreNullFields": "false"}).alias("value"),
-        F.col("__chunks").cast("int").alias("send_order"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("chunk_no", F.struct("first", "last"))))).alias("data"),
+        F.count(F.lit(1)).cast("int").alias("send_order"),
     )
-    return chunk_rows.unionByName(master_rows).select(
-        "message_id",
-        "owner",
+    return chunk_rows.unionByName(masters, allowMissingColumns=True).select(
+        "pricelist_id",
         F.lit(cfg.namespace).alias("namespace"),
         "key",
         F.lit(cfg.doc_type).alias("type"),
         "value",
-        F.col("send_order").cast("int"),
+        "data",
+        "send_order",
+    )
+
+
+def price_documents(
+    headers: DataFrame, documents: DataFrame, by: tuple[str, ...] = ("pricelist_id",), partitions: int | None = None
+) -> DataFrame:
+    """Outbox rows: every document of its list, the manifest last, per accepted request.
+
+    ``by`` are the columns that tell which documents a request gets. Requests come to a few documents
+    at a time, and rows with whole documents are made last and never move. All rows of a document
+    follow each other, so a columnar file can hold its text once; with ``partitions``, the
+    documents are dealt into so many.
+    """
+    chunk_docs = documents.filter(F.col("data").isNull()).withColumn("__part", F.floor(F.col("send_order") / PART_DOCUMENTS))
+    masters = documents.filter(F.col("data").isNotNull())
+    last_part = F.floor((F.col("send_order") - 1) / PART_DOCUMENTS)
+    parts = masters.select(*by, F.explode(F.sequence(F.lit(0).cast("long"), last_part)).alias("__part"))
+    receivers = headers.select(*by, "message_id", "company_gid").join(parts, list(by))
+    if partitions:
+        chunk_docs, receivers = (side.repartition(partitions, *by, "__part") for side in (chunk_docs, receivers))
+    manifest = F.struct(
+        "date",
+        "delivery_methods",
+        F.struct(F.col("currency_code").alias("code"), F.col("currency_symbol").alias("symbol")).alias("currency"),
+        "data",
     )
+    master_rows = headers.join(masters, list(by)).withColumn("value", F.to_json(manifest, {"ignoreNullFields": "false"}))
+    columns = ["message_id", F.col("company_gid").alias("owner"), "namespace", "key", "type", "value", "send_order"]
+    # A merge join goes through the documents one by one, each with all of its receivers.
+    return chunk_docs.hint("merge").join(receivers, [*by, "__part"]).select(*columns).unionByName(master_rows.select(*columns))
 
 
 def price_rejects(targets: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -249,14 +278,14 @@ def price_rejects(targets: DataFrame, verdicts: DataFrame) -> DataFrame:
     return joined.filter(reason.isNotNull()).select("message_id", "customer_ref", reason.alias("reason"))
 
 
-def price_gaps(manifest: DataFrame, matrix: DataFrame) -> DataFrame:
+def price_gaps(headers: DataFrame, matrix: DataFrame) -> DataFrame:
     """Per published request and delivery method: SKUs of the list with no price for it."""
     totals = matrix.groupBy("pricelist_id").agg(F.count_distinct("sku").alias("skus"))
     present = matrix.groupBy("pricelist_id", F.col("carrier_ref").alias("method")).agg(
         F.count_distinct("sku").alias("__priced")
     )
     methods = (
-        manifest.select("message_id", "pricelist_id", F.explode("delivery_methods").alias("method"))
+        headers.select("message_id", "pricelist_id", F.explode("delivery_methods").alias("method"))
         .filter(F.col("method").isNotNull())
         .distinct()
     )

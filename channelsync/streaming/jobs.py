@@ -18,7 +18,7 @@ from channelsync.operators.stock import FEED_COLUMNS
 from channelsync.plans.orders import stored_order_schema, write_import
 from channelsync.plans.outputs import commit_run, committed_rows, committed_runs, processed_messages, read_latest, write_run
 from channelsync.plans.payments import write_payments
-from channelsync.plans.pricing import PricePublication, write_publication
+from channelsync.plans.pricing import PricePublication, read_outbox, write_publication
 from channelsync.plans.reconcile import Reconciliation, stored_matches, write_reconciliation
 from channelsync.plans.stock import write_drain
 from channelsync.session import materialize, new_work_dir
@@ -80,7 +80,10 @@ def stream_prices_job(
     arrivals_dir: str | None = None,
     processing_time: str | None = None,
 ) -> str:
-    """Publish price documents per arriving price request; replays replace their rows."""
+    """Publish price documents per arriving price request; replays replace their rows.
+
+    Returns the outbox's folder, for ``read_outbox``.
+    """
     t = Tables(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +93,7 @@ def stream_prices_job(
 
     stream = table_stream(spark, tables_dir, "edi_messages", max_files, arrivals_dir)
     run_available(stream, handle, f"{out_dir}/_checkpoint", "prices", processing_time)
-    return f"{out_dir}/documents"
+    return out_dir
 
 
 def stream_reconcile_job(
@@ -218,9 +221,8 @@ def stream_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_publish_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = stream_prices_job(spark, tables_dir, new_work_dir(spark, "stream_prices"))
-    schema = PricePublication(Tables(spark, tables_dir)).documents.schema
-    return read_latest(spark, path, schema).select("message_id", "owner", "key", "value", "send_order")
+    out_dir = stream_prices_job(spark, tables_dir, new_work_dir(spark, "stream_prices"))
+    return read_outbox(spark, out_dir).select("message_id", "owner", "key", "value", "send_order")
 
 
 def stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
